@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def normalize_text(s: str | None) -> str | None:
@@ -23,7 +24,7 @@ def normalize_text(s: str | None) -> str | None:
     return " ".join(folded.split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normal_form_udf(s: pd.Series) -> pd.Series:
     return s.map(normalize_text, na_action="ignore")
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import analytics, tables
+from reelhouse.plans import analytics, approximate, feed, quality, revisions, search, tables
 from reelhouse.sources.raw import read_dump
 
 
@@ -134,3 +134,87 @@ def episode_numbering_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def titles_per_year_type(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.titles_per_year_type(build_titles(spark, raw_dir))
+
+
+# -- data quality -------------------------------------------------------------
+
+def validate_basics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.validate_basics(raw(spark, raw_dir, "title_basics"))
+
+
+def validate_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.validate_ratings(raw(spark, raw_dir, "title_ratings"))
+
+
+def validate_episodes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.validate_episodes(raw(spark, raw_dir, "title_episode"), clean_titles(spark, raw_dir))
+
+
+def duplicate_id_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.duplicate_id_report(
+        raw(spark, raw_dir, "title_basics"),
+        raw(spark, raw_dir, "title_ratings"),
+        raw(spark, raw_dir, "title_episode"),
+    )
+
+
+def unmatched_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.unmatched_ratings(
+        clean_ratings(spark, raw_dir), clean_titles(spark, raw_dir), raw(spark, raw_dir, "title_basics")
+    )
+
+
+# -- rating feed and basics revisions -------------------------------------------
+
+def latest_feed_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return feed.latest_feed_ratings(raw(spark, raw_dir, "rating_feed"))
+
+
+def rating_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return feed.rating_history(raw(spark, raw_dir, "rating_feed"))
+
+
+def rating_movers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return feed.rating_movers(raw(spark, raw_dir, "rating_feed"))
+
+
+def late_feed_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return feed.late_feed_rows(raw(spark, raw_dir, "rating_feed"))
+
+
+def apply_basics_revisions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revisions.apply_basics_revisions(
+        raw(spark, raw_dir, "title_basics"), raw(spark, raw_dir, "basics_revisions")
+    )
+
+
+# -- search -------------------------------------------------------------------
+
+def find_titles_by_name(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return search.find_titles_by_name(build_titles(spark, raw_dir))
+
+
+def same_name_titles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return search.same_name_titles(clean_titles(spark, raw_dir))
+
+
+# -- approximate ----------------------------------------------------------------
+
+def approx_rating_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.approx_rating_quantiles(build_titles(spark, raw_dir))
+
+
+def approx_vote_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.approx_vote_percentiles(build_titles(spark, raw_dir))
+
+
+def approx_daily_active_titles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.approx_daily_active_titles(raw(spark, raw_dir, "rating_feed"))
+
+
+def approx_frequent_titles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.approx_frequent_titles(clean_titles(spark, raw_dir))
+
+
+def sample_titles_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.sample_titles_by_type(build_titles(spark, raw_dir))

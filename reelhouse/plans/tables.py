@@ -23,8 +23,16 @@ from reelhouse.operators.dedup import keep_one_per_key
 
 def clean_titles(raw_basics: DataFrame) -> DataFrame:
     """Drop rows without id or primary title, keep one row per id, type every field."""
-    valid = raw_basics.where(F.col("tconst").isNotNull() & F.col("primaryTitle").isNotNull())
-    one = keep_one_per_key(valid, ["tconst"])
+    return type_basics(keep_one_per_key(valid_basics(raw_basics), ["tconst"]))
+
+
+def valid_basics(raw_basics: DataFrame) -> DataFrame:
+    """Raw title rows that carry both an id and a primary title."""
+    return raw_basics.where(F.col("tconst").isNotNull() & F.col("primaryTitle").isNotNull())
+
+
+def type_basics(one: DataFrame) -> DataFrame:
+    """Typed clean-title columns from raw title rows that are already one per id."""
     start_year = lenient_int("startYear")
     return one.select(
         F.col("tconst"),
