@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import analytics, approximate, feed, quality, revisions, search, tables
+from reelhouse.plans import analytics, approximate, feed, pipelines, quality, revisions, search, tables
+from reelhouse.sources import lake, storage
 from reelhouse.sources.raw import read_dump
 
 
@@ -218,3 +219,73 @@ def approx_frequent_titles(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def sample_titles_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approximate.sample_titles_by_type(build_titles(spark, raw_dir))
+
+
+# -- pipelines and sinks (write under the session's shared checkpoint folder) ----
+
+def raw_to_lake(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return pipelines.raw_to_lake(spark, raw_dir, storage.fresh_dir(spark, "lake"))
+
+
+def raw_to_lake_rerun(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the raw-to-lake job twice into one lake; the rerun leaves it complete."""
+    lake_dir = storage.fresh_dir(spark, "lake")
+    pipelines.raw_to_lake(spark, raw_dir, lake_dir)
+    return pipelines.raw_to_lake(spark, raw_dir, lake_dir)
+
+
+def _serving_database(spark: SparkSession) -> tuple[str, str]:
+    location = storage.fresh_dir(spark, "serving")
+    return "serving_" + location.rsplit("-", 1)[-1], location
+
+
+def lake_to_serving(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lake_dir = storage.fresh_dir(spark, "lake")
+    pipelines.raw_to_lake(spark, raw_dir, lake_dir)
+    database, location = _serving_database(spark)
+    return pipelines.lake_to_serving(spark, lake_dir, database, location)
+
+
+def lake_to_serving_reload(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load the same lake twice into one serving database; returns the second counts."""
+    lake_dir = storage.fresh_dir(spark, "lake")
+    pipelines.raw_to_lake(spark, raw_dir, lake_dir)
+    database, location = _serving_database(spark)
+    pipelines.lake_to_serving(spark, lake_dir, database, location)
+    return pipelines.lake_to_serving(spark, lake_dir, database, location)
+
+
+def refresh_genre_decade_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lake_dir = storage.fresh_dir(spark, "lake")
+    pipelines.raw_to_lake(spark, raw_dir, lake_dir)
+    database, location = _serving_database(spark)
+    pipelines.lake_to_serving(spark, lake_dir, database, location)
+    return pipelines.refresh_genre_decade_stats(spark, database)
+
+
+def lake_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return pipelines.lake_roundtrip(spark, build_titles(spark, raw_dir), storage.fresh_dir(spark, "titles"))
+
+
+def write_clustered(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return pipelines.write_clustered(spark, conform_titles(spark, raw_dir), storage.fresh_dir(spark, "clustered"))
+
+
+def _lake_of_titles(spark: SparkSession, raw_dir: str) -> str:
+    lake_dir = storage.fresh_dir(spark, "lake")
+    lake.write_titles(build_titles(spark, raw_dir), lake_dir)
+    return lake_dir
+
+
+def upsert_titles_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lake_dir = _lake_of_titles(spark, raw_dir)
+    pipelines.upsert_lake_ratings(spark, lake_dir, feed.latest_feed_ratings(raw(spark, raw_dir, "rating_feed")))
+    return lake.read_titles(spark, lake_dir)
+
+
+def refresh_changed_partitions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lake_dir = _lake_of_titles(spark, raw_dir)
+    after = revisions.revised_titles(
+        raw(spark, raw_dir, "title_basics"), raw(spark, raw_dir, "basics_revisions"), clean_ratings(spark, raw_dir)
+    )
+    return pipelines.refresh_changed_partitions(spark, lake_dir, after)

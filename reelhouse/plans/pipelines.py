@@ -1,0 +1,211 @@
+"""The batch pipelines: raw dumps to lake, lake to serving, and in-place lake updates.
+
+Every function takes paths (and a catalog database name) as arguments and runs
+Spark actions; none holds table data on the driver.  Row counts come from
+observations made during the writes, or from the written tables.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelhouse import schemas
+from reelhouse.plans import analytics, feed, revisions, tables
+from reelhouse.plans.tables import (
+    BUILD_TITLES_CTE,
+    CONFORM_EPISODES_CTE,
+    CONFORM_TITLES_CTE,
+    EPISODES_CTES,
+    with_ctes,
+)
+from reelhouse.sources import lake, serving
+from reelhouse.sources.raw import read_dump
+
+COUNTS_SCHEMA = "table_name string, row_count bigint"
+
+
+def _counts(spark: SparkSession, pairs: list[tuple[str, int]]) -> DataFrame:
+    return spark.createDataFrame(pairs, COUNTS_SCHEMA)
+
+
+def raw_to_lake(spark: SparkSession, raw_dir: str, lake_dir: str, raw_format: str = "parquet") -> DataFrame:
+    """Read the three dumps, clean and join them, write the titles and episodes lake.
+
+    Titles are partitioned by (title_type, decade), episodes by decade; each write
+    replaces only the partitions present in the new data.  Cleaned titles and
+    ratings feed both tables, so they are persisted for the two writes (lost blocks
+    are recomputed from lineage).  Returns the rows written per table.
+    """
+    basics = read_dump(spark, raw_dir, "title_basics", raw_format)
+    ratings = read_dump(spark, raw_dir, "title_ratings", raw_format)
+    episodes = read_dump(spark, raw_dir, "title_episode", raw_format)
+    titles = tables.clean_titles(basics).persist(StorageLevel.MEMORY_AND_DISK)
+    rated = tables.clean_ratings(ratings).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_titles = lake.write_titles(tables.build_titles(titles, rated), lake_dir)
+        n_episodes = lake.write_episodes(
+            tables.build_episodes(tables.clean_episodes(episodes), titles, rated), lake_dir
+        )
+    finally:
+        titles.unpersist()
+        rated.unpersist()
+    return _counts(spark, [("titles", n_titles), ("episodes", n_episodes)])
+
+
+def load_serving(spark: SparkSession, lake_dir: str, database: str) -> None:
+    """Append conformed lake titles and episodes to the serving tables, in key order.
+
+    Rows out of unsigned ranges go to the quarantine tables instead, with the
+    offending column named.  The quarantine scans read only the key and the
+    range-checked columns.
+    """
+    titles = lake.read_titles(spark, lake_dir)
+    episodes = lake.read_episodes(spark, lake_dir)
+    t = lambda name: serving.table_name(database, name)
+    serving.insert(serving.quarantine_rows(tables.titles_quarantine(titles), "tconst"), spark,
+                   t("titles_quarantine"))
+    serving.insert(serving.quarantine_rows(tables.episodes_quarantine(episodes), "episode_tconst"), spark,
+                   t("episodes_quarantine"))
+    serving.load_sorted(tables.conform_titles(titles), spark, t("titles"),
+                        schemas.TITLES_PARTITIONS, schemas.TITLES_SORT_KEY)
+    serving.load_sorted(tables.conform_episodes(episodes), spark, t("episodes"),
+                        schemas.EPISODES_PARTITIONS, schemas.EPISODES_SORT_KEY)
+
+
+def refresh_genre_decade_stats(spark: SparkSession, database: str) -> DataFrame:
+    """Replace the rollup with per-genre, per-decade stats of the rated serving titles."""
+    t = serving.table_name(database, "titles")
+    stats = serving.table_name(database, "genre_decade_stats")
+    serving.replace_rollup(analytics.genre_decade_stats(spark.table(t)), spark, stats)
+    return spark.table(stats)
+
+
+def lake_to_serving(spark: SparkSession, lake_dir: str, database: str, location: str) -> DataFrame:
+    """Create serving tables if absent, load both tables, rebuild the rollup, count rows."""
+    serving.create_serving_tables(spark, database, location)
+    load_serving(spark, lake_dir, database)
+    refresh_genre_decade_stats(spark, database)
+    names = ["titles", "episodes", "genre_decade_stats"]
+    return _counts(spark, [(n, serving.row_count(spark, serving.table_name(database, n))) for n in names])
+
+
+def lake_roundtrip(spark: SparkSession, titles: DataFrame, path: str) -> DataFrame:
+    """Write titles partitioned by (title_type, decade) and read them back by schema."""
+    lake.write_partitioned(titles, path, schemas.TITLES_PARTITIONS)
+    return lake.read_table(spark, path, schemas.LAKE_TITLES)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str] = schemas.TITLES_PARTITIONS) -> None:
+    """Rewrite the partitions present in ``df``; every other partition stays as it was."""
+    lake.write_partitioned(df, path, partitions, mode="overwrite", replace_partitions=True)
+
+
+def write_clustered(spark: SparkSession, serving_titles: DataFrame, path: str) -> DataFrame:
+    """Store titles partitioned by (type, decade), id-ordered in every file; report layout."""
+    lake.write_sorted(serving_titles, path, schemas.TITLES_PARTITIONS, schemas.TITLES_SORT_KEY)
+    return lake.file_layout(spark, path, schemas.SERVING_TITLES, schemas.TITLES_PARTITIONS, "tconst")
+
+
+def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: Sequence[str]) -> DataFrame:
+    renamed = keys.select(*[F.col(c).alias(f"__k_{c}") for c in cols])
+    cond = [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in cols]
+    return df.join(renamed, cond, "left_semi")
+
+
+def _rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partitions: Sequence[str]) -> None:
+    """Dynamic-overwrite ``rows`` into ``path`` after cutting their lineage.
+
+    ``rows`` are derived from the table being rewritten, so they are first
+    materialized with a reliable checkpoint in the shared checkpoint folder; the
+    write then no longer reads the files it replaces.
+    """
+    staged = rows.checkpoint(eager=True)
+    lake.write_partitioned(staged, path, partitions)
+
+
+def _empty_partitions(spark: SparkSession, path: str, schema, partitions: Sequence[str], emptied: DataFrame) -> list:
+    """Empty the listed partitions with a static-partition overwrite of no rows.
+
+    Spark removes the partition's files itself as part of the overwrite.  A static
+    partition value cannot be NULL, so partitions with a NULL value are returned
+    unchanged for the caller to report.
+    """
+    values = [tuple(r) for r in emptied.select(*partitions).collect()]
+    left = []
+    if not values:
+        return left
+    view = f"reelhouse_lake_{uuid.uuid4().hex[:12]}"
+    part_cols = ", ".join(f"`{p}`" for p in partitions)
+    spark.sql(f"CREATE TABLE {view} ({schemas.ddl(schema)}) USING parquet PARTITIONED BY ({part_cols}) "
+              f"LOCATION '{path}'")
+    try:
+        spark.catalog.recoverPartitions(view)
+        data_cols = [f for f in schema.fields if f.name not in partitions]
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+        for vals in values:
+            if any(v is None for v in vals):
+                left.append(vals)
+                continue
+            spec = ", ".join(f"`{p}` = {repr(v) if isinstance(v, str) else v}" for p, v in zip(partitions, vals))
+            spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {nothing} WHERE FALSE")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {view}")
+    return left
+
+
+def upsert_lake_ratings(spark: SparkSession, lake_dir: str, latest: DataFrame) -> DataFrame:
+    """Merge the newest feed rating of each title into the titles lake, in place.
+
+    Only partitions holding a changed title are rewritten.  Returns the partitions
+    rewritten.  Running it again with the same feed changes nothing.
+    """
+    path = f"{lake_dir.rstrip('/')}/titles"
+    before = lake.read_titles(spark, lake_dir)
+    merged = feed.merge_latest_ratings(before, latest)
+    parts = list(schemas.TITLES_PARTITIONS)
+    touched = feed.changed_titles(before, merged).select(*parts).distinct().checkpoint(eager=True)
+    _rewrite_partitions(spark, _null_safe_semi(merged, touched, parts), path, parts)
+    return touched
+
+
+def refresh_changed_partitions(spark: SparkSession, lake_dir: str, after: DataFrame) -> DataFrame:
+    """Bring the titles lake to ``after`` by rewriting only partitions whose rows change.
+
+    A partition changes when its multiset of rows differs.  Partitions left with no
+    rows are emptied.  Returns one row per changed partition with counts before and
+    after.
+    """
+    path = f"{lake_dir.rstrip('/')}/titles"
+    before = lake.read_titles(spark, lake_dir)
+    parts = list(schemas.TITLES_PARTITIONS)
+    changed = revisions.changed_partitions(before, after, parts).checkpoint(eager=True)
+    _rewrite_partitions(spark, _null_safe_semi(after, changed, parts), path, parts)
+    _empty_partitions(spark, path, schemas.LAKE_TITLES, parts, changed.where(F.col("rows_after") == 0))
+    return changed
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the row counts the pipelines report.
+
+_ALL_CTES = EPISODES_CTES + [BUILD_TITLES_CTE, CONFORM_TITLES_CTE, CONFORM_EPISODES_CTE]
+
+RAW_TO_LAKE_SQL = with_ctes(_ALL_CTES, """
+SELECT 'titles' AS table_name, (SELECT count(*) FROM build_titles) AS row_count
+UNION ALL SELECT 'episodes', (SELECT count(*) FROM build_episodes)""")
+
+LAKE_TO_SERVING_SQL = with_ctes(_ALL_CTES, """
+SELECT 'titles' AS table_name, (SELECT count(*) FROM conform_titles) AS row_count
+UNION ALL SELECT 'episodes', (SELECT count(*) FROM conform_episodes)
+UNION ALL SELECT 'genre_decade_stats', (SELECT count(*) FROM (SELECT DISTINCT unnest(genres) AS g, decade
+                                        FROM conform_titles WHERE has_rating = 1))""")
+
+LAKE_TO_SERVING_RELOAD_SQL = with_ctes(_ALL_CTES, """
+SELECT 'titles' AS table_name, 2 * (SELECT count(*) FROM conform_titles) AS row_count
+UNION ALL SELECT 'episodes', 2 * (SELECT count(*) FROM conform_episodes)
+UNION ALL SELECT 'genre_decade_stats', (SELECT count(*) FROM (SELECT DISTINCT unnest(genres) AS g, decade
+                                        FROM conform_titles WHERE has_rating = 1))""")
