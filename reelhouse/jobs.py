@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import analytics, approximate, feed, pipelines, quality, revisions, search, tables
+from reelhouse.schemas import RAW_SCHEMAS
 from reelhouse.sources import lake, storage
+from reelhouse.streaming import feeds
 from reelhouse.sources.raw import read_dump
 
 
@@ -289,3 +291,60 @@ def refresh_changed_partitions(spark: SparkSession, raw_dir: str) -> DataFrame:
         raw(spark, raw_dir, "title_basics"), raw(spark, raw_dir, "basics_revisions"), clean_ratings(spark, raw_dir)
     )
     return pipelines.refresh_changed_partitions(spark, lake_dir, after)
+
+
+# -- streams (read the landed table as a file stream) -----------------------------
+
+def _stream_source(spark: SparkSession, raw_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    path = feeds.single_file_glob(f"{raw_dir.rstrip('/')}/{name}.parquet")
+    return feeds.read_stream(spark, path, RAW_SCHEMAS[name], max_files_per_trigger)
+
+
+def feed_ingest_to_lake(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lake_path = storage.fresh_dir(spark, "feed_lake")
+    feeds.ingest_feed_to_lake(
+        _stream_source(spark, raw_dir, "rating_feed"), lake_path, storage.fresh_dir(spark, "feed_ingest_ckpt")
+    )
+    return feeds.read_feed_lake(spark, lake_path)
+
+
+def stream_feed_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    out = storage.fresh_dir(spark, "feed_dedup")
+    feeds.dedup_feed(_stream_source(spark, raw_dir, "rating_feed"), out, storage.fresh_dir(spark, "feed_dedup_ckpt"))
+    return feeds.read_deduped(spark, out)
+
+
+def stream_latest_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    log = storage.fresh_dir(spark, "latest_log")
+    feeds.track_latest_ratings(
+        _stream_source(spark, raw_dir, "rating_feed"), log, storage.fresh_dir(spark, "latest_ckpt")
+    )
+    return feeds.latest_ratings_view(spark, log)
+
+
+def stream_daily_feed_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    log = storage.fresh_dir(spark, "daily_log")
+    feeds.track_daily_counts(
+        _stream_source(spark, raw_dir, "rating_feed"), log, storage.fresh_dir(spark, "daily_ckpt")
+    )
+    return feeds.daily_counts_view(spark, log)
+
+
+def stream_genre_decade_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lake_dir = _lake_of_titles(spark, raw_dir)
+    rollup = storage.fresh_dir(spark, "genre_rollup")
+    feeds.track_genre_stats(
+        _stream_source(spark, raw_dir, "rating_feed"),
+        lake.read_titles(spark, lake_dir),
+        rollup,
+        storage.fresh_dir(spark, "genre_rollup_ckpt"),
+    )
+    return feeds.genre_stats_view(spark, rollup)
+
+
+def stream_revisions_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    log = storage.fresh_dir(spark, "revisions_log")
+    feeds.track_revisions(
+        _stream_source(spark, raw_dir, "basics_revisions"), log, storage.fresh_dir(spark, "revisions_ckpt")
+    )
+    return feeds.revised_titles_view(spark, raw(spark, raw_dir, "title_basics"), log)

@@ -441,3 +441,4 @@ TITLES_PER_YEAR_TYPE_SQL = with_ctes(TITLES_CTES, """
 SELECT title_type, start_year, count(*) AS titles, count(*) FILTER (WHERE is_adult) AS adult_titles,
        count(*) FILTER (WHERE has_rating) AS rated_titles
 FROM build_titles GROUP BY title_type, start_year""")
+

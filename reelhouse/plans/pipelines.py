@@ -66,7 +66,9 @@ def load_serving(spark: SparkSession, lake_dir: str, database: str) -> None:
     """
     titles = lake.read_titles(spark, lake_dir)
     episodes = lake.read_episodes(spark, lake_dir)
-    t = lambda name: serving.table_name(database, name)
+    def t(name: str) -> str:
+        return serving.table_name(database, name)
+
     serving.insert(serving.quarantine_rows(tables.titles_quarantine(titles), "tconst"), spark,
                    t("titles_quarantine"))
     serving.insert(serving.quarantine_rows(tables.episodes_quarantine(episodes), "episode_tconst"), spark,

@@ -38,7 +38,9 @@ def test_lenient_float(spark):
     got = _one_col(spark, values, lenient_float)
     import numpy as np
 
-    f32 = lambda x: float(np.float32(x))
+    def f32(x):
+        return float(np.float32(x))
+
     assert got[:6] == [f32(8.5), f32(7.3), f32(7.25), f32(11.2), 0.0, -1.0]
     assert math.isnan(got[6])
     assert got[7:13] == [None, None, None, None, None, None]
