@@ -13,12 +13,13 @@ storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.plans import analytics, approximate, feed, pipelines, quality, revisions, search, tables
-from reelhouse.schemas import RAW_SCHEMAS
-from reelhouse.sources import lake, storage
-from reelhouse.streaming import feeds
+from reelhouse.plans import analytics, approximate, feed, modeling, pipelines, quality, revisions, search, tables
+from reelhouse.schemas import RAW_SCHEMAS, SERVING_TITLES
+from reelhouse.sources import jdbc, lake, storage
 from reelhouse.sources.raw import read_dump
+from reelhouse.streaming import feeds
 
 
 def raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -348,3 +349,35 @@ def stream_revisions_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
         _stream_source(spark, raw_dir, "basics_revisions"), log, storage.fresh_dir(spark, "revisions_ckpt")
     )
     return feeds.revised_titles_view(spark, raw(spark, raw_dir, "title_basics"), log)
+
+
+# -- learned reports --------------------------------------------------------------
+
+def predict_missing_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return modeling.predict_missing_ratings(build_titles(spark, raw_dir))
+
+
+def title_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return modeling.title_clusters(build_titles(spark, raw_dir))
+
+
+def votes_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return modeling.votes_forecast(raw(spark, raw_dir, "rating_feed"))
+
+
+# -- sinks and raw readers driven by explicit locations ------------------------------
+
+def export_serving_jdbc(spark: SparkSession, raw_dir: str, url: str, table: str = "SERVING_TITLES",
+                        mode: str = "overwrite", properties: dict | None = None,
+                        special_floats_as_text: bool = False) -> DataFrame:
+    """Copy conformed serving titles to ``table`` over JDBC and read them back."""
+    jdbc.export_jdbc(conform_titles(spark, raw_dir), url, table, mode=mode, properties=properties,
+                     special_floats_as_text=special_floats_as_text)
+    back = jdbc.read_jdbc(spark, url, table, properties)
+    return back.select(*[F.col(f.name).cast(f.dataType if f.name != "genres" else "string").alias(f.name)
+                         for f in SERVING_TITLES.fields])
+
+
+def read_raw_dumps(spark: SparkSession, tsv_dir: str) -> DataFrame:
+    """The basics dump read from gzip TSV (``title_basics.tsv.gz`` under ``tsv_dir``)."""
+    return read_dump(spark, tsv_dir, "title_basics", fmt="tsv")

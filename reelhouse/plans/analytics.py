@@ -442,3 +442,46 @@ SELECT title_type, start_year, count(*) AS titles, count(*) FILTER (WHERE is_adu
        count(*) FILTER (WHERE has_rating) AS rated_titles
 FROM build_titles GROUP BY title_type, start_year""")
 
+
+# Ranked reports, with the same tie-breaks as the Spark plans (ties at a cut are
+# otherwise open).
+
+TOP_MOVIES_PER_DECADE_SQL = with_ctes(SERVING_TITLES_CTES, """
+SELECT decade, primary_title, average_rating, num_votes FROM (
+  SELECT *, row_number() OVER (PARTITION BY decade ORDER BY average_rating DESC NULLS LAST, tconst) AS rnk
+  FROM conform_titles WHERE title_type = 'movie' AND num_votes >= 1000)
+WHERE rnk <= 10 ORDER BY decade DESC, average_rating DESC NULLS LAST, tconst""")
+
+GENRE_POPULARITY_SQL = with_ctes(SERVING_TITLES_CTES + ["""stats AS (
+  SELECT genre, decade, count(*) AS title_count, CAST(avg(CAST(average_rating AS DOUBLE)) AS FLOAT) AS avg_rating
+  FROM (SELECT unnest(genres) AS genre, decade, average_rating FROM conform_titles WHERE has_rating = 1)
+  GROUP BY genre, decade)"""], f"""
+SELECT genre, CAST(sum(title_count) AS BIGINT) AS titles, {_r2('avg(CAST(avg_rating AS DOUBLE))')} AS avg_rating
+FROM stats GROUP BY genre ORDER BY titles DESC, genre LIMIT 20""")
+
+BEST_SERIES_SQL = with_ctes(SERVING_EPISODES_CTES, f"""
+SELECT series_title, count(*) AS episode_count, {_r2('avg(CAST(average_rating AS DOUBLE))')} AS avg_episode_rating,
+       CAST(sum(num_votes) AS BIGINT) AS total_votes
+FROM conform_episodes WHERE average_rating IS NOT NULL GROUP BY series_title HAVING count(*) >= 10
+ORDER BY avg_episode_rating DESC NULLS LAST, series_title NULLS LAST LIMIT 20""")
+
+BEST_SERIES_BY_ID_SQL = with_ctes(SERVING_EPISODES_CTES, f"""
+SELECT parent_tconst, any_value(series_title) AS series_title, count(*) AS episode_count,
+       {_r2('avg(CAST(average_rating AS DOUBLE))')} AS avg_episode_rating, CAST(sum(num_votes) AS BIGINT) AS total_votes
+FROM conform_episodes WHERE average_rating IS NOT NULL GROUP BY parent_tconst HAVING count(*) >= 10
+ORDER BY avg_episode_rating DESC NULLS LAST, parent_tconst NULLS LAST LIMIT 20""")
+
+TOP_TITLES_PER_GENRE_SQL = with_ctes(TITLES_CTES, """
+SELECT genre, tconst, primary_title, average_rating, num_votes FROM (
+  SELECT *, row_number() OVER (PARTITION BY genre ORDER BY average_rating DESC, tconst) AS rnk
+  FROM (SELECT unnest(list_distinct(genres)) AS genre, tconst, primary_title, average_rating, num_votes
+        FROM build_titles WHERE has_rating AND NOT isnan(average_rating) AND num_votes >= 1000))
+WHERE rnk <= 10""")
+
+WEIGHTED_RATING_TOP_SQL = with_ctes(TITLES_CTES + ["""movies AS (
+  SELECT * FROM build_titles WHERE title_type = 'movie' AND has_rating AND NOT isnan(average_rating))"""], """
+SELECT tconst, primary_title, num_votes, average_rating,
+       (CAST(num_votes AS DOUBLE) / (CAST(num_votes AS DOUBLE) + 1000)) * CAST(average_rating AS DOUBLE)
+       + (1000.0 / (CAST(num_votes AS DOUBLE) + 1000)) * (SELECT avg(CAST(average_rating AS DOUBLE)) FROM movies)
+       AS weighted_rating
+FROM movies WHERE num_votes >= 1000 ORDER BY weighted_rating DESC, tconst LIMIT 250""")
