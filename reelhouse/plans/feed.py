@@ -3,18 +3,20 @@
 Snapshots are ordered by when they were taken (``dumped_at``), never by arrival,
 so a late snapshot cannot replace a newer one.  Exact re-delivered repeats count
 once.  Per-title picks (newest, first, last) are partial aggregations of a struct,
-safe for titles with very many snapshots; the history and late-row reports order
-each title's snapshots with a window.
+and the history and late-row reports find each snapshot's neighbours with the
+segmented operators of ``operators.sequence``: all stay balanced for titles with
+very many snapshots.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
 from reelhouse.functions.parsing import lenient_float, lenient_int
 from reelhouse.operators.dedup import latest_per_key
+from reelhouse.operators.sequence import later_minimum, with_neighbour
 from reelhouse.plans.tables import TITLES_CTES, sql_float, sql_int, with_ctes
 
 DAY_MICROS = 24 * 3600 * 1_000_000
@@ -91,32 +93,32 @@ def changed_titles(before: DataFrame, after: DataFrame, key: str = "tconst") ->
 
 
 def rating_history(feed: DataFrame) -> DataFrame:
-    """Validity intervals of every title's successive distinct (rating, votes) versions."""
+    """Validity intervals of every title's successive distinct (rating, votes) versions.
+
+    Each snapshot is compared with the previous one of its title, and each version
+    start with the next start; both neighbours come from ``with_neighbour``, which
+    stays balanced when one title holds most of the feed.
+    """
+    order = ["dumped_at", "loaded_at", "average_rating", "num_votes"]
     snaps = (
         parse_snapshot(feed.distinct())
         .where(F.col("average_rating").isNotNull())
         .select("tconst", "average_rating", "num_votes", "dumped_at", "loaded_at")
     )
-    order = Window.partitionBy("tconst").orderBy("dumped_at", "loaded_at", "average_rating", "num_votes")
-    marked = snaps.select(
-        "*",
-        (F.row_number().over(order) == 1).alias("__first"),
-        F.lag("average_rating").over(order).alias("__prev_rating"),
-        F.lag("num_votes").over(order).alias("__prev_votes"),
+    linked = with_neighbour(snaps, "tconst", order, ["average_rating", "num_votes"], previous=True, prefix="prev_")
+    same = F.col("average_rating").eqNullSafe(F.col("prev_average_rating")) & F.col("num_votes").eqNullSafe(
+        F.col("prev_num_votes")
     )
-    same = F.col("average_rating").eqNullSafe(F.col("__prev_rating")) & F.col("num_votes").eqNullSafe(
-        F.col("__prev_votes")
-    )
-    starts = marked.where(F.col("__first") | ~same)
-    # Same frame as above; the second window reuses the sort of the first.
-    versions = starts.select(
+    starts = linked.where(~F.col("prev_exists") | ~same).select(*snaps.columns)
+    versions = with_neighbour(starts, "tconst", order, ["dumped_at"], previous=False, prefix="next_")
+    return versions.select(
         "tconst",
         "average_rating",
         "num_votes",
         F.col("dumped_at").alias("valid_from"),
-        F.lead("dumped_at").over(order).alias("valid_to"),
+        F.col("next_dumped_at").alias("valid_to"),
+        F.col("next_dumped_at").isNull().alias("is_current"),
     )
-    return versions.withColumn("is_current", F.col("valid_to").isNull())
 
 
 def rating_movers(feed: DataFrame) -> DataFrame:
@@ -147,22 +149,17 @@ def late_feed_rows(feed: DataFrame, max_delay_micros: int = DAY_MICROS) -> DataF
     """Rows that landed late, or after a newer snapshot of the same title had landed.
 
     A row is superseded when some row of its title has a later ``dumped_at`` and an
-    earlier ``loaded_at``: the smallest ``loaded_at`` among strictly later dumps,
-    taken with a range frame over the dump time.
+    earlier ``loaded_at``: the smallest ``loaded_at`` among strictly later dumps of
+    the title, from ``later_minimum`` (balanced even for a title holding most rows).
     """
     delay = _micros("loaded_at") - _micros("dumped_at")
-    later = (
-        Window.partitionBy("tconst")
-        .orderBy(_micros("dumped_at"))
-        .rangeBetween(1, Window.unboundedFollowing)
-    )
-    marked = feed.select(
+    marked = later_minimum(feed, "tconst", _micros("dumped_at"), "loaded_at", "__later_loaded").select(
         "tconst",
         "dumped_at",
         "loaded_at",
         F.floor(delay / F.lit(1_000_000)).cast("long").alias("delay_seconds"),
         (delay > max_delay_micros).alias("late"),
-        F.coalesce(F.min("loaded_at").over(later) < F.col("loaded_at"), F.lit(False)).alias("superseded"),
+        F.coalesce(F.col("__later_loaded") < F.col("loaded_at"), F.lit(False)).alias("superseded"),
     )
     return marked.where(F.col("late") | F.col("superseded"))
 
