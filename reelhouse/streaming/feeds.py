@@ -8,11 +8,12 @@ after a stop.  Sinks are exactly-once:
 * ``foreachBatch`` sinks write each micro-batch to a folder named after its batch
   id with overwrite, so a replayed batch replaces its own output and nothing else.
 
-Keyed state lives in Spark's state store: the newest snapshot per title is a
-streaming aggregation of ``max(struct(...))``, daily counts are an aggregation per
-(day, title) with a watermark, and the genre rollup keeps per-title state with
-``applyInPandasWithState`` so that each batch only updates the groups of titles
-whose newest rating changed.  Results are read back as views over the changelogs.
+Keyed state lives in Spark's state store where a result needs it: the newest
+snapshot per title is a streaming aggregation of ``max(struct(...))`` and the genre
+rollup keeps per-title state with ``applyInPandasWithState``, so that each batch
+only updates the groups of titles whose newest rating changed.  Distinct-row
+ingest uses the sink table as its state, and daily counts log per-batch partial
+counts; neither drops a row for arriving late.  Results are read back as views.
 """
 
 from __future__ import annotations
@@ -50,12 +51,6 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     )
 
 
-def utc_instant(c: str) -> Column:
-    """The instant of a timestamp without time zone read as UTC (watermarks need one)."""
-    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c})")
-    return F.timestamp_micros(micros)
-
-
 def _delay_micros() -> Column:
     return F.expr("timestampdiff(MICROSECOND, dumped_at, loaded_at)")
 
@@ -87,40 +82,59 @@ def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 
 # -- exact-repeat removal and lake ingest ---------------------------------------
+#
+# The sink table is its own dedup state: each micro-batch drops rows already
+# stored, matching on all raw columns within the dump dates the batch touches (the
+# join includes the partition column, so only those partitions are read).  No row
+# is dropped for arriving out of order, state never grows outside the table, and a
+# replayed batch finds its rows already stored and writes nothing.
+
+FEED_STORE = T.StructType(
+    list(schemas.RATING_FEED.fields)
+    + [
+        T.StructField("average_rating", T.FloatType()),
+        T.StructField("num_votes", T.IntegerType()),
+        T.StructField("dump_date", T.DateType()),
+    ]
+)
 
-def distinct_feed(stream: DataFrame, max_disorder: str = "7 days") -> DataFrame:
-    """Drop rows equal in all six columns to an earlier row.
 
-    A repeat carries the same arrival time as its original, so state is kept only
-    for ``max_disorder`` behind the newest arrival time seen: the feed lands in
-    arrival order, and the bound only has to cover shards landing out of order.
-    """
-    keyed = stream.withColumn("__arrival", utc_instant("loaded_at")).withWatermark("__arrival", max_disorder)
-    return keyed.dropDuplicates([*FEED_COLUMNS, "__arrival"]).drop("__arrival")
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(FEED_STORE).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
 
 
-def typed_feed(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        "tconst",
-        lenient_float("averageRating").alias("average_rating"),
-        lenient_int("numVotes").alias("num_votes"),
-        "dumped_at",
-        "loaded_at",
-        "source_file",
-        F.to_date("dumped_at").alias("dump_date"),
-    )
+def _append_new_rows(path: str) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.distinct().select(
+            *FEED_COLUMNS,
+            lenient_float("averageRating").alias("average_rating"),
+            lenient_int("numVotes").alias("num_votes"),
+            F.to_date("dumped_at").alias("dump_date"),
+        )
+        stored = _stored(batch.sparkSession, path)
+        if stored is not None:
+            keys = ["dump_date", *FEED_COLUMNS]
+            old = stored.select(*[F.col(c).alias(f"__s_{c}") for c in keys])
+            cond = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in keys]
+            rows = rows.join(old, cond, "left_anti")
+        rows.write.mode("append").partitionBy("dump_date").parquet(path)
+
+    return write
+
+
+def store_distinct_feed(stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Append every distinct raw feed row once, raw and typed, partitioned by dump date."""
+    run_available(stream.writeStream.foreachBatch(_append_new_rows(path)), checkpoint)
 
 
 def ingest_feed_to_lake(stream: DataFrame, lake_path: str, checkpoint: str) -> None:
     """Append each distinct feed row once, typed, to a lake table partitioned by dump date."""
-    writer = (
-        typed_feed(distinct_feed(stream))
-        .writeStream.format("parquet")
-        .option("path", lake_path)
-        .partitionBy("dump_date")
-        .outputMode("append")
-    )
-    run_available(writer, checkpoint)
+    store_distinct_feed(stream, lake_path, checkpoint)
 
 
 FEED_LAKE = T.StructType(
@@ -136,19 +150,30 @@ FEED_LAKE = T.StructType(
 )
 
 
+def typed_feed(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        "tconst",
+        lenient_float("averageRating").alias("average_rating"),
+        lenient_int("numVotes").alias("num_votes"),
+        "dumped_at",
+        "loaded_at",
+        "source_file",
+        F.to_date("dumped_at").alias("dump_date"),
+    )
+
+
 def read_feed_lake(spark: SparkSession, lake_path: str) -> DataFrame:
-    """The ingested table; the sink's commit log decides which files belong to it."""
-    return spark.read.schema(FEED_LAKE).parquet(lake_path).select(*FEED_LAKE.names)
+    """The ingested table in its typed columns."""
+    return spark.read.schema(FEED_STORE).parquet(lake_path).select(*FEED_LAKE.names)
 
 
 def dedup_feed(stream: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Pass every distinct raw feed row on once, unchanged, to a Parquet sink."""
-    writer = distinct_feed(stream).writeStream.format("parquet").option("path", out_path).outputMode("append")
-    run_available(writer, checkpoint)
+    """Pass every distinct raw feed row on once, unchanged."""
+    store_distinct_feed(stream, out_path, checkpoint)
 
 
 def read_deduped(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(schemas.RATING_FEED).parquet(out_path).select(*FEED_COLUMNS)
+    return spark.read.schema(FEED_STORE).parquet(out_path).select(*FEED_COLUMNS)
 
 
 # -- newest rating per title -----------------------------------------------------
@@ -201,30 +226,30 @@ DAILY = T.StructType(
 )
 
 
-def track_daily_counts(stream: DataFrame, log_path: str, checkpoint: str, allowed_lateness: str = "60 days") -> None:
-    """Rows and late rows per (dump day, title) in one-day event-time windows.
+def track_daily_counts(stream: DataFrame, log_path: str, checkpoint: str) -> None:
+    """Per micro-batch, rows and late rows per (dump day, title), logged by batch id.
 
-    Rows count in their dump day however late they land, up to ``allowed_lateness``
-    behind the newest dump time seen; state for older days is then dropped.
+    Counts are partial per batch and summed in the view, so a row counts in its dump
+    day however late it lands, and no state is kept outside the log.
     """
-    timed = stream.withColumn("__dump", utc_instant("dumped_at")).withWatermark("__dump", allowed_lateness)
-    counts = timed.groupBy(
-        F.window("__dump", "1 day"), F.to_date("dumped_at").alias("day"), "tconst"
-    ).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(_delay_micros() > DAY_MICROS, F.lit(1))).alias("late"),
-    )
-    writer = counts.drop("window").writeStream.outputMode("update").foreachBatch(_batch_folders(log_path))
-    run_available(writer, checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.to_date("dumped_at").alias("day"), "tconst").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(_delay_micros() > DAY_MICROS, F.lit(1))).alias("late"),
+        )
+        counts.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def daily_counts_view(spark: SparkSession, log_path: str) -> DataFrame:
     log = _read_log(spark, log_path, DAILY)
-    latest = log.groupBy("day", "tconst").agg(F.max(F.struct("batch_id", "rows", "late")).alias("v"))
-    return latest.groupBy("day").agg(
-        F.sum("v.rows").cast("long").alias("snapshot_rows"),
+    per_title = log.groupBy("day", "tconst").agg(F.sum("rows").alias("rows"), F.sum("late").alias("late"))
+    return per_title.groupBy("day").agg(
+        F.sum("rows").cast("long").alias("snapshot_rows"),
         F.count(F.lit(1)).alias("distinct_titles"),
-        F.sum("v.late").cast("long").alias("late_rows"),
+        F.sum("late").cast("long").alias("late_rows"),
     ).select(
         F.col("day").cast("timestamp_ntz").alias("window_start"), "snapshot_rows", "distinct_titles", "late_rows"
     )

@@ -24,15 +24,20 @@ def _shards(spark, df, order_col, folder):
     return sorted(glob.glob(os.path.join(folder, "part-*.parquet")))
 
 
+def _land(files, source, start):
+    """Copy shards into the source folder with increasing modification times (landing order)."""
+    for i, f in enumerate(files):
+        target = shutil.copy(f, source)
+        os.utime(target, (start + i, start + i))
+
+
 def _run_in_two_stops(files, source, run):
     """Land the first half of the shards, run; land the rest, run again from saved progress."""
     os.makedirs(source, exist_ok=True)
     half = len(files) // 2
-    for f in files[:half]:
-        shutil.copy(f, source)
+    _land(files[:half], source, 1_700_000_000)
     run()
-    for f in files[half:]:
-        shutil.copy(f, source)
+    _land(files[half:], source, 1_700_000_000 + half)
     run()
 
 
@@ -61,7 +66,29 @@ def test_ingest_writes_each_distinct_row_once(spark, feed_shards, scratch):
     _run_in_two_stops(files, source, lambda: feeds.ingest_feed_to_lake(_stream(spark, source), out, ckpt))
     got = feeds.read_feed_lake(spark, out)
     assert multiset(spark_rows(got)) == multiset(spark_rows(feeds.typed_feed(raw.distinct())))
-    assert {p.split("=")[0] for p in os.listdir(out) if not p.startswith("_")} == {"dump_date"}
+    assert {p.split("=")[0] for p in os.listdir(out) if not p.startswith(("_", "."))} == {"dump_date"}
+
+
+def test_ingest_does_not_depend_on_landing_order(spark, feed_shards, scratch):
+    raw, files = feed_shards
+    source, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    # Shards land newest first: every row is late relative to the ones before it.
+    _run_in_two_stops(list(reversed(files)), source,
+                      lambda: feeds.ingest_feed_to_lake(_stream(spark, source), out, ckpt))
+    got = feeds.read_feed_lake(spark, out)
+    assert multiset(spark_rows(got)) == multiset(spark_rows(feeds.typed_feed(raw.distinct())))
+
+
+def test_replayed_batch_writes_nothing_twice(spark, feed_shards, scratch):
+    raw, files = feed_shards
+    source, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    os.makedirs(source)
+    _land(files, source, 1_700_000_000)
+    # Two runs with separate progress folders see the same input twice, as a replay would.
+    feeds.ingest_feed_to_lake(_stream(spark, source), out, os.path.join(scratch, "ckpt1"))
+    feeds.ingest_feed_to_lake(_stream(spark, source), out, os.path.join(scratch, "ckpt2"))
+    got = feeds.read_feed_lake(spark, out)
+    assert multiset(spark_rows(got)) == multiset(spark_rows(feeds.typed_feed(raw.distinct())))
 
 
 def test_dedup_passes_each_distinct_row_once(spark, feed_shards, scratch):
@@ -74,7 +101,7 @@ def test_dedup_passes_each_distinct_row_once(spark, feed_shards, scratch):
 def test_daily_counts_count_late_rows_in_their_day(spark, feed_shards, scratch):
     raw, files = feed_shards
     source, log, ckpt = (os.path.join(scratch, x) for x in ("src", "log", "ckpt"))
-    _run_in_two_stops(files, source, lambda: feeds.track_daily_counts(_stream(spark, source), log, ckpt))
+    _run_in_two_stops(list(reversed(files)), source, lambda: feeds.track_daily_counts(_stream(spark, source), log, ckpt))
     late = F.expr("timestampdiff(MICROSECOND, dumped_at, loaded_at)") > 86_400_000_000
     want = raw.groupBy(F.to_date("dumped_at").cast("timestamp_ntz").alias("window_start")).agg(
         F.count(F.lit(1)).alias("snapshot_rows"),
