@@ -288,10 +288,9 @@ def upsert_titles_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def refresh_changed_partitions(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake_dir = _lake_of_titles(spark, raw_dir)
-    after = revisions.revised_titles(
-        raw(spark, raw_dir, "title_basics"), raw(spark, raw_dir, "basics_revisions"), clean_ratings(spark, raw_dir)
-    )
-    return pipelines.refresh_changed_partitions(spark, lake_dir, after)
+    revs = raw(spark, raw_dir, "basics_revisions")
+    after = revisions.revised_titles(raw(spark, raw_dir, "title_basics"), revs, clean_ratings(spark, raw_dir))
+    return pipelines.refresh_changed_partitions(spark, lake_dir, after, candidates=revs)
 
 
 # -- streams (read the landed table as a file stream) -----------------------------

@@ -168,24 +168,34 @@ def upsert_lake_ratings(spark: SparkSession, lake_dir: str, latest: DataFrame) -
     """
     path = f"{lake_dir.rstrip('/')}/titles"
     before = lake.read_titles(spark, lake_dir)
-    merged = feed.merge_latest_ratings(before, latest)
     parts = list(schemas.TITLES_PARTITIONS)
-    touched = feed.changed_titles(before, merged).select(*parts).distinct().checkpoint(eager=True)
-    _rewrite_partitions(spark, _null_safe_semi(merged, touched, parts), path, parts)
+    # Only titles the feed mentions can change; compare just those.
+    mentioned = before.join(latest.select("tconst"), "tconst", "left_semi")
+    touched = (
+        feed.changed_titles(mentioned, feed.merge_latest_ratings(mentioned, latest))
+        .select(*parts)
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    merged = feed.merge_latest_ratings(_null_safe_semi(before, touched, parts), latest)
+    _rewrite_partitions(spark, merged, path, parts)
     return touched
 
 
-def refresh_changed_partitions(spark: SparkSession, lake_dir: str, after: DataFrame) -> DataFrame:
+def refresh_changed_partitions(
+    spark: SparkSession, lake_dir: str, after: DataFrame, candidates: DataFrame | None = None
+) -> DataFrame:
     """Bring the titles lake to ``after`` by rewriting only partitions whose rows change.
 
-    A partition changes when its multiset of rows differs.  Partitions left with no
+    A partition changes when its multiset of rows differs; ``candidates`` (ids whose
+    rows may differ) limits the comparison to those ids.  Partitions left with no
     rows are emptied.  Returns one row per changed partition with counts before and
     after.
     """
     path = f"{lake_dir.rstrip('/')}/titles"
     before = lake.read_titles(spark, lake_dir)
     parts = list(schemas.TITLES_PARTITIONS)
-    changed = revisions.changed_partitions(before, after, parts).checkpoint(eager=True)
+    changed = revisions.changed_partitions(before, after, parts, candidates).checkpoint(eager=True)
     _rewrite_partitions(spark, _null_safe_semi(after, changed, parts), path, parts)
     _empty_partitions(spark, path, schemas.LAKE_TITLES, parts, changed.where(F.col("rows_after") == 0))
     return changed

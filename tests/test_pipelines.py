@@ -107,13 +107,12 @@ def test_serving_files_are_in_key_order(spark, small_dir, scratch):
 def test_refresh_changed_partitions_equals_full_rebuild(spark, small_dir, scratch):
     lake_dir = os.path.join(scratch, "lake")
     lake.write_titles(jobs.build_titles(spark, small_dir), lake_dir)
-    after = revisions.revised_titles(
-        jobs.raw(spark, small_dir, "title_basics"),
-        jobs.raw(spark, small_dir, "basics_revisions"),
-        jobs.clean_ratings(spark, small_dir),
-    )
-    changed = pipelines.refresh_changed_partitions(spark, lake_dir, after).collect()
-    assert changed
+    revs = jobs.raw(spark, small_dir, "basics_revisions")
+    after = revisions.revised_titles(jobs.raw(spark, small_dir, "title_basics"), revs,
+                                     jobs.clean_ratings(spark, small_dir))
+    full = multiset(spark_rows(revisions.changed_partitions(lake.read_titles(spark, lake_dir), after)))
+    changed = pipelines.refresh_changed_partitions(spark, lake_dir, after, candidates=revs).collect()
+    assert changed and multiset(changed) == full
     got = lake.read_titles(spark, lake_dir)
     assert multiset(spark_rows(got)) == multiset(spark_rows(after))
 
