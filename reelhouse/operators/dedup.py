@@ -49,7 +49,3 @@ def latest_per_key(
         .select(*keys, *[F.col(f"{_ROW}.{p}").alias(p) for p in payload])
     )
 
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeat rows counted once (NULL equals NULL)."""
-    return df.distinct()
