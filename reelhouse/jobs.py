@@ -140,6 +140,14 @@ def titles_per_year_type(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.titles_per_year_type(build_titles(spark, raw_dir))
 
 
+def genre_trend_by_decade(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.genre_trend_by_decade(conform_titles(spark, raw_dir))
+
+
+def episode_rating_spread(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.episode_rating_spread(conform_episodes(spark, raw_dir))
+
+
 # -- data quality -------------------------------------------------------------
 
 def validate_basics(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -178,6 +186,10 @@ def rating_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return feed.rating_history(raw(spark, raw_dir, "rating_feed"))
 
 
+def feed_rating_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return feed.feed_rating_drift(raw(spark, raw_dir, "rating_feed"))
+
+
 def rating_movers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return feed.rating_movers(raw(spark, raw_dir, "rating_feed"))
 

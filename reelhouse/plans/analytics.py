@@ -485,3 +485,63 @@ SELECT tconst, primary_title, num_votes, average_rating,
        + (1000.0 / (CAST(num_votes AS DOUBLE) + 1000)) * (SELECT avg(CAST(average_rating AS DOUBLE)) FROM movies)
        AS weighted_rating
 FROM movies WHERE num_votes >= 1000 ORDER BY weighted_rating DESC, tconst LIMIT 250""")
+
+
+# ---------------------------------------------------------------------------
+# Further catalogue reports.
+
+def genre_trend_by_decade(serving_titles: DataFrame) -> DataFrame:
+    """Per genre and known decade: rated titles and their rounded, title-weighted mean.
+
+    Each title counts once per distinct genre of its list; unknown decades (0) are
+    left out.  This is the time-series view behind ``genre_popularity``, without the
+    mean of per-decade means.
+    """
+    rated = serving_titles.where((F.col("has_rating") == 1) & (F.col("decade") != 0))
+    return (
+        _genre_members(rated, "decade", "average_rating")
+        .groupBy("genre", "decade")
+        .agg(F.count(F.lit(1)).alias("title_count"), F.avg("average_rating").alias("mean"))
+        .select("genre", "decade", "title_count", round_half_even("mean").alias("avg_rating"))
+        .orderBy("genre", "decade")
+    )
+
+
+def episode_rating_spread(serving_episodes: DataFrame) -> DataFrame:
+    """Per series id with two or more rated episodes: how far its episode ratings spread.
+
+    rated_episodes, the lowest and highest rating, their difference, and the
+    unrounded mean; NaN ratings are left out.
+    """
+    rated = serving_episodes.where(F.col("average_rating").isNotNull() & ~F.isnan("average_rating"))
+    return (
+        rated.groupBy("parent_tconst")
+        .agg(
+            F.first("series_title", ignorenulls=True).alias("series_title"),
+            F.count(F.lit(1)).alias("rated_episodes"),
+            F.min("average_rating").alias("min_rating"),
+            F.max("average_rating").alias("max_rating"),
+            F.avg("average_rating").alias("mean_rating"),
+        )
+        .where(F.col("rated_episodes") >= 2)
+        .select(
+            "parent_tconst", "series_title", "rated_episodes", "min_rating", "max_rating",
+            (F.col("max_rating").cast("double") - F.col("min_rating").cast("double")).alias("rating_range"),
+            "mean_rating",
+        )
+    )
+
+
+GENRE_TREND_BY_DECADE_SQL = with_ctes(SERVING_TITLES_CTES, f"""
+SELECT genre, decade, count(*) AS title_count, {_r2('avg(CAST(average_rating AS DOUBLE))')} AS avg_rating
+FROM (SELECT unnest(list_distinct(genres)) AS genre, decade, average_rating FROM conform_titles
+      WHERE has_rating = 1 AND decade <> 0)
+GROUP BY genre, decade ORDER BY genre, decade""")
+
+EPISODE_RATING_SPREAD_SQL = with_ctes(SERVING_EPISODES_CTES, """
+SELECT parent_tconst, any_value(series_title) AS series_title, count(*) AS rated_episodes,
+       min(average_rating) AS min_rating, max(average_rating) AS max_rating,
+       CAST(max(average_rating) AS DOUBLE) - CAST(min(average_rating) AS DOUBLE) AS rating_range,
+       avg(CAST(average_rating AS DOUBLE)) AS mean_rating
+FROM conform_episodes WHERE average_rating IS NOT NULL AND NOT isnan(average_rating)
+GROUP BY parent_tconst HAVING count(*) >= 2""")

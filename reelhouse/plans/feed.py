@@ -121,6 +121,32 @@ def rating_history(feed: DataFrame) -> DataFrame:
     )
 
 
+def feed_rating_drift(feed: DataFrame) -> DataFrame:
+    """Per title with two or more rating versions: the largest single-step jump.
+
+    Versions are those of ``rating_history``; NaN ratings are left out of the steps.
+    Output: versions, the largest absolute rating change between successive
+    versions, and the dump time of the version where it happened.
+    """
+    versions = rating_history(feed).where(~F.isnan("average_rating"))
+    order = ["valid_from", "average_rating", "num_votes"]
+    linked = with_neighbour(versions, "tconst", order, ["average_rating"], previous=True, prefix="prev_")
+    steps = linked.where(F.col("prev_exists")).select(
+        "tconst",
+        "valid_from",
+        F.abs(F.col("average_rating").cast("double") - F.col("prev_average_rating").cast("double")).alias("jump"),
+    )
+    per_title = steps.groupBy("tconst").agg(
+        F.count(F.lit(1)).alias("steps"), F.max(F.struct("jump", "valid_from")).alias("top")
+    )
+    return per_title.select(
+        "tconst",
+        (F.col("steps") + 1).alias("versions"),
+        F.col("top.jump").alias("max_jump"),
+        F.col("top.valid_from").alias("max_jump_at"),
+    )
+
+
 def rating_movers(feed: DataFrame) -> DataFrame:
     """Change in rating and votes between each title's first and last snapshot."""
     snaps = (
@@ -226,3 +252,17 @@ SELECT tconst, dumped_at, loaded_at, delay_seconds, late, superseded FROM (
                  AND b.loaded_at < a.loaded_at) AS superseded
   FROM rating_feed a)
 WHERE late OR superseded"""
+
+FEED_RATING_DRIFT_SQL = f"""WITH hist AS ({RATING_HISTORY_SQL}),
+steps AS (
+  SELECT tconst, valid_from,
+         abs(CAST(average_rating AS DOUBLE) - CAST(lag(average_rating) OVER w AS DOUBLE)) AS jump,
+         row_number() OVER w AS rn
+  FROM hist WHERE NOT isnan(average_rating)
+  WINDOW w AS (PARTITION BY tconst ORDER BY valid_from, average_rating, num_votes NULLS FIRST)
+),
+per_title AS (SELECT tconst, count(*) AS steps, max(jump) AS max_jump FROM steps WHERE rn > 1 GROUP BY tconst)
+SELECT p.tconst, p.steps + 1 AS versions, p.max_jump,
+       (SELECT max(s.valid_from) FROM steps s WHERE s.tconst = p.tconst AND s.rn > 1 AND s.jump = p.max_jump)
+         AS max_jump_at
+FROM per_title p"""
