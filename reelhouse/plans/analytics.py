@@ -342,7 +342,7 @@ def titles_per_year_type(lake_titles: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw dumps; the rounding is round_even(x*100)/100.
+# The same results stated in SQL (DuckDB) over the raw dumps; the rounding is round_even(x*100)/100.
 
 def _r2(x: str) -> str:
     return f"round_even(({x}) * 100.0, 0) / 100.0"

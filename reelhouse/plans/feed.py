@@ -191,7 +191,7 @@ def late_feed_rows(feed: DataFrame, max_delay_micros: int = DAY_MICROS) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB).
 
 LATEST_FEED_CTE = f"""latest_feed AS (
   SELECT tconst, {sql_float('averageRating')} AS average_rating, {sql_int('numVotes')} AS num_votes,

@@ -202,7 +202,7 @@ def refresh_changed_partitions(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the row counts the pipelines report.
+# The same results stated in SQL (DuckDB) for the row counts the pipelines report.
 
 _ALL_CTES = EPISODES_CTES + [BUILD_TITLES_CTE, CONFORM_TITLES_CTE, CONFORM_EPISODES_CTE]
 

@@ -127,7 +127,7 @@ def unmatched_ratings(clean_ratings: DataFrame, clean_titles: DataFrame, raw_bas
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB).
 
 def _reason_rows(table: str, checks: list[tuple[str, str]], source: str | None = None) -> str:
     parts = [f"SELECT tconst, '{name}' AS reason FROM {source or table} WHERE {cond}" for name, cond in checks]

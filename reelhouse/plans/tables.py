@@ -136,7 +136,7 @@ def episodes_quarantine(lake_episodes: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the builders above, over the raw dumps registered as
+# The same results stated in SQL (DuckDB) for the builders above, over the raw dumps registered as
 # views under their table names.  Each ``*_CTE`` is a WITH-list entry; the report
 # SQL elsewhere composes them.  Dedup keeps the smallest row, NULL first, like
 # ``keep_one_per_key``.

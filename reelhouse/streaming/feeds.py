@@ -470,7 +470,7 @@ def genre_stats_view(spark: SparkSession, rollup_path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the final state of each stream.
+# The same results stated in SQL (DuckDB) for the final state of each stream.
 
 
 FEED_INGEST_SQL = f"""
