@@ -31,6 +31,7 @@ from reelhouse.functions.parsing import lenient_float, lenient_int
 from reelhouse.operators.dedup import keep_one_per_key
 from reelhouse.plans.feed import LATEST_FEED_CTE
 from reelhouse.plans.tables import TITLES_CTES, sql_float, sql_int, type_basics, valid_basics, with_ctes
+from reelhouse.sources.storage import path_exists
 
 FEED_COLUMNS = schemas.RATING_FEED.names
 DAY_MICROS = 24 * 3600 * 1_000_000
@@ -73,12 +74,9 @@ def _batch_folders(path: str) -> Callable[[DataFrame, int], None]:
 
 def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except Exception as err:  # no batch has been written yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+    if not path_exists(spark, path):  # no batch has been written yet
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
 
 
 # -- exact-repeat removal and lake ingest ---------------------------------------
@@ -100,12 +98,9 @@ FEED_STORE = T.StructType(
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(FEED_STORE).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema(FEED_STORE).parquet(path)
 
 
 def _append_new_rows(path: str) -> Callable[[DataFrame, int], None]:
@@ -445,11 +440,9 @@ def track_genre_stats(
 def genre_stats_view(spark: SparkSession, rollup_path: str) -> DataFrame:
     """The rollup after the newest batch, as genre, decade, count, Float32 mean, votes."""
     versions = spark.read.schema(T.StructType(list(ROLLUP_SUMS.fields) + [T.StructField("v", T.LongType())]))
-    try:
-        all_versions = versions.parquet(f"{rollup_path}/versions")
-        latest = all_versions.agg(F.max("v")).first()[0]
-    except Exception:
-        latest = None
+    latest = None
+    if path_exists(spark, f"{rollup_path}/versions"):
+        latest = versions.parquet(f"{rollup_path}/versions").agg(F.max("v")).first()[0]
     sums = (
         spark.read.schema(ROLLUP_SUMS).parquet(f"{rollup_path}/base")
         if latest is None
