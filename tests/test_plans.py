@@ -70,3 +70,17 @@ def test_serving_tables_are_partitioned_as_declared(spark, serving_db):
     parts = {r.partition.split("/")[0].split("=")[0] for r in spark.sql(f"SHOW PARTITIONS {serving_db}.titles").collect()}
     assert parts == {"title_type"}
     assert spark.table(f"{serving_db}.titles").columns[-2:] == list(schemas.TITLES_PARTITIONS)
+
+
+def test_titles_join_reuses_the_dedup_partitioning(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        p = plan(jobs.build_titles(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "SortMergeJoin" in p
+    # One shuffle per dedup, both on the id; the join adds none.
+    assert p.count("Exchange hashpartitioning(tconst") == 2
+    assert p.count("Exchange ") == 2
