@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,12 +60,14 @@ def is_holdout_id(tconst: Column) -> Column:
     return F.substring(tconst, -1, 1).isin("0", "1")
 
 
-def predict_missing_ratings(lake_titles: DataFrame, max_iter: int = 40, max_depth: int = 5,
-                            seed: int = 7) -> DataFrame:
+def predict_missing_ratings(lake_titles: DataFrame, max_iter: int = 60, max_depth: int = 3,
+                            seed: int = 7, min_instances: int = 50, step_size: float = 0.1) -> DataFrame:
     """A rating in 1..10 for every title, learned from its catalogue fields only.
 
     Labels are valid ratings (1..10, not NaN) of rated titles; titles whose id ends
-    in 0 or 1 are held out of training for an honest quality check.
+    in 0 or 1 are held out of training for an honest quality check.  Shallow
+    boosted trees with a minimum leaf size generalize better than deep ones here:
+    the catalogue fields explain only a small part of a rating.
     """
     rating = F.col("average_rating").cast("double")
     labelled = F.col("has_rating") & ~F.isnan("average_rating") & rating.between(1.0, 10.0)
@@ -77,7 +80,7 @@ def predict_missing_ratings(lake_titles: DataFrame, max_iter: int = 40, max_dept
     ).withColumn("is_holdout", F.col("__labelled") & is_holdout_id(F.col("tconst")))
     train = data.where(F.col("__labelled") & ~F.col("is_holdout"))
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
-                       seed=seed, subsamplingRate=0.8)
+                       seed=seed, subsamplingRate=0.8, minInstancesPerNode=min_instances, stepSize=step_size)
     model = Pipeline(stages=[*_feature_stages(), gbt]).fit(train)
     scored = model.transform(data)
     return scored.select(
@@ -135,8 +138,6 @@ def title_clusters(lake_titles: DataFrame, k: int = 12, seed: int = 11) -> DataF
     center_df = spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(centers)], "cluster int, center array<double>"
     )
-    from pyspark.ml.functions import vector_to_array
-
     with_center = scored.select("tconst", F.col("cluster").cast("int"), vector_to_array("features").alias("v")).join(
         F.broadcast(center_df), "cluster"
     )
