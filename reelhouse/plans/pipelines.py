@@ -57,13 +57,17 @@ def raw_to_lake(spark: SparkSession, raw_dir: str, lake_dir: str, raw_format: st
     return _counts(spark, [("titles", n_titles), ("episodes", n_episodes)])
 
 
-def load_serving(spark: SparkSession, lake_dir: str, database: str) -> None:
-    """Append conformed lake titles and episodes to the serving tables, in key order.
+def load_serving(spark: SparkSession, lake_dir: str, database: str, mode: str = "append") -> None:
+    """Load conformed lake titles and episodes into the serving tables, in key order.
 
-    Rows out of unsigned ranges go to the quarantine tables instead, with the
-    offending column named.  The quarantine scans read only the key and the
-    range-checked columns.
+    ``mode`` is ``append`` (a repeated load adds the rows again) or ``overwrite``
+    (the tables then hold exactly this load).  Rows out of unsigned ranges go to the
+    quarantine tables instead, with the offending column named.  The quarantine
+    scans read only the key and the range-checked columns.
     """
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"mode must be append or overwrite, not {mode!r}")
+    replace = mode == "overwrite"
     titles = lake.read_titles(spark, lake_dir)
     episodes = lake.read_episodes(spark, lake_dir)
     def t(name: str) -> str:
@@ -74,9 +78,9 @@ def load_serving(spark: SparkSession, lake_dir: str, database: str) -> None:
     serving.insert(serving.quarantine_rows(tables.episodes_quarantine(episodes), "episode_tconst"), spark,
                    t("episodes_quarantine"))
     serving.load_sorted(tables.conform_titles(titles), spark, t("titles"),
-                        schemas.TITLES_PARTITIONS, schemas.TITLES_SORT_KEY)
+                        schemas.TITLES_PARTITIONS, schemas.TITLES_SORT_KEY, overwrite=replace)
     serving.load_sorted(tables.conform_episodes(episodes), spark, t("episodes"),
-                        schemas.EPISODES_PARTITIONS, schemas.EPISODES_SORT_KEY)
+                        schemas.EPISODES_PARTITIONS, schemas.EPISODES_SORT_KEY, overwrite=replace)
 
 
 def refresh_genre_decade_stats(spark: SparkSession, database: str) -> DataFrame:
@@ -87,10 +91,11 @@ def refresh_genre_decade_stats(spark: SparkSession, database: str) -> DataFrame:
     return spark.table(stats)
 
 
-def lake_to_serving(spark: SparkSession, lake_dir: str, database: str, location: str) -> DataFrame:
+def lake_to_serving(spark: SparkSession, lake_dir: str, database: str, location: str,
+                    mode: str = "append") -> DataFrame:
     """Create serving tables if absent, load both tables, rebuild the rollup, count rows."""
     serving.create_serving_tables(spark, database, location)
-    load_serving(spark, lake_dir, database)
+    load_serving(spark, lake_dir, database, mode)
     refresh_genre_decade_stats(spark, database)
     names = ["titles", "episodes", "genre_decade_stats"]
     return _counts(spark, [(n, serving.row_count(spark, serving.table_name(database, n))) for n in names])

@@ -27,12 +27,16 @@ TSV_OPTIONS = {
 }
 
 
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, schema: T.StructType, quote: str = "") -> DataFrame:
     """Read gzip (or plain) TSV with a header into ``schema``; directories and globs work.
 
-    Gzip is not splittable, so each file is one task: land large dumps as many files.
+    Quoting is off by default, so text is read as is.  ``quote='"'`` reads quoted
+    fields the CSV way instead (a field starting with an unbalanced quote then runs
+    on into the following fields).  Gzip is not splittable, so each file is one
+    task: land large dumps as many files.
     """
-    return spark.read.schema(schema).options(**TSV_OPTIONS).csv(path)
+    options = dict(TSV_OPTIONS, quote=quote)
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def read_parquet_by_position(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

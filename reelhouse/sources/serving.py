@@ -62,9 +62,10 @@ def insert(df: DataFrame, spark: SparkSession, table: str, overwrite: bool = Fal
     df.select(*cols).write.insertInto(table, overwrite=overwrite)
 
 
-def load_sorted(df: DataFrame, spark: SparkSession, table: str, partitions, sort_key) -> None:
-    """Append rows stored in partition and sort-key order."""
-    insert(sort_for_write(df, partitions, sort_key), spark, table)
+def load_sorted(df: DataFrame, spark: SparkSession, table: str, partitions, sort_key,
+                overwrite: bool = False) -> None:
+    """Append (or, with ``overwrite``, replace) rows stored in partition and sort-key order."""
+    insert(sort_for_write(df, partitions, sort_key), spark, table, overwrite=overwrite)
 
 
 def replace_rollup(stats: DataFrame, spark: SparkSession, table: str) -> None:

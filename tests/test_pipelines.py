@@ -139,3 +139,13 @@ def test_upsert_ratings_in_place_is_idempotent(spark, small_dir, scratch):
     assert multiset(spark_rows(lake.read_titles(spark, lake_dir))) == once
     want = feed.merge_latest_ratings(jobs.build_titles(spark, small_dir), latest)
     assert once == multiset(spark_rows(want))
+
+
+def test_serving_overwrite_mode_replaces_instead_of_doubling(spark, small_dir, scratch):
+    lake_dir = os.path.join(scratch, "lake")
+    pipelines.raw_to_lake(spark, small_dir, lake_dir)
+    loc = os.path.join(scratch, "serving")
+    first = dict(spark_rows(pipelines.lake_to_serving(spark, lake_dir, "serving_overwrite_test", loc)))
+    again = dict(spark_rows(pipelines.lake_to_serving(spark, lake_dir, "serving_overwrite_test", loc,
+                                                      mode="overwrite")))
+    assert again == first
