@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -415,10 +416,17 @@ def track_genre_stats(
     changes = timed.groupBy("tconst").applyInPandasWithState(
         _newest_snapshot, CHANGE, TITLE_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    lookup = titles.select("tconst", "genres", "decade", "average_rating", "num_votes")
+    # Hash-partitioned on the id and kept for the life of the stream: each batch then
+    # shuffles only its few changed titles to meet it, never the titles table.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lookup = (
+        titles.select("tconst", "genres", "decade", "average_rating", "num_votes")
+        .repartition(partitions, "tconst")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        joined = batch.join(lookup, "tconst", "inner")
+        joined = batch.repartition(partitions, "tconst").join(lookup, "tconst", "inner")
         old_rating = F.when(F.col("had_feed"), lenient_float("old_rating")).otherwise(F.col("average_rating"))
         old_votes = F.when(F.col("had_feed"), lenient_int("old_votes")).otherwise(F.col("num_votes"))
         olds = joined.select(
@@ -434,7 +442,10 @@ def track_genre_stats(
         _add_sums(prev, delta).write.mode("overwrite").parquet(f"{rollup_path}/versions/v={batch_id}")
 
     writer = changes.writeStream.outputMode("append").foreachBatch(apply_batch)
-    run_available(writer, checkpoint)
+    try:
+        run_available(writer, checkpoint)
+    finally:
+        lookup.unpersist()
 
 
 def genre_stats_view(spark: SparkSession, rollup_path: str) -> DataFrame:
