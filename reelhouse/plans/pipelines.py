@@ -70,6 +70,7 @@ def load_serving(spark: SparkSession, lake_dir: str, database: str, mode: str =
     replace = mode == "overwrite"
     titles = lake.read_titles(spark, lake_dir)
     episodes = lake.read_episodes(spark, lake_dir)
+
     def t(name: str) -> str:
         return serving.table_name(database, name)
 

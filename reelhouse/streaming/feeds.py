@@ -29,9 +29,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelhouse import schemas
 from reelhouse.functions.parsing import lenient_float, lenient_int
-from reelhouse.operators.dedup import keep_one_per_key
 from reelhouse.plans.feed import LATEST_FEED_CTE
-from reelhouse.plans.tables import TITLES_CTES, sql_float, sql_int, type_basics, valid_basics, with_ctes
+from reelhouse.plans.revisions import apply_last_changes
+from reelhouse.plans.tables import TITLES_CTES, sql_float, sql_int, with_ctes
 from reelhouse.sources.storage import path_exists
 
 FEED_COLUMNS = schemas.RATING_FEED.names
@@ -279,11 +279,7 @@ def revised_titles_view(spark: SparkSession, raw_basics: DataFrame, log_path: st
     """Clean titles with every logged change applied (upserts and deletes)."""
     log = _read_log(spark, log_path, LAST_CHANGE)
     last = log.groupBy("tconst").agg(F.max("s").alias("s")).select("tconst", "s.*")
-    base = keep_one_per_key(valid_basics(raw_basics), ["tconst"])
-    raw_cols = schemas.RAW_BASICS.names
-    kept = base.join(last.select("tconst"), "tconst", "left_anti")
-    revised = last.where(F.col("change") != "delete").select(*raw_cols)
-    return type_basics(valid_basics(kept.unionByName(revised)))
+    return apply_last_changes(raw_basics, last)
 
 
 # -- genre / decade rollup kept current -------------------------------------------
