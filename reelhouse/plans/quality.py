@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.parsing import lenient_float, lenient_int
+from reelhouse.operators.joins import skew_split_lookup
 from reelhouse.plans.tables import (
     CLEAN_RATINGS_CTE,
     CLEAN_TITLES_CTE,
-    with_ctes,
     sql_float,
     sql_int,
+    with_ctes,
 )
 from reelhouse.schemas import SERIES_TYPES
 
@@ -64,7 +65,7 @@ def validate_ratings(raw_ratings: DataFrame) -> DataFrame:
     return _explode_reasons(raw_ratings, reasons)
 
 
-def validate_episodes(raw_episodes: DataFrame, clean_titles: DataFrame) -> DataFrame:
+def validate_episodes(raw_episodes: DataFrame, clean_titles: DataFrame, hot_parent_rows: int = 1_000_000) -> DataFrame:
     """Failing raw episode rows with each reason, orphans and non-series parents included."""
     parents = clean_titles.select(
         F.col("tconst").alias("parentTconst"),
@@ -74,7 +75,10 @@ def validate_episodes(raw_episodes: DataFrame, clean_titles: DataFrame) -> DataF
     own = clean_titles.select(F.col("tconst"), F.lit(True).alias("__own_found"))
     season = lenient_int("seasonNumber")
     episode = lenient_int("episodeNumber")
-    joined = raw_episodes.join(parents, "parentTconst", "left").join(own, "tconst", "left")
+    # One long-running show parents a large share of episodes: split hot parents off.
+    joined = skew_split_lookup(raw_episodes, parents, "parentTconst", hot_rows=hot_parent_rows).join(
+        own, "tconst", "left"
+    )
     found = F.col("__parent_found").isNotNull()
     reasons = _reasons(
         ("missing_parent", F.col("parentTconst").isNull()),

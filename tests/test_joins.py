@@ -29,3 +29,13 @@ def test_build_episodes_with_hot_parents_split_off(spark, small_dir):
     split = tables.build_episodes(e, t, r, hot_parent_rows=3)
     plain = tables.build_episodes(e, t, r)
     assert multiset(spark_rows(split)) == multiset(spark_rows(plain))
+
+
+def test_validate_episodes_with_hot_parents_split_off(spark, small_dir):
+    from reelhouse import jobs
+    from reelhouse.plans import quality
+
+    raw, clean = jobs.raw(spark, small_dir, "title_episode"), jobs.clean_titles(spark, small_dir)
+    split = quality.validate_episodes(raw, clean, hot_parent_rows=3)
+    plain = quality.validate_episodes(raw, clean)
+    assert multiset(spark_rows(split)) == multiset(spark_rows(plain))
