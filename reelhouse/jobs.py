@@ -150,16 +150,38 @@ def episode_rating_spread(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # -- data quality -------------------------------------------------------------
 
+def _set_aside(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write rows a job sets aside to a side table and return what was stored."""
+    path = storage.fresh_dir(spark, name)
+    lake.write_side_table(rows, path)
+    return lake.read_side_table(spark, path, rows.schema)
+
+
 def validate_basics(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.validate_basics(raw(spark, raw_dir, "title_basics"))
+    """Quarantine failing raw title rows with their reasons; returns the quarantine."""
+    return _set_aside(spark, quality.validate_basics(raw(spark, raw_dir, "title_basics")), "basics_quarantine")
 
 
 def validate_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.validate_ratings(raw(spark, raw_dir, "title_ratings"))
+    return _set_aside(spark, quality.validate_ratings(raw(spark, raw_dir, "title_ratings")), "ratings_quarantine")
 
 
 def validate_episodes(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.validate_episodes(raw(spark, raw_dir, "title_episode"), clean_titles(spark, raw_dir))
+    rows = quality.validate_episodes(raw(spark, raw_dir, "title_episode"), clean_titles(spark, raw_dir))
+    return _set_aside(spark, rows, "episodes_quarantine")
+
+
+def conform_titles_with_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Serving titles; rows outside unsigned ranges are written to a quarantine first."""
+    lake_titles = build_titles(spark, raw_dir)
+    lake.write_side_table(tables.titles_quarantine(lake_titles), storage.fresh_dir(spark, "titles_quarantine"))
+    return tables.conform_titles(lake_titles)
+
+
+def conform_episodes_with_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lake_episodes = build_episodes(spark, raw_dir)
+    lake.write_side_table(tables.episodes_quarantine(lake_episodes), storage.fresh_dir(spark, "episodes_quarantine"))
+    return tables.conform_episodes(lake_episodes)
 
 
 def duplicate_id_report(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -195,7 +217,8 @@ def rating_movers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def late_feed_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return feed.late_feed_rows(raw(spark, raw_dir, "rating_feed"))
+    """Set late or superseded feed rows aside in a side table; returns the side table."""
+    return _set_aside(spark, feed.late_feed_rows(raw(spark, raw_dir, "rating_feed")), "late_feed_rows")
 
 
 def apply_basics_revisions(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -129,3 +129,12 @@ def file_layout(spark: SparkSession, path: str, schema: T.StructType, partitions
         F.min(F.col("__ok").cast("int")).cast("boolean").alias("all_sorted"),
         F.count_distinct("__file").cast("int").alias("files"),
     )
+
+
+def write_side_table(df: DataFrame, path: str, mode: str = "append") -> None:
+    """Write rows set aside by a job (quarantines, late rows) as a Parquet table."""
+    df.write.mode(mode).option("compression", "snappy").parquet(path)
+
+
+def read_side_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
