@@ -378,11 +378,14 @@ def stream_genre_decade_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def stream_revisions_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
-    log = storage.fresh_dir(spark, "revisions_log")
-    feeds.track_revisions(
-        _stream_source(spark, raw_dir, "basics_revisions"), log, storage.fresh_dir(spark, "revisions_ckpt")
+    titles_path = storage.fresh_dir(spark, "upserted_titles")
+    feeds.upsert_revisions(
+        _stream_source(spark, raw_dir, "basics_revisions"),
+        raw(spark, raw_dir, "title_basics"),
+        titles_path,
+        storage.fresh_dir(spark, "revisions_ckpt"),
     )
-    return feeds.revised_titles_view(spark, raw(spark, raw_dir, "title_basics"), log)
+    return feeds.read_upserted_titles(spark, titles_path)
 
 
 # -- learned reports --------------------------------------------------------------

@@ -188,25 +188,39 @@ def upsert_lake_ratings(spark: SparkSession, lake_dir: str, latest: DataFrame) -
     return touched
 
 
-def refresh_changed_partitions(
-    spark: SparkSession, lake_dir: str, after: DataFrame, candidates: DataFrame | None = None
+def refresh_partitions(
+    spark: SparkSession,
+    path: str,
+    schema,
+    partitions: Sequence[str],
+    after: DataFrame,
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
-    """Bring the titles lake to ``after`` by rewriting only partitions whose rows change.
+    """Bring the partitioned table at ``path`` to ``after``, rewriting only partitions
+    whose rows change.
 
     A partition changes when its multiset of rows differs; ``candidates`` (ids whose
     rows may differ) limits the comparison to those ids.  Partitions left with no
     rows are emptied.  Returns one row per changed partition with counts before and
-    after.
+    after.  Running it again with the same ``after`` changes nothing.
     """
-    path = f"{lake_dir.rstrip('/')}/titles"
-    before = lake.read_titles(spark, lake_dir)
-    parts = list(schemas.TITLES_PARTITIONS)
+    before = lake.read_table(spark, path, schema)
+    parts = list(partitions)
     changed = revisions.changed_partitions(before, after, parts, candidates).checkpoint(eager=True)
     _rewrite_partitions(spark, _null_safe_semi(after, changed, parts), path, parts)
-    _empty_partitions(spark, path, schemas.LAKE_TITLES, parts, changed.where(F.col("rows_after") == 0))
+    _empty_partitions(spark, path, schema, parts, changed.where(F.col("rows_after") == 0))
     return changed
 
 
+def refresh_changed_partitions(
+    spark: SparkSession, lake_dir: str, after: DataFrame, candidates: DataFrame | None = None
+) -> DataFrame:
+    """Bring the titles lake to ``after`` by rewriting only partitions whose rows change."""
+    return refresh_partitions(
+        spark, f"{lake_dir.rstrip('/')}/titles", schemas.LAKE_TITLES, schemas.TITLES_PARTITIONS, after, candidates
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB) for the row counts the pipelines report.
 

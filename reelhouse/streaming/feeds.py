@@ -29,9 +29,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelhouse import schemas
 from reelhouse.functions.parsing import lenient_float, lenient_int
+from reelhouse.operators.dedup import keep_one_per_key
 from reelhouse.plans.feed import LATEST_FEED_CTE
+from reelhouse.plans.pipelines import refresh_partitions
 from reelhouse.plans.revisions import apply_last_changes
-from reelhouse.plans.tables import TITLES_CTES, sql_float, sql_int, with_ctes
+from reelhouse.plans.tables import TITLES_CTES, sql_float, sql_int, type_basics, valid_basics, with_ctes
+from reelhouse.sources.lake import read_table, write_partitioned
 from reelhouse.sources.storage import path_exists
 
 FEED_COLUMNS = schemas.RATING_FEED.names
@@ -282,6 +285,38 @@ def revised_titles_view(spark: SparkSession, raw_basics: DataFrame, log_path: st
     return apply_last_changes(raw_basics, last)
 
 
+def upsert_revisions(stream: DataFrame, raw_basics: DataFrame, titles_path: str, checkpoint: str) -> None:
+    """Apply streamed change records to a clean titles table, as upserts and deletes.
+
+    The table (partitioned by type and decade) starts as the clean titles of
+    ``raw_basics``.  State keeps each id's last change, deletes included, so a stale
+    change landing late cannot bring back or overwrite a newer one.  Each batch
+    applies its changed ids: their old rows leave, their revised rows (cleaned)
+    enter, and only partitions whose rows change are rewritten.
+    """
+    spark = stream.sparkSession
+    if not path_exists(spark, titles_path):
+        write_partitioned(type_basics(keep_one_per_key(valid_basics(raw_basics), ["tconst"])), titles_path,
+                          schemas.TITLES_PARTITIONS)
+    order = ["dumped_at", "change", *schemas.RAW_BASICS.names[1:]]
+    last = stream.groupBy("tconst").agg(F.max(F.struct(*order)).alias("s"))
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.select("tconst", "s.*")
+        current = read_table(spark, titles_path, schemas.CLEAN_TITLES)
+        revised = type_basics(valid_basics(changes.where(F.col("change") != "delete").select(
+            *schemas.RAW_BASICS.names)))
+        after = current.join(changes.select("tconst"), "tconst", "left_anti").unionByName(revised)
+        refresh_partitions(spark, titles_path, schemas.CLEAN_TITLES, schemas.TITLES_PARTITIONS, after,
+                           candidates=changes.select("tconst"))
+
+    run_available(last.writeStream.outputMode("update").foreachBatch(apply_batch), checkpoint)
+
+
+def read_upserted_titles(spark: SparkSession, titles_path: str) -> DataFrame:
+    return read_table(spark, titles_path, schemas.CLEAN_TITLES)
+
+
 # -- genre / decade rollup kept current -------------------------------------------
 
 CHANGE = T.StructType(

@@ -144,3 +144,16 @@ def test_clean_titles_unaffected_by_empty_revisions(spark, small_dir, scratch):
     none = spark.createDataFrame([], schemas.BASICS_REVISIONS)
     assert multiset(spark_rows(revisions.apply_basics_revisions(basics, none))) == multiset(
         spark_rows(tables.clean_titles(basics)))
+
+
+def test_revision_upserts_table_even_when_changes_land_out_of_order(spark, small_dir, scratch):
+    revs = jobs.raw(spark, small_dir, "basics_revisions")
+    files = _shards(spark, revs, "dumped_at", os.path.join(scratch, "all"))
+    source, titles, ckpt = (os.path.join(scratch, x) for x in ("src", "titles", "ckpt"))
+    basics = jobs.raw(spark, small_dir, "title_basics")
+    # Newest dumps land first, so older changes arrive after newer ones for some ids.
+    _run_in_two_stops(
+        list(reversed(files)), source,
+        lambda: feeds.upsert_revisions(_stream(spark, source, schemas.BASICS_REVISIONS), basics, titles, ckpt))
+    got = feeds.read_upserted_titles(spark, titles)
+    assert multiset(spark_rows(got)) == multiset(spark_rows(revisions.apply_basics_revisions(basics, revs)))
