@@ -148,6 +148,14 @@ def episode_rating_spread(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.episode_rating_spread(conform_episodes(spark, raw_dir))
 
 
+def title_rating_percentile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.title_rating_percentile(build_titles(spark, raw_dir))
+
+
+def series_completion(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.series_completion(build_episodes(spark, raw_dir))
+
+
 # -- data quality -------------------------------------------------------------
 
 def _set_aside(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ stated key so results repeat.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.numeric import round_half_even, runtime_bucket
@@ -545,3 +545,61 @@ SELECT parent_tconst, any_value(series_title) AS series_title, count(*) AS rated
        avg(CAST(average_rating AS DOUBLE)) AS mean_rating
 FROM conform_episodes WHERE average_rating IS NOT NULL AND NOT isnan(average_rating)
 GROUP BY parent_tconst HAVING count(*) >= 2""")
+
+
+def title_rating_percentile(lake_titles: DataFrame) -> DataFrame:
+    """Each rated title's percentile rank of rating within its type and decade.
+
+    percentile = (titles of the group rated strictly lower) / (group size - 1), 0 for
+    a group of one; ties share a rank.  Counts per distinct rating are a partial
+    aggregation and the running counts run over distinct ratings only, so a group
+    holding most titles is never ranked row by row in one task.
+    """
+    rated = lake_titles.where(F.col("has_rating") & ~F.isnan("average_rating"))
+    keys = ["title_type", "decade"]
+    per_value = rated.groupBy(*keys, "average_rating").agg(F.count(F.lit(1)).alias("__n"))
+    w = Window.partitionBy(*keys).orderBy("average_rating")
+    ranks = per_value.select(
+        *[F.col(k).alias(f"__{k}") for k in keys],
+        F.col("average_rating").alias("__rating"),
+        (F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1))).alias("__below"),
+        F.sum("__n").over(Window.partitionBy(*keys)).alias("__size"),
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys] + [F.col("average_rating") == F.col("__rating")]
+    joined = rated.join(ranks, cond, "inner")
+    pct = F.when(F.col("__size") > 1, F.coalesce("__below", F.lit(0)) / (F.col("__size") - 1)).otherwise(
+        F.lit(0.0)
+    )
+    return joined.select("tconst", "title_type", "decade", "average_rating", pct.cast("double").alias("percentile"))
+
+
+def series_completion(lake_episodes: DataFrame) -> DataFrame:
+    """Per series: numbered seasons, seasons with no missing or reused episode number,
+    and the complete share, from ``episode_numbering_gaps``."""
+    gaps = episode_numbering_gaps(lake_episodes)
+    complete = (F.col("missing") == 0) & (F.col("reused") == 0)
+    return (
+        gaps.groupBy("parent_tconst")
+        .agg(F.count(F.lit(1)).alias("seasons"), F.count(F.when(complete, F.lit(1))).alias("complete_seasons"))
+        .select("parent_tconst", "seasons", "complete_seasons",
+                (F.col("complete_seasons") / F.col("seasons")).alias("complete_share"))
+    )
+
+
+TITLE_RATING_PERCENTILE_SQL = with_ctes(TITLES_CTES, """
+SELECT tconst, title_type, decade, average_rating,
+       CASE WHEN count(*) OVER g > 1
+            THEN CAST((rank() OVER (PARTITION BY title_type, decade ORDER BY average_rating) - 1) AS DOUBLE)
+                 / (count(*) OVER g - 1)
+            ELSE 0.0 END AS percentile
+FROM build_titles WHERE has_rating AND NOT isnan(average_rating)
+WINDOW g AS (PARTITION BY title_type, decade)""")
+
+SERIES_COMPLETION_SQL = with_ctes(EPISODES_CTES + ["""gaps AS (
+  SELECT parent_tconst, season_number, count(*) - count(DISTINCT episode_number) AS reused,
+         max(episode_number) - count(DISTINCT episode_number) AS missing
+  FROM build_episodes WHERE season_number IS NOT NULL AND episode_number >= 1
+  GROUP BY parent_tconst, season_number)"""], """
+SELECT parent_tconst, count(*) AS seasons, count(*) FILTER (WHERE missing = 0 AND reused = 0) AS complete_seasons,
+       CAST(count(*) FILTER (WHERE missing = 0 AND reused = 0) AS DOUBLE) / count(*) AS complete_share
+FROM gaps GROUP BY parent_tconst""")
