@@ -152,6 +152,10 @@ def title_rating_percentile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.title_rating_percentile(build_titles(spark, raw_dir))
 
 
+def genre_cooccurrence_lift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.genre_cooccurrence_lift(build_titles(spark, raw_dir))
+
+
 def series_completion(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.series_completion(build_episodes(spark, raw_dir))
 

@@ -603,3 +603,40 @@ SERIES_COMPLETION_SQL = with_ctes(EPISODES_CTES + ["""gaps AS (
 SELECT parent_tconst, count(*) AS seasons, count(*) FILTER (WHERE missing = 0 AND reused = 0) AS complete_seasons,
        CAST(count(*) FILTER (WHERE missing = 0 AND reused = 0) AS DOUBLE) / count(*) AS complete_share
 FROM gaps GROUP BY parent_tconst""")
+
+
+def genre_cooccurrence_lift(lake_titles: DataFrame) -> DataFrame:
+    """Per co-occurring genre pair: how much more often the two share a title than
+    their separate frequencies predict.
+
+    lift = titles(a and b) * titles / (titles(a) * titles(b)), over all titles, with
+    genre sets as in ``genre_pair_counts``; 1 means independent, above 1 related.
+    """
+    pairs = genre_pair_counts(lake_titles).select("genre_a", "genre_b", "title_count")
+    singles = _genre_members(lake_titles).groupBy("genre").agg(F.count(F.lit(1)).alias("__n"))
+    total = lake_titles.agg(F.count(F.lit(1)).alias("__total"))
+    a = singles.select(F.col("genre").alias("genre_a"), F.col("__n").alias("__na"))
+    b = singles.select(F.col("genre").alias("genre_b"), F.col("__n").alias("__nb"))
+    # ``total`` is one row.
+    joined = pairs.join(a, "genre_a").join(b, "genre_b").crossJoin(F.broadcast(total))
+    lift = (F.col("title_count") * F.col("__total")).cast("double") / (
+        F.col("__na").cast("double") * F.col("__nb").cast("double")
+    )
+    return joined.select(
+        "genre_a", "genre_b", "title_count",
+        F.col("__na").alias("titles_a"), F.col("__nb").alias("titles_b"), lift.alias("lift"),
+    )
+
+
+GENRE_COOCCURRENCE_LIFT_SQL = with_ctes(
+    TITLES_CTES
+    + ["sets AS (SELECT tconst, unnest(list_distinct(genres)) AS genre FROM build_titles)",
+       "singles AS (SELECT genre, count(*) AS n FROM sets GROUP BY genre)",
+       """pairs AS (SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS title_count
+                   FROM sets a JOIN sets b ON a.tconst = b.tconst AND a.genre < b.genre GROUP BY 1, 2)"""],
+    """
+SELECT p.genre_a, p.genre_b, p.title_count, sa.n AS titles_a, sb.n AS titles_b,
+       CAST(p.title_count * (SELECT count(*) FROM build_titles) AS DOUBLE) / (CAST(sa.n AS DOUBLE) * CAST(sb.n AS DOUBLE))
+         AS lift
+FROM pairs p JOIN singles sa ON sa.genre = p.genre_a JOIN singles sb ON sb.genre = p.genre_b""",
+)
