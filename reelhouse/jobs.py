@@ -267,6 +267,10 @@ def approx_frequent_titles(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approximate.approx_frequent_titles(clean_titles(spark, raw_dir))
 
 
+def late_feed_delay_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.late_feed_delay_profile(raw(spark, raw_dir, "rating_feed"))
+
+
 def sample_titles_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approximate.sample_titles_by_type(build_titles(spark, raw_dir))
 

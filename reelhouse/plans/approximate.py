@@ -54,3 +54,19 @@ def approx_frequent_titles(clean_titles: DataFrame, report_share: float = 0.001,
 def sample_titles_by_type(lake_titles: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each title kept independently with probability ``fraction``, whole and unchanged."""
     return sketches.bernoulli_sample(lake_titles, F.col("tconst"), fraction, seed)
+
+
+def late_feed_delay_profile(feed: DataFrame) -> DataFrame:
+    """Per dump day: rows, and arrival delay (whole seconds) at the 50/90/99th percentile.
+
+    Rank error within 1% of the day's rows, exact nearest rank for days under 100
+    rows; a day of the feed's lateness at a glance, next to ``late_feed_rows``.
+    """
+    delay = F.expr("timestampdiff(MICROSECOND, dumped_at, loaded_at)")
+    rows = feed.select(
+        F.to_date("dumped_at").alias("dump_date"),
+        F.floor(delay / F.lit(1_000_000)).cast("long").alias("delay_seconds"),
+    )
+    return sketches.grouped_quantiles(
+        rows, ["dump_date"], "delay_seconds", [0.5, 0.9, 0.99], ["p50_delay", "p90_delay", "p99_delay"]
+    ).select(F.col("dump_date"), F.col("n").alias("rows"), "p50_delay", "p90_delay", "p99_delay")

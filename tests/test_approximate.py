@@ -135,3 +135,13 @@ def test_sample_sizes_within_binomial_bounds_and_repeatable(spark, mid_dir):
     source = {r.tconst: r for r in titles.collect()}
     for r in sample.collect():
         assert r == source[r.tconst]
+
+
+def test_delay_profile_within_rank_error(spark, mid_dir):
+    feed = jobs.raw(spark, mid_dir, "rating_feed")
+    delay = F.floor(F.expr("timestampdiff(MICROSECOND, dumped_at, loaded_at)") / 1_000_000).cast("long")
+    groups = defaultdict(list)
+    for d, v in feed.select(F.to_date("dumped_at"), delay).collect():
+        groups[d].append(v)
+    result = [dict(r.asDict(), n=r["rows"]) for r in approximate.late_feed_delay_profile(feed).collect()]
+    _check_quantiles(groups, result, "dump_date", [0.5, 0.9, 0.99], ["p50_delay", "p90_delay", "p99_delay"])
