@@ -9,7 +9,7 @@ SQL plans; see the sub-packages:
 * ``functions``  - Column -> Column helpers (lenient parsing, rounding, text keys)
 * ``operators``  - schema-agnostic DataFrame steps (dedup, top-n, conform, sketches)
 * ``sources``    - raw dumps, the lake, the serving catalog and JDBC export
-* ``plans``      - table builders, analytics, feed and revision jobs, pipelines
+* ``plans``      - table builders, analytics, feed and revision jobs, batch jobs
 * ``streaming``  - Structured Streaming versions of the feed and revision jobs
 """
 

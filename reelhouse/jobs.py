@@ -5,7 +5,7 @@ the landed dumps as Parquet tables named ``title_basics``, ``title_ratings``,
 ``title_episode``, ``rating_feed`` and ``basics_revisions``.  Each job builds its
 inputs from the raw dumps as lazy DataFrames (the same plans the batch pipeline
 writes to the lake) and returns the report DataFrame without running it.
-Jobs that write (pipelines, sinks, streams) put their output in a fresh folder
+Jobs that write (batch jobs, sinks, streams) put their output in a fresh folder
 under the session's ``spark.checkpoint.dir``, which on a cluster names shared
 storage.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans import analytics, approximate, feed, modeling, pipelines, quality, revisions, search, tables
+from reelhouse.plans import analytics, approximate, batch, feed, modeling, quality, revisions, search, tables
 from reelhouse.schemas import RAW_SCHEMAS, SERVING_TITLES
 from reelhouse.sources import jdbc, lake, storage
 from reelhouse.sources.raw import read_dump
@@ -275,17 +275,17 @@ def sample_titles_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approximate.sample_titles_by_type(build_titles(spark, raw_dir))
 
 
-# -- pipelines and sinks (write under the session's shared checkpoint folder) ----
+# -- batch jobs and sinks (write under the session's shared checkpoint folder) ----
 
 def raw_to_lake(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return pipelines.raw_to_lake(spark, raw_dir, storage.fresh_dir(spark, "lake"))
+    return batch.raw_to_lake(spark, raw_dir, storage.fresh_dir(spark, "lake"))
 
 
 def raw_to_lake_rerun(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Run the raw-to-lake job twice into one lake; the rerun leaves it complete."""
     lake_dir = storage.fresh_dir(spark, "lake")
-    pipelines.raw_to_lake(spark, raw_dir, lake_dir)
-    return pipelines.raw_to_lake(spark, raw_dir, lake_dir)
+    batch.raw_to_lake(spark, raw_dir, lake_dir)
+    return batch.raw_to_lake(spark, raw_dir, lake_dir)
 
 
 def _serving_database(spark: SparkSession) -> tuple[str, str]:
@@ -295,34 +295,34 @@ def _serving_database(spark: SparkSession) -> tuple[str, str]:
 
 def lake_to_serving(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake_dir = storage.fresh_dir(spark, "lake")
-    pipelines.raw_to_lake(spark, raw_dir, lake_dir)
+    batch.raw_to_lake(spark, raw_dir, lake_dir)
     database, location = _serving_database(spark)
-    return pipelines.lake_to_serving(spark, lake_dir, database, location)
+    return batch.lake_to_serving(spark, lake_dir, database, location)
 
 
 def lake_to_serving_reload(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Load the same lake twice into one serving database; returns the second counts."""
     lake_dir = storage.fresh_dir(spark, "lake")
-    pipelines.raw_to_lake(spark, raw_dir, lake_dir)
+    batch.raw_to_lake(spark, raw_dir, lake_dir)
     database, location = _serving_database(spark)
-    pipelines.lake_to_serving(spark, lake_dir, database, location)
-    return pipelines.lake_to_serving(spark, lake_dir, database, location)
+    batch.lake_to_serving(spark, lake_dir, database, location)
+    return batch.lake_to_serving(spark, lake_dir, database, location)
 
 
 def refresh_genre_decade_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake_dir = storage.fresh_dir(spark, "lake")
-    pipelines.raw_to_lake(spark, raw_dir, lake_dir)
+    batch.raw_to_lake(spark, raw_dir, lake_dir)
     database, location = _serving_database(spark)
-    pipelines.lake_to_serving(spark, lake_dir, database, location)
-    return pipelines.refresh_genre_decade_stats(spark, database)
+    batch.lake_to_serving(spark, lake_dir, database, location)
+    return batch.refresh_genre_decade_stats(spark, database)
 
 
 def lake_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return pipelines.lake_roundtrip(spark, build_titles(spark, raw_dir), storage.fresh_dir(spark, "titles"))
+    return batch.lake_roundtrip(spark, build_titles(spark, raw_dir), storage.fresh_dir(spark, "titles"))
 
 
 def write_clustered(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return pipelines.write_clustered(spark, conform_titles(spark, raw_dir), storage.fresh_dir(spark, "clustered"))
+    return batch.write_clustered(spark, conform_titles(spark, raw_dir), storage.fresh_dir(spark, "clustered"))
 
 
 def _lake_of_titles(spark: SparkSession, raw_dir: str) -> str:
@@ -333,7 +333,7 @@ def _lake_of_titles(spark: SparkSession, raw_dir: str) -> str:
 
 def upsert_titles_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake_dir = _lake_of_titles(spark, raw_dir)
-    pipelines.upsert_lake_ratings(spark, lake_dir, feed.latest_feed_ratings(raw(spark, raw_dir, "rating_feed")))
+    batch.upsert_lake_ratings(spark, lake_dir, feed.latest_feed_ratings(raw(spark, raw_dir, "rating_feed")))
     return lake.read_titles(spark, lake_dir)
 
 
@@ -341,7 +341,7 @@ def refresh_changed_partitions(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake_dir = _lake_of_titles(spark, raw_dir)
     revs = raw(spark, raw_dir, "basics_revisions")
     after = revisions.revised_titles(raw(spark, raw_dir, "title_basics"), revs, clean_ratings(spark, raw_dir))
-    return pipelines.refresh_changed_partitions(spark, lake_dir, after, candidates=revs)
+    return batch.refresh_changed_partitions(spark, lake_dir, after, candidates=revs)
 
 
 # -- streams (read the landed table as a file stream) -----------------------------

@@ -1 +1 @@
-"""Table builders, reports, feed and revision jobs, and the batch pipelines."""
+"""Table builders, reports, feed and revision jobs, and the batch jobs."""

@@ -1,4 +1,4 @@
-"""The batch pipelines: raw dumps to lake, lake to serving, and in-place lake updates.
+"""Batch jobs: raw dumps to lake, lake to serving, and in-place lake updates.
 
 Every function takes paths (and a catalog database name) as arguments and runs
 Spark actions; none holds table data on the driver.  Row counts come from
@@ -222,7 +222,7 @@ def refresh_changed_partitions(
 
 
 # ---------------------------------------------------------------------------
-# The same results stated in SQL (DuckDB) for the row counts the pipelines report.
+# The same results stated in SQL (DuckDB) for the row counts the batch jobs report.
 
 _ALL_CTES = EPISODES_CTES + [BUILD_TITLES_CTE, CONFORM_TITLES_CTE, CONFORM_EPISODES_CTE]
 

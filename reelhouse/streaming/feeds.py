@@ -31,7 +31,7 @@ from reelhouse import schemas
 from reelhouse.functions.parsing import lenient_float, lenient_int
 from reelhouse.operators.dedup import keep_one_per_key
 from reelhouse.plans.feed import LATEST_FEED_CTE
-from reelhouse.plans.pipelines import refresh_partitions
+from reelhouse.plans.batch import refresh_partitions
 from reelhouse.plans.revisions import apply_last_changes
 from reelhouse.plans.tables import TITLES_CTES, sql_float, sql_int, type_basics, valid_basics, with_ctes
 from reelhouse.sources.lake import read_table, write_partitioned

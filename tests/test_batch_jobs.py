@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from reelhouse import jobs, schemas
-from reelhouse.plans import feed, pipelines, revisions, tables
+from reelhouse.plans import batch, feed, revisions, tables
 from reelhouse.sources import lake
 from tests.helpers import multiset, spark_rows
 
@@ -25,7 +25,7 @@ def test_roundtrip_keeps_null_partitions_and_int_decade(spark, scratch):
             ("tt2", "movie", "B", "B", "0", "1994", None, "90", "Drama,Comedy"),
             ("tt3", "", "C", "C", "1", None, None, None, "")]
     titles = _lake_titles(spark, rows, [("tt2", "7.5", "10")])
-    back = pipelines.lake_roundtrip(spark, titles, os.path.join(scratch, "t"))
+    back = batch.lake_roundtrip(spark, titles, os.path.join(scratch, "t"))
     assert back.schema["decade"].dataType.simpleString() == "int"
     got = {r.tconst: r for r in back.collect()}
     assert got["tt1"].title_type is None and got["tt1"].decade is None
@@ -36,7 +36,7 @@ def test_roundtrip_keeps_null_partitions_and_int_decade(spark, scratch):
 
 def test_roundtrip_all_null_decade_stays_int(spark, scratch):
     titles = _lake_titles(spark, [("tt1", "movie", "A", "A", "0", None, None, None, None)])
-    back = pipelines.lake_roundtrip(spark, titles, os.path.join(scratch, "t"))
+    back = batch.lake_roundtrip(spark, titles, os.path.join(scratch, "t"))
     assert back.schema["decade"].dataType.simpleString() == "int"
     assert back.collect()[0].decade is None
 
@@ -48,20 +48,20 @@ def test_overwrite_partitions_replaces_only_present_partitions(spark, scratch):
     path = os.path.join(scratch, "t")
     lake.write_partitioned(titles, path, schemas.TITLES_PARTITIONS)
     second = titles.where(F.col("tconst") == "tt3").withColumn("num_votes", F.lit(0))
-    pipelines.overwrite_partitions(second, path)
-    pipelines.overwrite_partitions(second, path)
+    batch.overwrite_partitions(second, path)
+    batch.overwrite_partitions(second, path)
     got = {r.tconst: r.num_votes for r in lake.read_table(spark, path, schemas.LAKE_TITLES).collect()}
     assert got == {"tt1": 5, "tt2": None, "tt3": 0}
 
 
 def test_raw_to_lake_rerun_is_complete_and_counts(spark, small_dir, scratch):
     lake_dir = os.path.join(scratch, "lake")
-    first = dict(spark_rows(pipelines.raw_to_lake(spark, small_dir, lake_dir)))
+    first = dict(spark_rows(batch.raw_to_lake(spark, small_dir, lake_dir)))
     # A stopped run leaves only hidden staging output, which readers ignore.
     os.makedirs(os.path.join(lake_dir, "titles", ".spark-staging-stopped", "title_type=movie"))
     with open(os.path.join(lake_dir, "titles", ".spark-staging-stopped", "title_type=movie", "part.parquet"), "w") as f:
         f.write("partial")
-    second = dict(spark_rows(pipelines.raw_to_lake(spark, small_dir, lake_dir)))
+    second = dict(spark_rows(batch.raw_to_lake(spark, small_dir, lake_dir)))
     assert first == second
     want = jobs.build_titles(spark, small_dir)
     got = lake.read_titles(spark, lake_dir)
@@ -83,12 +83,12 @@ def test_rerun_keeps_partitions_of_other_input(spark, scratch):
 
 def test_lake_to_serving_reload_doubles_loads_and_replaces_rollup(spark, small_dir, scratch):
     lake_dir = os.path.join(scratch, "lake")
-    pipelines.raw_to_lake(spark, small_dir, lake_dir)
+    batch.raw_to_lake(spark, small_dir, lake_dir)
     loc = os.path.join(scratch, "serving")
-    first = dict(spark_rows(pipelines.lake_to_serving(spark, lake_dir, "serving_reload_test", loc)))
+    first = dict(spark_rows(batch.lake_to_serving(spark, lake_dir, "serving_reload_test", loc)))
     stats1 = multiset(spark_rows(spark.table("serving_reload_test.genre_decade_stats")
                                  .select("genre", "decade", "avg_rating")))
-    second = dict(spark_rows(pipelines.lake_to_serving(spark, lake_dir, "serving_reload_test", loc)))
+    second = dict(spark_rows(batch.lake_to_serving(spark, lake_dir, "serving_reload_test", loc)))
     assert second["titles"] == 2 * first["titles"] and second["episodes"] == 2 * first["episodes"]
     assert second["genre_decade_stats"] == first["genre_decade_stats"]
     stats2 = multiset(spark_rows(spark.table("serving_reload_test.genre_decade_stats")
@@ -98,7 +98,7 @@ def test_lake_to_serving_reload_doubles_loads_and_replaces_rollup(spark, small_d
 
 
 def test_serving_files_are_in_key_order(spark, small_dir, scratch):
-    layout = pipelines.write_clustered(spark, jobs.conform_titles(spark, small_dir), os.path.join(scratch, "c"))
+    layout = batch.write_clustered(spark, jobs.conform_titles(spark, small_dir), os.path.join(scratch, "c"))
     rows = layout.collect()
     assert rows and all(r.all_sorted for r in rows)
     assert sum(r.row_count for r in rows) == jobs.conform_titles(spark, small_dir).count()
@@ -111,7 +111,7 @@ def test_refresh_changed_partitions_equals_full_rebuild(spark, small_dir, scratc
     after = revisions.revised_titles(jobs.raw(spark, small_dir, "title_basics"), revs,
                                      jobs.clean_ratings(spark, small_dir))
     full = multiset(spark_rows(revisions.changed_partitions(lake.read_titles(spark, lake_dir), after)))
-    changed = pipelines.refresh_changed_partitions(spark, lake_dir, after, candidates=revs).collect()
+    changed = batch.refresh_changed_partitions(spark, lake_dir, after, candidates=revs).collect()
     assert changed and multiset(changed) == full
     got = lake.read_titles(spark, lake_dir)
     assert multiset(spark_rows(got)) == multiset(spark_rows(after))
@@ -123,7 +123,7 @@ def test_refresh_empties_a_partition_left_without_rows(spark, scratch):
     lake.write_titles(before, lake_dir)
     after = _lake_titles(spark, [("tt1", *MOVIE)])
     changed = {(r.title_type, r.decade): (r.rows_before, r.rows_after)
-               for r in pipelines.refresh_changed_partitions(spark, lake_dir, after).collect()}
+               for r in batch.refresh_changed_partitions(spark, lake_dir, after).collect()}
     assert changed == {("tvPilot", 1930): (1, 0)}
     assert [r.tconst for r in lake.read_titles(spark, lake_dir).collect()] == ["tt1"]
 
@@ -132,9 +132,9 @@ def test_upsert_ratings_in_place_is_idempotent(spark, small_dir, scratch):
     lake_dir = os.path.join(scratch, "lake")
     lake.write_titles(jobs.build_titles(spark, small_dir), lake_dir)
     latest = feed.latest_feed_ratings(jobs.raw(spark, small_dir, "rating_feed"))
-    pipelines.upsert_lake_ratings(spark, lake_dir, latest)
+    batch.upsert_lake_ratings(spark, lake_dir, latest)
     once = multiset(spark_rows(lake.read_titles(spark, lake_dir)))
-    touched = pipelines.upsert_lake_ratings(spark, lake_dir, latest)
+    touched = batch.upsert_lake_ratings(spark, lake_dir, latest)
     assert touched.count() == 0
     assert multiset(spark_rows(lake.read_titles(spark, lake_dir))) == once
     want = feed.merge_latest_ratings(jobs.build_titles(spark, small_dir), latest)
@@ -143,9 +143,9 @@ def test_upsert_ratings_in_place_is_idempotent(spark, small_dir, scratch):
 
 def test_serving_overwrite_mode_replaces_instead_of_doubling(spark, small_dir, scratch):
     lake_dir = os.path.join(scratch, "lake")
-    pipelines.raw_to_lake(spark, small_dir, lake_dir)
+    batch.raw_to_lake(spark, small_dir, lake_dir)
     loc = os.path.join(scratch, "serving")
-    first = dict(spark_rows(pipelines.lake_to_serving(spark, lake_dir, "serving_overwrite_test", loc)))
-    again = dict(spark_rows(pipelines.lake_to_serving(spark, lake_dir, "serving_overwrite_test", loc,
+    first = dict(spark_rows(batch.lake_to_serving(spark, lake_dir, "serving_overwrite_test", loc)))
+    again = dict(spark_rows(batch.lake_to_serving(spark, lake_dir, "serving_overwrite_test", loc,
                                                       mode="overwrite")))
     assert again == first

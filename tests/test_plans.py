@@ -8,7 +8,7 @@ import os
 import pytest
 
 from reelhouse import jobs, schemas
-from reelhouse.plans import analytics, pipelines
+from reelhouse.plans import analytics, batch
 from reelhouse.sources import lake
 
 
@@ -19,14 +19,14 @@ def plan(df) -> str:
 @pytest.fixture(scope="module")
 def lake_dir(spark, small_dir, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("lake"))
-    pipelines.raw_to_lake(spark, small_dir, out)
+    batch.raw_to_lake(spark, small_dir, out)
     return out
 
 
 @pytest.fixture(scope="module")
 def serving_db(spark, lake_dir, tmp_path_factory):
     loc = str(tmp_path_factory.mktemp("serving"))
-    pipelines.lake_to_serving(spark, lake_dir, "serving_plan_test", loc)
+    batch.lake_to_serving(spark, lake_dir, "serving_plan_test", loc)
     return "serving_plan_test"
 
 
