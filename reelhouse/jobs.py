@@ -239,6 +239,10 @@ def apply_basics_revisions(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def revision_churn_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revisions.revision_churn_by_type(raw(spark, raw_dir, "basics_revisions"))
+
+
 # -- search -------------------------------------------------------------------
 
 def find_titles_by_name(spark: SparkSession, raw_dir: str) -> DataFrame:
