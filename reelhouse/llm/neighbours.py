@@ -105,7 +105,7 @@ def keep_best(edges: DataFrame, degree: int, by: str = "node") -> DataFrame:
     return distinct.withColumn("rank", rank).where(F.col("rank") <= degree).select("node", "near", "score")
 
 
-def compare_sharers(edges: DataFrame, codes: DataFrame, degree: int, new: int = 8) -> DataFrame:
+def compare_sharers(edges: DataFrame, codes: DataFrame, degree: int, new: int = 24) -> DataFrame:
     """Edges between nodes that share a neighbour, if better than the worst edge a node has.
 
     A node's group holds its ``degree`` neighbours and the ``degree`` closest of the nodes
@@ -132,9 +132,8 @@ def compare_sharers(edges: DataFrame, codes: DataFrame, degree: int, new: int =
     return members.select("members").mapInArrow(run, EDGE)
 
 
-def build_graph(nodes: DataFrame, degree: int = 20, orders: int = 3, rounds: int = 4) -> DataFrame:
+def build_graph(codes: DataFrame, degree: int = 48, orders: int = 3, rounds: int = 6) -> DataFrame:
     """(node, near, score): about the ``degree`` nearest nodes of each node by inner product."""
-    codes = _stored(encode(nodes), "codes")
     met = reduce(DataFrame.union, (meet_at_random(codes, k, degree) for k in range(orders)))
     edges = _stored(keep_best(met, degree), "graph")
     for _ in range(rounds):
@@ -143,35 +142,46 @@ def build_graph(nodes: DataFrame, degree: int = 20, orders: int = 3, rounds: int
 
 
 def score_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(query, node, score): inner products of original vectors, in double precision."""
+    """(query, node, score): inner products in double precision.
+
+    ``nodes`` has the original vectors (node, embedding) or the rounded ones of ``encode``.
+    """
+    rounded = "code" in nodes.columns
+    value = F.struct("code", "scale") if rounded else F.struct("embedding")
+
+    def vectors(column: pa.StructArray) -> np.ndarray:
+        parts = column.flatten()
+        return _matrix(parts[0], np.int8) * parts[1].to_numpy().astype(np.float64)[:, None] if rounded else _matrix(parts[0], np.float64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                one, two = _matrix(batch.column(2), np.float64), _matrix(batch.column(3), np.float64)
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array((one * two).sum(1))], ["query", "node", "score"])
+                score = (vectors(batch.column(2)) * vectors(batch.column(3))).sum(1)
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score)], ["query", "node", "score"])
 
-    left = nodes.select(F.col("node").alias("query"), F.col("embedding").alias("one"))
-    right = nodes.select("node", F.col("embedding").alias("two"))
+    left = nodes.select(F.col("node").alias("query"), value.alias("one"))
+    right = nodes.select("node", value.alias("two"))
     return pairs.join(left, "query").join(right, "node").select("query", "node", "one", "two").mapInArrow(run, "query long, node long, score double")
 
 
-def search_graph(queries: DataFrame, nodes: DataFrame, edges: DataFrame, beam: int = 40, rounds: int = 3) -> DataFrame:
+def search_graph(queries: DataFrame, codes: DataFrame, edges: DataFrame, beam: int = 90, follow: int = 30, rounds: int = 3) -> DataFrame:
     """(query, node, score): the ``beam`` nearest nodes found for each query, itself among them.
 
-    ``queries`` has ``node``.  Each round goes on from the best nodes that haven't been
-    followed yet to their neighbours, in both directions of the graph.
+    ``queries`` has ``node``; its own neighbours in the graph are where it starts.  Each
+    round follows the best ``follow`` nodes that it hasn't followed yet to their neighbours,
+    in both directions of the graph.
     """
     links = edges.select("node", "near").union(edges.select(F.col("near").alias("node"), F.col("node").alias("near")))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))
-    found = score_pairs(queries.select(F.col("node").alias("query"), "node"), nodes).withColumn("followed", F.lit(False))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    ahead = Window.partitionBy("query", "followed").orderBy(F.desc("score"), "node")
+    found = score_pairs(queries.select(F.col("node").alias("query"), "node"), codes).withColumn("followed", F.lit(False))
     for _ in range(rounds):
-        ahead = found.where("not followed").select("query", "node")
-        reached = ahead.join(links, "node").select("query", F.col("near").alias("node")).distinct()
+        found = found.withColumn("next", ~F.col("followed") & (F.row_number().over(ahead) <= follow))
+        reached = found.where("next").select("query", "node").join(links, "node").select("query", F.col("near").alias("node")).distinct()
         fresh = reached.join(found.select("query", "node"), ["query", "node"], "left_anti")
-        scored = score_pairs(fresh, nodes).withColumn("followed", F.lit(False))
-        merged = found.withColumn("followed", F.lit(True)).union(scored)
-        found = _stored(merged.withColumn("rank", rank).where(F.col("rank") <= beam).drop("rank"), "found")
+        scored = score_pairs(fresh, codes).withColumn("followed", F.lit(False))
+        merged = found.select("query", "node", "score", (F.col("followed") | F.col("next")).alias("followed")).union(scored)
+        found = _stored(merged.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= beam).drop("rank"), "found")
     return found.select("query", "node", "score")
 
 
@@ -185,10 +195,12 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, most: int = 20) -> D
     usable = usable_vectors(vectors).distinct()
     nodes = _stored(usable.select("embedding").distinct().select(F.xxhash64("embedding").alias("node"), "embedding"), "nodes")
     members = _stored(usable.select(F.xxhash64("embedding").alias("node"), "vec_id"), "members")
-    edges = build_graph(nodes)
+    codes = _stored(encode(nodes), "codes")
+    edges = build_graph(codes)
 
     asking = members.where(F.pmod("vec_id", F.lit(every)) == 0)
-    found = search_graph(asking.select("node").distinct(), nodes, edges, beam=2 * most)
+    near = search_graph(asking.select("node").distinct(), codes, edges, beam=4 * most)
+    found = score_pairs(near.select("query", "node"), nodes)
     # an answer holds at most this many of one node's members, and the query may be one of them
     place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     first = members.withColumn("place", place).where(F.col("place") <= most + 1).drop("place")
