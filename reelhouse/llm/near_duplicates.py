@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +59,11 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
 
 
 def sign(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, node, bands, shingles): ``node`` is the same for equal sets, null for empty ones."""
+    """(doc_id, n_shingles, node, bands, shingles): ``node`` is a 64-bit hash of the set, null for an empty one.
+
+    Shingles are kept as sorted 32-bit hashes, which half as much disk holds.  Two sets of a
+    thousand shingles have one such hash in common by chance in 4,000 pairs.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,30 +74,33 @@ def sign(docs: DataFrame, words: int) -> DataFrame:
                 bands: list = [None] * len(sets)
                 for i, keys in zip(full, band_keys(sketches([sets[i] for i in full])), strict=True):
                     bands[i] = keys
-                raw = [s.tobytes() for s in sets]
-                nodes = [xxhash.xxh3_128_digest(r) if r else None for r in raw]
-                columns = [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(raw, pa.binary())]
+                nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None for s in sets]
+                raw = [np.unique(s.astype(np.uint32)).tobytes() for s in sets]
+                columns = [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(raw, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "bands", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, node binary, bands array<long>, shingles binary")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, node long, bands array<long>, shingles binary")
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose full sets share at least ``percent`` of their union."""
+    """The (a, b) of ``pairs`` whose full sets share at least ``percent`` of their union.
+
+    Few different b are expected, so only their sets are copied to where a hot one is needed.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = []
             for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
+                one, two = (np.frombuffer(x.as_buffer(), np.uint32) for x in (left, right))
                 at = np.searchsorted(two, one)
                 shared = int((two[np.minimum(at, len(two) - 1)] == one).sum())
                 alike.append(100 * shared >= percent * (len(one) + len(two) - shared))
             yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
 
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "left", "right").mapInArrow(run, "a binary, b binary")
+    one = pairs.join(sets, pairs.a == sets.node).select("a", "b", F.col("shingles").alias("left"))
+    two = pairs.select(F.col("b").alias("node")).distinct().join(sets, "node").select(F.col("node").alias("b"), F.col("shingles").alias("right"))
+    return one.join(two, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
 def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rounds: int = 4) -> DataFrame:
@@ -105,6 +113,7 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rou
     with nothing.  Rows with a null id take part, but give no group its id.
     """
     spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         path = fresh_dir(spark, name)
@@ -112,37 +121,36 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rou
         return spark.read.parquet(path)
 
     signed = stored(sign(docs, words), "signatures")
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n"))
-    keyed = nodes.select("node", "n", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").count().where("count > 1")
+    texts = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+    texts = stored(texts, "texts")
+    keyed = texts.select("node", F.explode("bands").alias("band")).repartition("band")
+    shared = keyed.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(keyed.join(shared, "band"), "band-members")
     # a text that others were copied from shares more bands with more documents than its copies do
-    central = members.groupBy("node").agg(F.sum("count").alias("weight"))
-    members = stored(members.join(central, "node").select("node", "n", "band", "weight"), "bands")
-    sets = signed.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
-    sets = stored(sets, "sets")
+    known = members.groupBy("node").agg(F.sum("size").alias("weight")).join(texts.select("node", "n"), "node")
+    known = stored(known, "members").withColumn("component", F.col("node"))
+    own = signed.select("node", "shingles").repartition(parts, "node").join(known.select("node"), "node", "left_semi")
+    # dealt by node once, so that no round has to move all sets again
+    sets = own.groupBy("node").agg(F.first("shingles").alias("shingles")).repartition(parts, "node").persist(StorageLevel.DISK_ONLY)
 
     edges = labels = None
     for turn in range(rounds):
         order = -F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
-        if labels is None:
-            placed = members.withColumn("component", F.col("node"))
-        else:
-            placed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        placed = members.select("node", "band").join(known, "node")
         hubs = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "n", "component")).alias("hub"))
-        pairs = (
-            placed.join(hubs, "band")
-            .where("component <> hub.component and 100 * least(n, hub.n) >= %d * greatest(n, hub.n)" % percent)
-            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
-            .distinct()
-        )
+        alike = f"component <> hub.component and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
+        pairs = stored(placed.join(hubs, "band").where(alike).select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), "pairs")
         found = stored(confirm(pairs, sets, percent), "links")
         if found.isEmpty():
-            if turn:
-                break
+            continue
         edges = found if edges is None else edges.union(found)
         labels = connected_components(edges)
+        known = known.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sets.unpersist()
+    if labels is None:
+        labels = texts.select("node", F.col("node").alias("component"))
 
+    nodes = texts
     groups = nodes.join(labels, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     placed = groups.join(least, "component").select("node", "component_id")
