@@ -103,7 +103,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return one.join(two, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
-def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rounds: int = 4) -> DataFrame:
+def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rounds: int = 8) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, and whether it is ``kept``.
 
     A document's set holds its distinct shingles of ``words`` words, A-Z in lower case; a
@@ -129,9 +129,9 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rou
     # a text that others were copied from shares more bands with more documents than its copies do
     known = members.groupBy("node").agg(F.sum("size").alias("weight")).join(texts.select("node", "n"), "node")
     known = stored(known, "members").withColumn("component", F.col("node"))
-    own = signed.select("node", "shingles").repartition(parts, "node").join(known.select("node"), "node", "left_semi")
+    each = signed.where("node is not null").groupBy("node").agg(F.first("shingles").alias("shingles"))
     # dealt by node once, so that no round has to move all sets again
-    sets = own.groupBy("node").agg(F.first("shingles").alias("shingles")).repartition(parts, "node").persist(StorageLevel.DISK_ONLY)
+    sets = each.join(known.select("node"), "node", "left_semi").repartition(parts, "node").persist(StorageLevel.DISK_ONLY)
 
     edges = labels = None
     for turn in range(rounds):
