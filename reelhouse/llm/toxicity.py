@@ -97,9 +97,13 @@ def learn_grammar(texts: list[str], toxic: list[int]) -> Grammar:
     if it weren't among the labelled texts itself.
     """
     toxic_n, clean_n = sum(toxic), len(toxic) - sum(toxic)
-    own = [{s for w in set(WORD.findall(t.lower())) for s in stems(w)} if y else None for t, y in zip(texts, toxic, strict=True)]
-    bad = Counter(s for x in own if x for s in x)
-    bad = {s: n for s, n in bad.items() if n >= 3}
+    bad: Counter = Counter()
+    for length in range(len(STEM) + 1):  # one length at a time, so that rare stems don't pile up
+        some: Counter = Counter()
+        for text, y in zip(texts, toxic, strict=True):
+            if y:
+                some.update({s for w in set(WORD.findall(text.lower())) for s in stems(w)[length : length + 1]})
+        bad.update({s: n for s, n in some.items() if n >= 3})
     good: Counter = Counter()
     for text, y in zip(texts, toxic, strict=True):
         if not y:
@@ -132,7 +136,7 @@ def learn_grammar(texts: list[str], toxic: list[int]) -> Grammar:
     return grammar
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> Grammar:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 1000) -> Grammar:
     """Learns a grammar from at most ``sample_rows`` texts of either label, picked by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; rows with null are left out).
