@@ -22,25 +22,26 @@ from reelhouse.sources.storage import fresh_dir
 
 
 def domain_shares(docs: DataFrame, labelled: DataFrame, features: int = 1 << 14, sharpness: float = 20.0) -> tuple[DataFrame, list[str]]:
-    """(doc_id, tokens, shares) for each row of ``docs``, and the domains in the shares' order.
+    """``docs`` with ``tokens`` and ``shares``, and the domains in the shares' order.
 
     ``labelled`` has text and domain.  Naive Bayes treats words as independent, so its
     certainty grows with a text's length; scores are divided such that no text counts for
     more than ``sharpness`` words.
     """
     steps = Tokenizer(inputCol="text", outputCol="words"), HashingTF(inputCol="words", outputCol="features", numFeatures=features)
-    counted = lambda rows: reduce(lambda df, step: step.transform(df), steps, rows.withColumn("text", F.coalesce("text", F.lit(""))))
-    known = labelled.where("domain is not null").select("text", "domain")
+    counted = lambda rows: reduce(lambda df, step: step.transform(df), steps, rows)
+    known = labelled.where("domain is not null").select(F.coalesce("text", F.lit("")).alias("text"), "domain")
     index = StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc").fit(known)
     model = NaiveBayes(smoothing=0.1).fit(counted(index.transform(known)).select("label", "features"))
     tokens = F.size("words").cast("double")
-    scored = model.transform(counted(docs.select("doc_id", "text"))).select(
-        "doc_id", F.when(F.trim("text") == "", 0.0).otherwise(tokens).alias("tokens"), vector_to_array("rawPrediction").alias("raw")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    scored = model.transform(counted(rows)).select(
+        "row", F.when(F.trim("text") == "", 0.0).otherwise(tokens).alias("tokens"), vector_to_array("rawPrediction").alias("raw")
     )
     top, scale = F.array_max("raw"), F.least(F.lit(1.0), sharpness / F.greatest(F.col("tokens"), F.lit(1.0)))
     odds = scored.withColumns({"top": top, "scale": scale}).withColumn("odds", F.transform("raw", lambda x: F.exp((x - F.col("top")) * F.col("scale"))))
     total = F.aggregate("odds", F.lit(0.0), lambda a, x: a + x)
-    shares = odds.withColumn("total", total).select("doc_id", "tokens", F.transform("odds", lambda x: x / F.col("total")).alias("shares"))
+    shares = odds.withColumn("total", total).select("row.*", "tokens", F.transform("odds", lambda x: x / F.col("total")).alias("shares"))
     return shares, list(index.labels)
 
 
@@ -66,23 +67,27 @@ def fit_rates(shares: DataFrame, targets: list[float], steps: int = 25, close: f
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """Each row's ``doc_id``, ``tokens``, likeliest ``domain`` and ``rate``, the expected number of draws.
+    """``docs`` with ``tokens``, likeliest ``domain`` and ``rate``, the expected number of draws.
 
     ``targets`` gives domains their parts of all tokens, in any unit; a domain of
     ``labelled`` that isn't named gets 0, and one that no labelled row has is left out.
     Null and empty texts have no tokens and a rate like any other's.  Without labelled rows
-    nothing can be told apart: the domain is null and every rate 1.
+    nothing can be told apart: the domain is null and every rate 1.  Columns of ``docs``
+    with the names of new ones are replaced.
+
+    The steps read only tokens and shares, from a small table; texts are then classified
+    once more, which costs less than to join them with that table.
     """
+    docs = docs.drop("tokens", "domain", "rate", "shares")
     if labelled.where("domain is not null").isEmpty():
         tokens = F.coalesce(F.size(F.split("text", r"\s")), F.lit(0)).cast("double")
-        return docs.select("doc_id", tokens.alias("tokens"), F.lit(None).cast("string").alias("domain"), F.lit(1.0).alias("rate"))
-    shares, domains = domain_shares(docs, labelled)
+        return docs.select("*", tokens.alias("tokens"), F.lit(None).cast("string").alias("domain"), F.lit(1.0).alias("rate"))
+    classified, domains = domain_shares(docs, labelled)
     path = fresh_dir(docs.sparkSession, "domain-shares")
-    shares.write.parquet(path)
-    shares = docs.sparkSession.read.parquet(path)
+    classified.select("tokens", "shares").write.parquet(path)
     wanted = [max(0.0, targets.get(d, 0.0)) for d in domains]
     if not sum(wanted):
         raise ValueError(f"no target for any of the domains {domains}")
-    rate = fit_rates(shares, [w / sum(wanted) for w in wanted])
+    rate = fit_rates(docs.sparkSession.read.parquet(path), [w / sum(wanted) for w in wanted])
     best = F.array_position("shares", F.array_max("shares")).cast("int")
-    return shares.select("doc_id", "tokens", F.element_at(F.lit(domains), best).alias("domain"), rate.alias("rate"))
+    return classified.withColumns({"domain": F.element_at(F.lit(domains), best), "rate": rate}).drop("shares")

@@ -81,17 +81,19 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
 
 
-def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, domain) of labelled documents: their language and whether they read well."""
+def labelled_domains(docs: DataFrame, labels: DataFrame, sample_rows: int = 5000) -> DataFrame:
+    """(text, domain) of at most ``sample_rows`` labelled documents: language and whether they read well."""
+    picked = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     grade = F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
-    known = docs.select("doc_id", "text", "lang").join(labels.select("doc_id", "quality"), "doc_id")
+    known = docs.select("doc_id", "text", "lang").join(F.broadcast(picked.select("doc_id", "quality")), "doc_id")
     return known.select("text", F.concat("lang", F.lit("/"), grade).alias("domain"))
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to draw each document, for a corpus with set shares of languages and quality."""
-    docs = table(spark, data_dir, "documents")
-    return mixing.mix_to_targets(docs, labelled_domains(docs, table(spark, data_dir, "labels")), DOMAIN_TARGETS)
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    mixed = mixing.mix_to_targets(docs, labelled_domains(docs, table(spark, data_dir, "labels")), DOMAIN_TARGETS)
+    return mixed.select("doc_id", "tokens", "domain", "rate")
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -120,8 +122,7 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def keep_rated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Adds the ``rate`` at which to draw each document; those never to be drawn go."""
     labelled = labelled_domains(docs, table(spark, data_dir, "labels"))
-    rates = mixing.mix_to_targets(docs, labelled, DOMAIN_TARGETS).select("doc_id", "domain", "rate")
-    return docs.join(rates.where("rate > 0"), "doc_id")
+    return mixing.mix_to_targets(docs, labelled, DOMAIN_TARGETS).where("rate > 0").drop("tokens")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
