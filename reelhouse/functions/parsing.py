@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ASCII_WS = r"[\t\n\x0b\f\r ]"
 
 # Optional white space, optional sign, decimal digits, optional white space.
-INT_PATTERN = rf"^{ASCII_WS}*([+-]?[0-9]+){ASCII_WS}*$"
+INT_PATTERN = rf"^{ASCII_WS}*([+-]?[0-9]+){ASCII_WS}*\z"
 
 # An optionally signed decimal number with optional exponent, NaN, or Infinity,
 # with optional surrounding white space.
@@ -23,7 +23,7 @@ FLOAT_PATTERN = (
     rf"^{ASCII_WS}*("
     r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
     r"|NaN|[+-]?Infinity"
-    rf"){ASCII_WS}*$"
+    rf"){ASCII_WS}*\z"
 )
 
 

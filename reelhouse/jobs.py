@@ -350,7 +350,7 @@ def refresh_changed_partitions(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # -- streams (read the landed table as a file stream) -----------------------------
 
-def _stream_source(spark: SparkSession, raw_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def _stream_source(spark: SparkSession, raw_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     path = feeds.single_file_glob(f"{raw_dir.rstrip('/')}/{name}.parquet")
     return feeds.read_stream(spark, path, RAW_SCHEMAS[name], max_files_per_trigger)
 

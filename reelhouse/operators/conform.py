@@ -60,41 +60,3 @@ def quarantined(
         .select(F.col(key), F.explode(VIOLATIONS).alias("column"), values.alias("__values"))
         .select(key, "column", F.element_at("__values", F.col("column")).alias("value"))
     )
-
-
-def project_existing(df: DataFrame, columns) -> DataFrame:
-    """Keep the listed columns that exist, in list order; missing ones are skipped."""
-    present = set(df.columns)
-    return df.select(*[c for c in columns if c in present])
-
-
-def flags_to_int(df: DataFrame, flags=("is_adult", "has_rating")) -> DataFrame:
-    """Boolean flag columns, where present, as 0/1 tinyint (NULL stays NULL)."""
-    return df.withColumns({c: F.col(c).cast("tinyint") for c in flags if c in df.columns})
-
-
-def fill_sentinels(
-    df: DataFrame,
-    columns: Mapping[str, tuple[int | None, int | None]] | None = None,
-) -> DataFrame:
-    """Fill NULL with 0 in the listed columns that exist, failing on out-of-range values.
-
-    The defaults are the serving rule for unknown decade, season and episode.
-    """
-    if columns is None:
-        columns = {"decade": (0, 65535), "season_number": (0, None), "episode_number": (0, None)}
-    out = {}
-    for name, (lo, hi) in columns.items():
-        if name not in df.columns:
-            continue
-        c = F.col(name)
-        bad = F.lit(False)
-        if lo is not None:
-            bad = bad | (c < lo)
-        if hi is not None:
-            bad = bad | (c > hi)
-        msg = F.concat(F.lit(f"{name} out of range: "), c.cast("string"))
-        out[name] = F.when(F.coalesce(bad, F.lit(False)), F.raise_error(msg)).otherwise(
-            F.coalesce(c, F.lit(0))
-        ).cast(df.schema[name].dataType)
-    return df.withColumns(out)

@@ -77,14 +77,15 @@ def later_minimum(df: DataFrame, key: str, order_value: Column, value: str, out:
     ``order_value`` is strictly greater (NULL when there is none).
 
     Rows equal on (key, order value) share a segment, so "strictly later" never
-    straddles a segment boundary.
+    straddles a segment boundary.  Rows are read latest first, so the minimum runs along
+    and each row costs the same.
     """
     ordered = df.withColumn("__ord", order_value)
     tagged = segments(ordered, key, ["__ord"], group_by=[key, "__ord"])
-    w_in = Window.partitionBy(key, SEG).orderBy("__ord").rangeBetween(1, Window.unboundedFollowing)
+    w_in = Window.partitionBy(key, SEG).orderBy(F.desc("__ord")).rangeBetween(Window.unboundedPreceding, -1)
     inside = tagged.select("*", F.min(value).over(w_in).alias("__in_min"))
     per_segment = tagged.groupBy(key, SEG).agg(F.min(value).alias("__seg_min"))
-    w_seg = Window.partitionBy(key).orderBy(SEG).rowsBetween(1, Window.unboundedFollowing)
+    w_seg = Window.partitionBy(key).orderBy(F.desc(SEG)).rowsBetween(Window.unboundedPreceding, -1)
     later_segments = per_segment.select(key, SEG, F.min("__seg_min").over(w_seg).alias("__later_min"))
     joined = inside.join(later_segments, [key, SEG], "left")
     best = F.least(F.col("__in_min"), F.col("__later_min"))

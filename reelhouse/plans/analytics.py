@@ -223,7 +223,7 @@ def genre_pair_counts(lake_titles: DataFrame) -> DataFrame:
     a = F.posexplode("g")
     pairs = (
         sets.select("g", "has_rating", a.alias("i", "genre_a"))
-        .select("has_rating", "genre_a", F.explode(F.slice("g", F.col("i") + 2, F.lit(1 << 20))).alias("genre_b"))
+        .select("has_rating", "genre_a", F.explode(F.slice("g", F.col("i") + 2, F.size("g"))).alias("genre_b"))
         .where(F.col("genre_b").isNotNull())
     )
     return pairs.groupBy("genre_a", "genre_b").agg(

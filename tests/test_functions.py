@@ -103,3 +103,11 @@ def test_normalize_text(text, key):
 def test_normal_form_column(spark):
     got = _one_col(spark, ["  A\tB ", None, "Café"], normal_form)
     assert got == ["a b", None, "café"]
+
+
+def test_numbers_before_unicode_line_ends_are_not_numbers(spark):
+    from reelhouse.functions.parsing import lenient_float, lenient_int
+
+    rows = spark.createDataFrame([("95\u0085",), ("95 ",), ("95\n",)], "s string")
+    got = rows.select(lenient_int("s"), lenient_float("s")).collect()
+    assert [tuple(r) for r in got] == [(None, None), (None, None), (95, 95.0)]
