@@ -6,9 +6,10 @@ last rounds fill bin after bin, so each sketch is complete.  Two sets agree in a
 as often as they overlap.  Documents that agree in a band of bins are candidates, and
 links are confirmed on full sets.
 
-A group of n copies doesn't make n^2 pairs: equal sets count once, and within a band each
-document is compared with one hub, in several rounds with other hubs, for as long as the
-band holds documents that aren't connected yet.
+A group of n copies doesn't make n^2 pairs: equal sets count once, and each document is
+compared with one hub of its band.  Where a passage that many documents share fills a band,
+that hub may be unlike most of them, so later rounds split each band by a second band:
+near copies agree in both far more often than others do, and the parts have their own hubs.
 """
 
 from __future__ import annotations
@@ -123,7 +124,9 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rou
     signed = stored(sign(docs, words), "signatures")
     texts = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     texts = stored(texts, "texts")
-    keyed = texts.select("node", F.explode("bands").alias("band")).repartition("band")
+    second = lambda at, turn: F.hash(F.get("bands", (at + turn) % BANDS)).alias(f"second{turn}")
+    keys = F.transform("bands", lambda band, at: F.struct(band.alias("band"), *(second(at, turn) for turn in range(1, rounds))))
+    keyed = texts.select("node", F.inline(keys)).repartition("band")
     shared = keyed.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(keyed.join(shared, "band"), "band-members")
     # a text that others were copied from shares more bands with more documents than its copies do
@@ -136,10 +139,11 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rou
     edges = labels = None
     for turn in range(rounds):
         order = -F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
-        placed = members.select("node", "band").join(known, "node")
-        hubs = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "n", "component")).alias("hub"))
+        within = ["band"] if turn == 0 else ["band", f"second{turn}"]
+        placed = members.select("node", *within).join(known, "node")
+        hubs = placed.groupBy(within).agg(F.min(F.struct(order.alias("order"), "node", "n", "component")).alias("hub"))
         alike = f"component <> hub.component and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
-        pairs = stored(placed.join(hubs, "band").where(alike).select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), "pairs")
+        pairs = stored(placed.join(hubs, within).where(alike).select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), "pairs")
         found = stored(confirm(pairs, sets, percent), "links")
         if found.isEmpty():
             continue
