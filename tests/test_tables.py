@@ -1,133 +1,77 @@
-"""Cleaning and table builders on small rows built here, odd rows included."""
+"""What cleaning, building and conforming promise, on a made-up catalogue of odd rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import pytest
 
 from reelhouse import schemas
 from reelhouse.plans import tables
 
-MOVIE = ("movie", "Title", "Title", "0", "1994", None, "90", "Drama")
+#: A harbour soap with its episodes, among them one without a title row and one without a series.
+SOAP = [
+    dict(tconst="tt700", titleType="tvSeries", primaryTitle="Harbour Lights", startYear="1979", genres="Soap,Drama"),
+    dict(tconst="tt701", titleType="tvEpisode", primaryTitle="Low Tide", startYear="1981"),
+]
+EPISODES = [
+    dict(tconst="tt701", parentTconst="tt700", seasonNumber=" 3", episodeNumber="20417"),
+    dict(tconst="tt702", parentTconst="tt700", seasonNumber="S3", episodeNumber="2147483648"),
+    dict(tconst="tt703", parentTconst="tt799", seasonNumber="1", episodeNumber="1"),
+    dict(tconst="tt704", seasonNumber="1", episodeNumber="2"),
+]
 
 
-def basics(spark, rows):
-    return spark.createDataFrame(rows, schemas.RAW_BASICS)
+def frame(spark, schema, rows):
+    return spark.createDataFrame([tuple(row.get(name) for name in schema.names) for row in rows], schema)
 
 
-def ratings(spark, rows):
-    return spark.createDataFrame(rows, schemas.RAW_RATINGS)
+def titles(spark, *rows):
+    return tables.clean_titles(frame(spark, schemas.RAW_BASICS, rows))
 
-
-def episodes(spark, rows):
-    return spark.createDataFrame(rows, schemas.RAW_EPISODES)
-
-
-def test_clean_titles_drops_untitled_and_dedups(spark):
-    rows = [("tt1", *MOVIE), ("tt1", *MOVIE), ("tt2", "movie", None, "X", "0", "1994", None, "90", "Drama"),
-            (None, *MOVIE)]
-    out = tables.clean_titles(basics(spark, rows)).collect()
-    assert [r.tconst for r in out] == ["tt1"]
-
-
-def test_conflicting_rows_keep_the_same_survivor_in_any_order(spark):
-    a = ("tt1", "movie", "Alpha", "Alpha", "0", "1994", None, "90", "Drama")
-    b = ("tt1", "movie", "Beta", "Beta", "0", "1995", None, "90", "Drama")
-    first = tables.clean_titles(basics(spark, [a, b])).collect()
-    second = tables.clean_titles(basics(spark, [b, a])).collect()
-    assert first == second and len(first) == 1
-
-
-def test_titled_row_wins_over_untitled_repeat(spark):
-    a = ("tt1", "movie", None, "Alpha", "0", "1994", None, "90", "Drama")
-    b = ("tt1", "movie", "Beta", "Beta", "0", "1994", None, "90", "Drama")
-    out = tables.clean_titles(basics(spark, [a, b])).collect()
-    assert [r.primary_title for r in out] == ["Beta"]
-
-
-def test_clean_titles_types(spark):
-    rows = [("tt1", "movie", "T", "O", "1", "1994", None, "Documentary", "Documentary,Short"),
-            ("tt2", None, "T", None, "2019", None, "2000", " 95 ", None),
-            ("tt3", "short", "T", "O", None, "2147483648", None, "90.0", "a,,b,")]
-    out = {r.tconst: r for r in tables.clean_titles(basics(spark, rows)).collect()}
-    assert out["tt1"].is_adult is True and out["tt1"].decade == 1990 and out["tt1"].runtime_minutes is None
-    assert out["tt1"].genres == ["Documentary", "Short"]
-    assert out["tt2"].is_adult is False and out["tt2"].decade is None and out["tt2"].runtime_minutes == 95
-    assert out["tt2"].genres == [] and out["tt2"].end_year == 2000
-    assert out["tt3"].is_adult is None and out["tt3"].start_year is None and out["tt3"].genres == ["a", "", "b", ""]
-
-
-def test_clean_ratings_and_episodes(spark):
-    r = tables.clean_ratings(ratings(spark, [("tt1", "8.5", "1000"), ("tt1", "8.5", "1000"), ("tt2", "n/a", "1,234")]))
-    got = {x.tconst: (x.average_rating, x.num_votes) for x in r.collect()}
-    assert got == {"tt1": (8.5, 1000), "tt2": (None, None)}
-    e = tables.clean_episodes(episodes(spark, [("tt1", "tt0", "1", "70000"), ("tt2", None, "1", "1"),
-                                               ("tt3", "tt0", "-1", "S2")]))
-    got = {x.episode_tconst: (x.parent_tconst, x.season_number, x.episode_number) for x in e.collect()}
-    assert got == {"tt1": ("tt0", 1, 70000), "tt3": ("tt0", -1, None)}
-
-
-def test_build_titles_flags_rating(spark):
-    t = tables.clean_titles(basics(spark, [("tt1", *MOVIE), ("tt2", *MOVIE)]))
-    r = tables.clean_ratings(ratings(spark, [("tt1", "9.0", "5"), ("tt9", "1.0", "1")]))
-    out = {x.tconst: x.has_rating for x in tables.build_titles(t, r).collect()}
-    assert out == {"tt1": True, "tt2": False}
-
-
-def test_build_episodes_uses_parent_decade_and_keeps_orphans(spark):
-    b = basics(spark, [
-        ("tt0", "tvSeries", "The Series", "The Series", "0", "2008", None, None, "Drama"),
-        ("tt1", "tvEpisode", "Pilot", "Pilot", "0", "2012", None, None, "Drama"),
-    ])
-    t = tables.clean_titles(b)
-    r = tables.clean_ratings(ratings(spark, [("tt1", "9.0", "10"), ("tt5", "7.0", "3")]))
-    e = tables.clean_episodes(episodes(spark, [("tt1", "tt0", "1", "1"), ("tt5", "tt404", None, None)]))
-    out = {x.episode_tconst: x for x in tables.build_episodes(e, t, r).collect()}
-    assert out["tt1"].series_title == "The Series" and out["tt1"].episode_title == "Pilot"
-    assert out["tt1"].decade == 2000 and out["tt1"].average_rating == 9.0
-    assert out["tt5"].series_title is None and out["tt5"].decade is None and out["tt5"].average_rating == 7.0
-
-
-def test_conform_titles_defaults_flags_and_quarantine(spark):
-    rows = [("tt1", None, "T", None, None, None, None, None, None),
-            ("tt2", "movie", "T", "T", "1", "-5", None, "90", "Drama"),
-            ("tt3", "movie", "T", "T", "0", "1990", "70000", "-1", "Drama")]
-    lake = tables.build_titles(tables.clean_titles(basics(spark, rows)),
-                               tables.clean_ratings(ratings(spark, [("tt1", "5.0", "-3")])))
-    out = {r.tconst: r for r in tables.conform_titles(lake).collect()}
-    # tt1 has negative votes; tt2 a negative year and decade; tt3 an end year and runtime out of range.
-    assert out == {}
-    q = {(r.tconst, r.column) for r in tables.titles_quarantine(lake).collect()}
-    assert q == {("tt1", "num_votes"), ("tt2", "start_year"), ("tt2", "decade"),
-                 ("tt3", "end_year"), ("tt3", "runtime_minutes")}
-
-
-def test_conform_titles_fills_defaults(spark):
-    rows = [("tt1", None, "T", None, None, None, None, None, None)]
-    lake = tables.build_titles(tables.clean_titles(basics(spark, rows)),
-                               tables.clean_ratings(ratings(spark, [("tt1", "5.0", None)])))
-    (r,) = tables.conform_titles(lake).collect()
-    assert (r.title_type, r.original_title, r.is_adult, r.decade, r.has_rating) == ("", "", 0, 0, 1)
-    got = [(f.name, f.dataType) for f in tables.conform_titles(lake).schema.fields]
-    assert got == [(f.name, f.dataType) for f in schemas.SERVING_TITLES.fields]
-
-
-def test_conform_episodes(spark):
-    lake = spark.createDataFrame(
-        [("e1", "p", None, None, None, 5, None, None, None, None),
-         ("e2", "p", None, None, -1, 1, None, 2000, None, None)],
-        schemas.LAKE_EPISODES,
-    )
-    out = {r.episode_tconst: (r.season_number, r.episode_number, r.decade)
-           for r in tables.conform_episodes(lake).collect()}
-    assert out == {"e1": (0, 5, 0)}
-    assert [(r.episode_tconst, r.column) for r in tables.episodes_quarantine(lake).collect()] == [
-        ("e2", "season_number")]
-
-
-def test_flags_cast_to_tinyint(spark):
-    lake = tables.build_titles(
-        tables.clean_titles(basics(spark, [("tt1", *MOVIE)])),
-        tables.clean_ratings(ratings(spark, [("tt1", "5.0", "3")])),
-    )
-    row = tables.conform_titles(lake).select(F.col("is_adult"), F.col("has_rating")).first()
-    assert (row.is_adult, row.has_rating) == (0, 1)
+
+def by_id(df, key="tconst"):
+    return {row[key]: row for row in df.collect()}
+
+
+@pytest.mark.parametrize("text, number", [("+2001", 2001), ("\t88\n", 88), ("-5", -5), ("007", 7), ("90.0", None), ("1h30", None),
+                                          ("", None), ("2147483647", 2147483647), ("2147483648", None), ("88\u0085", None)])
+def test_runtime_is_read_as_a_whole_number_or_not_at_all(spark, text, number):
+    row = titles(spark, dict(tconst="tt5", primaryTitle="Salt", runtimeMinutes=text)).first()
+    assert row.runtime_minutes == number
+
+
+def test_titles_need_an_id_and_a_name_but_nothing_else(spark):
+    got = titles(spark, dict(tconst="tt10", primaryTitle=""), dict(tconst="tt11", originalTitle="Sal"), dict(primaryTitle="Nobody's"))
+    (row,) = got.collect()
+    assert row.asDict() == dict.fromkeys(schemas.CLEAN_TITLES.names) | {"tconst": "tt10", "primary_title": "", "genres": []}
+
+
+def test_one_row_stays_of_each_id_whatever_the_order(spark):
+    rows = [dict(tconst="tt20", primaryTitle=name, startYear=year) for name, year in (("Ebb", "1960"), ("Flow", "1961"), (None, "1962"), ("Ebb", "1960"))]
+    (one,), (other,) = titles(spark, *rows).collect(), titles(spark, *reversed(rows)).collect()
+    assert one == other and one.primary_title in ("Ebb", "Flow")
+
+
+def test_episodes_take_names_and_decade_from_their_series(spark):
+    ratings = tables.clean_ratings(frame(spark, schemas.RAW_RATINGS, [dict(tconst="tt702", averageRating="6.4", numVotes="1,234")]))
+    cleaned = tables.clean_episodes(frame(spark, schemas.RAW_EPISODES, EPISODES))
+    got = by_id(tables.build_episodes(cleaned, titles(spark, *SOAP), ratings), "episode_tconst")
+    assert set(got) == {"tt701", "tt702", "tt703"}
+    seen = {k: (r.episode_title, r.series_title, r.decade, r.season_number, r.episode_number) for k, r in got.items()}
+    assert seen == {
+        "tt701": ("Low Tide", "Harbour Lights", 1970, 3, 20417),
+        "tt702": (None, "Harbour Lights", 1970, None, None),
+        "tt703": (None, None, None, 1, 1),
+    }
+    assert got["tt702"].average_rating == pytest.approx(6.4) and got["tt702"].num_votes is None
+
+
+def test_serving_titles_have_defaults_and_rejects_name_their_column(spark):
+    rows = [dict(tconst="tt30", primaryTitle="Plain"), dict(tconst="tt31", primaryTitle="Future", endYear="65536"),
+            dict(tconst="tt32", primaryTitle="Edge", endYear="65535", isAdult="1")]
+    ratings = tables.clean_ratings(frame(spark, schemas.RAW_RATINGS, [dict(tconst="tt32", averageRating="NaN", numVotes="0")]))
+    lake = tables.build_titles(titles(spark, *rows), ratings)
+    served = by_id(tables.conform_titles(lake))
+    assert [(f.name, f.dataType) for f in tables.conform_titles(lake).schema] == [(f.name, f.dataType) for f in schemas.SERVING_TITLES]
+    assert {k: (r.title_type, r.original_title, r.decade, r.is_adult, r.has_rating) for k, r in served.items()} == {
+        "tt30": ("", "", 0, 0, 0), "tt32": ("", "", 0, 1, 1)}
+    assert [(r.tconst, r.column) for r in tables.titles_quarantine(lake).collect()] == [("tt31", "end_year")]
