@@ -1,11 +1,8 @@
-"""Approximate aggregates with stated error, and exact fallbacks for small groups.
+"""Approximate aggregates with stated error.
 
 * ``grouped_quantiles``: Spark's ``percentile_approx`` (a Greenwald-Khanna summary,
-  merged across tasks) with rank error 1/accuracy, and exact nearest-rank values
-  for groups below a size threshold.  The exact path ranks only rows of small
-  groups, so every window it runs over holds fewer than ``exact_below`` rows.
-* ``distinct_per_group``: HyperLogLog++ estimates, replaced by exact counts where
-  the estimate is small.
+  merged across tasks) with rank error 1/accuracy; small groups come out exact.
+* ``distinct_per_group``: theta sketches, which count exactly until they are full.
 * ``frequent_items``: Misra-Gries summaries built per partition and merged, with a
   count error of at most N/(k+1) and no false negatives above that error.
 """
@@ -15,72 +12,25 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def grouped_quantiles(
-    df: DataFrame,
-    group: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    accuracy: int = 10_000,
-    exact_below: int = 100,
+    df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str], accuracy: int = 10_000
 ) -> DataFrame:
     """Per group: n and one value per probability, each a value present in the group."""
-    group = list(group)
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    approx = (
-        df.groupBy(*group)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(value, list(probs), accuracy).alias("__q"),
-        )
-        .where(F.col("n") >= exact_below)
-        .select(*group, "n", *[F.col("__q")[i].alias(name) for i, name in enumerate(names)])
+    found = df.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, list(probs), accuracy).alias("__q")
     )
-    small_groups = sizes.where(F.col("n") < exact_below).select(
-        *[F.col(g).alias(f"__g{i}") for i, g in enumerate(group)], "n"
-    )
-    small = df.join(
-        small_groups, [F.col(g).eqNullSafe(F.col(f"__g{i}")) for i, g in enumerate(group)], "inner"
-    ).select(*group, value, "n")
-    w = Window.partitionBy(*group).orderBy(value)
-    ranked = small.withColumn("__pos", F.row_number().over(w))
-    # Nearest rank: the value at position ceil(p * n), computed in exact integer
-    # arithmetic on p expressed in parts per million.
-    picks = []
-    for p, name in zip(probs, names):
-        ppm = round(p * 1_000_000)
-        target = F.greatest(F.lit(1), F.expr(f"CAST((n * {ppm} + 999999) DIV 1000000 AS INT)"))
-        picks.append(F.max(F.when(F.col("__pos") == target, F.col(value))).alias(name))
-    exact = ranked.groupBy(*group).agg(F.first("n").alias("n"), *picks)
-    return approx.unionByName(exact)
-
-
-def distinct_per_group(
-    df: DataFrame, group: Sequence[str], item: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Per group: row count and distinct-item estimate, exact where the count is small.
+    return found.select(*group, "n", *[F.col("__q")[i].alias(name) for i, name in enumerate(names)])
 
-    Groups whose estimate is below twice ``exact_below`` are recounted exactly, which
-    covers every group whose true count is below ``exact_below`` with a wide margin.
-    """
-    group = list(group)
-    est = df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(item, rsd).alias("__est")
-    )
-    small = est.where(F.col("__est") < 2 * exact_below).select(*group)
-    exact = (
-        df.join(small, group, "left_semi")
-        .select(*group, item)
-        .distinct()
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("__exact"))
-    )
-    return est.join(exact, group, "left").select(
-        *group, "rows", F.coalesce("__exact", "__est").cast("long").alias("approx_count")
+
+def distinct_per_group(df: DataFrame, group: Sequence[str], item: str, log_size: int = 15) -> DataFrame:
+    """Per group: row count and distinct-item estimate, exact up to 2^``log_size`` items."""
+    sketch = F.theta_sketch_agg(item, log_size)
+    return df.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("rows"), F.theta_sketch_estimate(sketch).cast("long").alias("approx_count")
     )
 
 

@@ -25,7 +25,7 @@ def approx_vote_percentiles(lake_titles: DataFrame) -> DataFrame:
 
 
 def approx_daily_active_titles(feed: DataFrame) -> DataFrame:
-    """Per dump day: rows and distinct titles (HLL++, exact below 1000 titles)."""
+    """Per dump day: rows and distinct titles (a theta sketch, exact up to 32,768 titles)."""
     days = feed.select(F.to_date("dumped_at").alias("dump_date"), "tconst")
     return sketches.distinct_per_group(days, ["dump_date"], "tconst").select(
         "dump_date", "rows", F.col("approx_count").alias("approx_titles")

@@ -2,15 +2,15 @@
 
 All three are distributed Spark jobs: feature columns are built with built-in
 expressions, models are Spark ML estimators trained on executors, and the vote
-forecast is a per-title least-squares fit computed from algebraic sums (a partial
-aggregation, so a title with very many snapshots is no harder than one with two).
+forecast is a per-title least-squares fit computed by a partial aggregation, so a
+title with very many snapshots is no harder than one with two.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -39,15 +39,15 @@ def _numeric_features(df: DataFrame) -> DataFrame:
     )
 
 
-def _feature_stages(extra: list[str] = ()) -> list:
+def _feature_stages() -> list:
     return [
         StringIndexer(inputCol="f_type", outputCol="f_type_idx", handleInvalid="keep"),
         OneHotEncoder(inputCol="f_type_idx", outputCol="f_type_vec", handleInvalid="keep"),
-        CountVectorizer(inputCol="f_genres", outputCol="f_genre_vec", binary=True, minDF=1.0),
+        CountVectorizer(inputCol="f_genres", outputCol="f_genre_vec", binary=True, vocabSize=2**31 - 1),
         VectorAssembler(
             inputCols=[
                 "f_type_vec", "f_genre_vec", "f_year", "f_year_missing", "f_decade", "f_runtime",
-                "f_runtime_missing", "f_adult", "f_genre_count", *extra,
+                "f_runtime_missing", "f_adult", "f_genre_count",
             ],
             outputCol="features",
             handleInvalid="keep",
@@ -108,26 +108,24 @@ def holdout_rmse(predictions: DataFrame, lake_titles: DataFrame) -> DataFrame:
 def title_clusters(lake_titles: DataFrame, k: int = 12, seed: int = 11) -> DataFrame:
     """Cluster titles on rating, popularity, runtime, year and genres for browsing.
 
-    Features are standardized so no field dominates; unknown values have their own
-    indicator.  Output: tconst, cluster id, and the distance to the cluster centre.
+    The four numbers are standardized and genres form a vector of length 1, so no field
+    dominates.  Unknown and absurd values count as the mean.  Output: tconst, cluster id,
+    and the distance to the cluster centre.
     """
-    base = _numeric_features(lake_titles).select(
-        "*",
-        F.coalesce(F.when(~F.isnan("average_rating"), F.col("average_rating").cast("double")), F.lit(0.0)).alias(
-            "f_rating"
-        ),
-        (~F.coalesce(F.col("has_rating"), F.lit(False))).cast("double").alias("f_unrated"),
-        F.log1p(F.greatest(F.coalesce(F.col("num_votes"), F.lit(0)), F.lit(0)).cast("double")).alias("f_votes"),
-    )
+    numbers = {
+        "f_rating": F.when(F.col("average_rating").between(1, 10), F.col("average_rating").cast("double")),
+        "f_votes": F.when(F.col("num_votes") >= 0, F.log1p(F.col("num_votes").cast("double"))),
+        "f_runtime": F.when(F.col("runtime_minutes").between(1, 6000), F.log1p(F.col("runtime_minutes").cast("double"))),
+        "f_year": F.when(F.col("start_year").between(1870, 2100), F.col("start_year").cast("double")),
+    }
+    known = lake_titles.select("tconst", F.coalesce("genres", F.array().cast("array<string>")).alias("f_genres"), *(v.alias(c) for c, v in numbers.items()))
+    spread = known.agg(*(f(c).alias(f"{f.__name__}_{c}") for c in numbers for f in (F.avg, F.stddev))).first()
+    scaled = {c: (F.col(c) - F.lit(spread[f"avg_{c}"])) / F.lit(spread[f"stddev_{c}"]) if spread[f"stddev_{c}"] else F.lit(0.0) for c in numbers}
+    base = known.withColumns({c: F.coalesce(v, F.lit(0.0)) for c, v in scaled.items()})
     stages = [
-        *_feature_stages(extra=["f_rating", "f_unrated", "f_votes"])[:3],
-        VectorAssembler(
-            inputCols=["f_type_vec", "f_genre_vec", "f_year", "f_year_missing", "f_runtime", "f_runtime_missing",
-                       "f_rating", "f_unrated", "f_votes"],
-            outputCol="raw_features",
-            handleInvalid="keep",
-        ),
-        StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True),
+        CountVectorizer(inputCol="f_genres", outputCol="f_genre_counts", binary=True, vocabSize=2**31 - 1),
+        Normalizer(inputCol="f_genre_counts", outputCol="f_genre_vec"),
+        VectorAssembler(inputCols=[*numbers, "f_genre_vec"], outputCol="features"),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=30),
     ]
     model = Pipeline(stages=stages).fit(base)
@@ -165,22 +163,18 @@ def votes_forecast(feed: DataFrame, weeks_ahead: int = 4) -> DataFrame:
     )
     fit = snaps.groupBy("tconst").agg(
         F.count(F.lit(1)).alias("snapshots"),
-        F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"),
+        F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"),
         F.max(F.struct("dumped_at", "loaded_at", "votes", "x")).alias("last"),
     )
-    n = F.col("snapshots").cast("double")
-    denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom > 1e-9, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * F.col("sx")) / n
     horizon = F.col("last.x") + F.lit(7.0 * weeks_ahead)
-    forecast = F.greatest(intercept + slope * horizon, F.col("last.votes").cast("double"))
+    forecast = F.greatest(F.col("mean_y") + F.col("slope") * (horizon - F.col("mean_x")), F.col("last.votes").cast("double"))
     return fit.select(
         "tconst",
         "snapshots",
         F.col("last.dumped_at").alias("last_dumped_at"),
         F.col("last.votes").alias("last_votes"),
-        slope.alias("votes_per_day"),
+        F.col("slope").alias("votes_per_day"),
         F.expr(f"last.dumped_at + INTERVAL {7 * weeks_ahead} DAYS").alias("forecast_at"),
         F.round(forecast).cast("long").alias("forecast_votes"),
     )

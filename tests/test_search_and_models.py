@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import jobs, schemas
@@ -72,6 +73,17 @@ def test_clusters_cover_every_title(spark, small_dir):
     assert {r.cluster for r in clusters.collect()} <= set(range(5))
 
 
+@pytest.mark.parametrize("field, values", [("average_rating", (3.0, 9.0)), ("num_votes", (10, 100_000)), ("runtime_minutes", (5, 180)),
+                                           ("start_year", (1930, 2020)), ("genres", (["War"], ["Music"]))])
+def test_clusters_tell_titles_apart_by_each_field(spark, field, values):
+    alike = dict(average_rating=6.0, num_votes=500, runtime_minutes=90, start_year=2000, genres=["Drama"])
+    rows = [(f"tt{i}", *{**alike, field: values[i % 2]}.values()) for i in range(20)]
+    titles = spark.createDataFrame(rows, "tconst string, average_rating float, num_votes int, runtime_minutes int, start_year int, genres array<string>")
+    found = {r.tconst: r.cluster for r in modeling.title_clusters(titles, k=2).collect()}
+    assert len({found[f"tt{i}"] for i in range(0, 20, 2)}) == len({found[f"tt{i}"] for i in range(1, 20, 2)}) == 1
+    assert found["tt0"] != found["tt1"]
+
+
 def test_votes_forecast_follows_a_straight_line(spark):
     # Made-up feed rows for the test: votes grow by exactly 10 a day.
     rows = [("tt1", "7.0", str(100 + 10 * d), f"2025-01-{1 + d:02d} 06:00:00", f"2025-01-{1 + d:02d} 07:00:00", "s")
