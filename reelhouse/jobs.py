@@ -228,6 +228,19 @@ def rating_movers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return feed.rating_movers(raw(spark, raw_dir, "rating_feed"))
 
 
+def votes_velocity_leaders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return feed.votes_velocity_leaders(raw(spark, raw_dir, "rating_feed"))
+
+
+def month_end_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return feed.month_end_ratings(raw(spark, raw_dir, "rating_feed"))
+
+
+def profile_raw_dumps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A profile of every column of the three full dumps, to read before a load."""
+    return quality.profile_columns({t: raw(spark, raw_dir, t) for t in ("title_basics", "title_ratings", "title_episode")})
+
+
 def late_feed_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Set late or superseded feed rows aside in a side table; returns the side table."""
     return _set_aside(spark, feed.late_feed_rows(raw(spark, raw_dir, "rating_feed")), "late_feed_rows")

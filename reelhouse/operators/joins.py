@@ -1,11 +1,4 @@
-"""Lookup joins that stay balanced when a few keys carry a large share of the rows.
-
-A shuffle join sends every row of one key to one task.  ``skew_split_lookup`` first
-counts rows per key (a partial aggregation), takes the hottest keys above a row
-threshold, capped at ``max_hot_keys``, and joins rows of those keys by broadcasting
-just their lookup rows: the lookup side is unique per key, so that broadcast holds
-at most ``max_hot_keys`` rows.  All other rows take an ordinary shuffle join.
-"""
+"""Lookup joins that stay balanced when a few keys carry a large share of the rows."""
 
 from __future__ import annotations
 
@@ -13,25 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def skew_split_lookup(
-    left: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    hot_rows: int = 1_000_000,
-    max_hot_keys: int = 1000,
-) -> DataFrame:
-    """``left LEFT JOIN lookup USING (key)`` where ``lookup`` has one row per key."""
-    hot = (
-        left.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > hot_rows)
-        .orderBy(F.desc("__n"), F.asc(key))
-        .limit(max_hot_keys)
-        .select(key)
-    )
-    hot_keys = F.broadcast(hot)
-    hot_lookup = F.broadcast(lookup.join(hot_keys, key, "left_semi"))
-    hot_part = left.join(hot_keys, key, "left_semi").join(hot_lookup, key, "left")
-    cold_part = left.join(hot_keys, key, "left_anti").join(lookup, key, "left")
-    return hot_part.unionByName(cold_part)
+def spread_lookup(left: DataFrame, lookup: DataFrame, key: str, spread_by: str, used: DataFrame, parts: int = 32) -> DataFrame:
+    """``left LEFT JOIN lookup USING (key)``, where ``lookup`` has one row per key.
+
+    A plain shuffle join sends every row of one key to one task.  Here a key's rows are
+    dealt to ``parts`` groups by a hash of ``spread_by``, and its lookup row is repeated
+    for each group.  Only lookup rows whose key is in ``used`` (a frame with ``key``) are
+    repeated, so give the keys of ``left`` from a source that is cheap to read.
+    """
+    wanted = lookup.join(used.select(key).distinct(), key, "left_semi")
+    repeated = wanted.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = left.withColumn("__part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+    return dealt.join(repeated, [key, "__part"], "left").drop("__part")

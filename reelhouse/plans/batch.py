@@ -11,8 +11,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse import schemas
 from reelhouse.plans import analytics, feed, revisions, tables
@@ -86,9 +87,8 @@ def load_serving(spark: SparkSession, lake_dir: str, database: str, mode: str =
 
 def refresh_genre_decade_stats(spark: SparkSession, database: str) -> DataFrame:
     """Replace the rollup with per-genre, per-decade stats of the rated serving titles."""
-    t = serving.table_name(database, "titles")
     stats = serving.table_name(database, "genre_decade_stats")
-    serving.replace_rollup(analytics.genre_decade_stats(spark.table(t)), spark, stats)
+    serving.replace_rollup(analytics.genre_decade_stats(serving.read_titles(spark, database)), spark, stats)
     return spark.table(stats)
 
 
@@ -116,7 +116,8 @@ def overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str] = s
 def write_clustered(spark: SparkSession, serving_titles: DataFrame, path: str) -> DataFrame:
     """Store titles partitioned by (type, decade), id-ordered in every file; report layout."""
     lake.write_sorted(serving_titles, path, schemas.TITLES_PARTITIONS, schemas.TITLES_SORT_KEY)
-    return lake.file_layout(spark, path, schemas.SERVING_TITLES, schemas.TITLES_PARTITIONS, "tconst")
+    layout = lake.file_layout(spark, path, schemas.SERVING_TITLES, schemas.TITLES_PARTITIONS, "tconst")
+    return lake.with_empty_types(layout)
 
 
 def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -136,34 +137,30 @@ def _rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partiti
     lake.write_partitioned(staged, path, partitions)
 
 
-def _empty_partitions(spark: SparkSession, path: str, schema, partitions: Sequence[str], emptied: DataFrame) -> list:
+def _empty_partitions(spark: SparkSession, path: str, schema, partitions: Sequence[str], emptied: DataFrame) -> None:
     """Empty the listed partitions with a static-partition overwrite of no rows.
 
-    Spark removes the partition's files itself as part of the overwrite.  A static
-    partition value cannot be NULL, so partitions with a NULL value are returned
-    unchanged for the caller to report.
+    Spark removes the partition's files itself as part of the overwrite.  Partition
+    columns are declared as strings, which is how folders name their values and the only
+    type that may be NULL there.
     """
     values = [tuple(r) for r in emptied.select(*partitions).collect()]
-    left = []
     if not values:
-        return left
+        return
     view = f"reelhouse_lake_{uuid.uuid4().hex[:12]}"
     part_cols = ", ".join(f"`{p}`" for p in partitions)
-    spark.sql(f"CREATE TABLE {view} ({schemas.ddl(schema)}) USING parquet PARTITIONED BY ({part_cols}) "
+    columns = T.StructType([T.StructField(f.name, T.StringType() if f.name in partitions else f.dataType) for f in schema.fields])
+    spark.sql(f"CREATE TABLE {view} ({schemas.ddl(columns)}) USING parquet PARTITIONED BY ({part_cols}) "
               f"LOCATION '{path}'")
     try:
         spark.catalog.recoverPartitions(view)
         data_cols = [f for f in schema.fields if f.name not in partitions]
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
         for vals in values:
-            if any(v is None for v in vals):
-                left.append(vals)
-                continue
-            spec = ", ".join(f"`{p}` = {repr(v) if isinstance(v, str) else v}" for p, v in zip(partitions, vals))
+            spec = ", ".join(f"`{p}` = {'NULL' if v is None else repr(str(v))}" for p, v in zip(partitions, vals))
             spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {nothing} WHERE FALSE")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {view}")
-    return left
 
 
 def upsert_lake_ratings(spark: SparkSession, lake_dir: str, latest: DataFrame) -> DataFrame:
@@ -195,16 +192,20 @@ def refresh_partitions(
     partitions: Sequence[str],
     after: DataFrame,
     candidates: DataFrame | None = None,
+    within: Column | None = None,
 ) -> DataFrame:
     """Bring the partitioned table at ``path`` to ``after``, rewriting only partitions
     whose rows change.
 
     A partition changes when its multiset of rows differs; ``candidates`` (ids whose
-    rows may differ) limits the comparison to those ids.  Partitions left with no
+    rows may differ) limits the comparison to those ids.  ``within``, a condition on partition columns,
+    says which partitions ``after`` covers; others aren't read.  Partitions left with no
     rows are emptied.  Returns one row per changed partition with counts before and
     after.  Running it again with the same ``after`` changes nothing.
     """
     before = lake.read_table(spark, path, schema)
+    if within is not None:
+        before = before.where(within)
     parts = list(partitions)
     changed = revisions.changed_partitions(before, after, parts, candidates).checkpoint(eager=True)
     _rewrite_partitions(spark, _null_safe_semi(after, changed, parts), path, parts)

@@ -10,12 +10,13 @@ very many snapshots.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
 from reelhouse.functions.parsing import lenient_float, lenient_int
 from reelhouse.operators.dedup import latest_per_key
+from reelhouse.operators.ranking import top_k
 from reelhouse.operators.sequence import later_minimum, with_neighbour
 from reelhouse.plans.tables import TITLES_CTES, sql_float, sql_int, with_ctes
 
@@ -190,6 +191,55 @@ def late_feed_rows(feed: DataFrame, max_delay_micros: int = DAY_MICROS) -> DataF
     return marked.where(F.col("late") | F.col("superseded"))
 
 
+def votes_velocity_leaders(feed: DataFrame, days: int = 28, k: int = 20) -> DataFrame:
+    """The ``k`` titles that gain the most votes a day over the feed's last ``days`` days.
+
+    A title's gain lies between its first and last snapshot with 0 or more votes in that
+    window, which must be a day apart at least.
+    """
+    latest = feed.agg(F.max("dumped_at")).scalar()
+    votes = lenient_int("numVotes")
+    snaps = feed.where(F.col("dumped_at") >= latest - F.expr(f"INTERVAL {days} DAYS")).select("tconst", "dumped_at", "loaded_at", votes.alias("votes"))
+    ends = snaps.where("votes >= 0").groupBy("tconst").agg(
+        F.min(F.struct("dumped_at", (-_micros("loaded_at")).alias("landed"), (-F.col("votes")).alias("votes"))).alias("first"),
+        F.max(F.struct("dumped_at", "loaded_at", "votes")).alias("last"),
+    )
+    micros = F.expr("timestampdiff(MICROSECOND, first.dumped_at, last.dumped_at)")
+    gained = F.col("last.votes").cast("long") + F.col("first.votes")
+    rates = ends.where(micros >= DAY_MICROS).select(
+        "tconst",
+        F.col("first.dumped_at").alias("first_dumped_at"),
+        F.col("last.dumped_at").alias("last_dumped_at"),
+        (-F.col("first.votes")).alias("first_votes"),
+        F.col("last.votes").alias("last_votes"),
+        gained.alias("votes_gained"),
+        (gained / (micros / DAY_MICROS)).alias("votes_per_day"),
+    )
+    return top_k(rates, [F.desc("votes_per_day"), F.asc("tconst")], k)
+
+
+def month_end_ratings(feed: DataFrame) -> DataFrame:
+    """Every title's rating and votes at the end of each month, from its first rated one on.
+
+    A month without a snapshot carries the last one forward.  Snapshots are first reduced
+    to one a title and month, so no title has more rows to order than there are months.
+    """
+    month = lambda c: F.trunc(F.to_date(c), "month")
+    final = feed.agg(F.max(month("dumped_at"))).scalar()
+    snaps = feed.select("tconst", "dumped_at", "loaded_at", lenient_float("averageRating").alias("rating"), lenient_int("numVotes").alias("votes"))
+    newest = (
+        snaps.where(F.col("rating").isNotNull() & ~F.isnan("rating"))
+        .groupBy("tconst", month("dumped_at").alias("since"))
+        .agg(F.max(F.struct("dumped_at", "loaded_at", "rating", "votes")).alias("s"))
+    )
+    following = F.lead("since").over(Window.partitionBy("tconst").orderBy("since"))
+    spans = newest.withColumn("until", F.coalesce(F.add_months(following, -1), final))
+    months = F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    return spans.select("tconst", months, F.col("s.rating").alias("average_rating"), F.col("s.votes").alias("num_votes"), "since").select(
+        "tconst", "month", "average_rating", "num_votes", (F.col("month") > F.col("since")).alias("carried")
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB).
 
@@ -266,3 +316,30 @@ SELECT p.tconst, p.steps + 1 AS versions, p.max_jump,
        (SELECT max(s.valid_from) FROM steps s WHERE s.tconst = p.tconst AND s.rn > 1 AND s.jump = p.max_jump)
          AS max_jump_at
 FROM per_title p"""
+
+VOTES_VELOCITY_LEADERS_SQL = f"""
+WITH snaps AS (
+  SELECT tconst, dumped_at, loaded_at, {sql_int('"numVotes"')} AS votes FROM rating_feed
+  WHERE dumped_at >= (SELECT max(dumped_at) FROM rating_feed) - INTERVAL 28 DAYS),
+ends AS (
+  SELECT tconst, first(struct_pack(d := dumped_at, v := votes) ORDER BY dumped_at, loaded_at DESC, votes DESC) AS a,
+         first(struct_pack(d := dumped_at, v := votes) ORDER BY dumped_at DESC, loaded_at DESC, votes DESC) AS b
+  FROM snaps WHERE votes >= 0 GROUP BY tconst)
+SELECT tconst, a.d AS first_dumped_at, b.d AS last_dumped_at, a.v AS first_votes, b.v AS last_votes,
+       CAST(b.v AS BIGINT) - a.v AS votes_gained,
+       (CAST(b.v AS BIGINT) - a.v) / (date_diff('microsecond', a.d, b.d) / 86400000000.0::DOUBLE) AS votes_per_day
+FROM ends WHERE b.d - a.d >= INTERVAL 24 HOURS ORDER BY votes_per_day DESC, tconst LIMIT 20"""
+
+MONTH_END_RATINGS_SQL = f"""
+WITH snaps AS (
+  SELECT tconst, dumped_at, loaded_at, {sql_float('"averageRating"')} AS rating, {sql_int('"numVotes"')} AS votes
+  FROM rating_feed),
+good AS (SELECT * FROM snaps WHERE rating IS NOT NULL AND NOT isnan(rating)),
+months AS (
+  SELECT tconst, unnest(generate_series(date_trunc('month', min(dumped_at)),
+    (SELECT date_trunc('month', max(dumped_at)) FROM rating_feed)::TIMESTAMP, INTERVAL 1 MONTH))::DATE AS month
+  FROM good GROUP BY tconst)
+SELECT tconst, month, arg.rating AS average_rating, arg.votes AS num_votes, arg.at < month AS carried
+FROM (SELECT m.tconst, m.month, first(struct_pack(rating := rating, votes := votes, "at" := dumped_at)
+        ORDER BY dumped_at DESC, loaded_at DESC, rating DESC, votes DESC NULLS LAST) AS arg
+      FROM months m JOIN good g ON g.tconst = m.tconst AND g.dumped_at < m.month + INTERVAL 1 MONTH GROUP BY ALL)"""

@@ -7,11 +7,13 @@ projections plus, for episodes, two lookups against the clean titles.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.parsing import lenient_float, lenient_int
-from reelhouse.operators.joins import skew_split_lookup
+from reelhouse.operators.joins import spread_lookup
 from reelhouse.plans.tables import (
     CLEAN_RATINGS_CTE,
     CLEAN_TITLES_CTE,
@@ -19,7 +21,7 @@ from reelhouse.plans.tables import (
     sql_int,
     with_ctes,
 )
-from reelhouse.schemas import SERIES_TYPES
+from reelhouse.schemas import RAW_SCHEMAS, SERIES_TYPES
 
 
 def _reasons(*checks: tuple[str, Column]) -> Column:
@@ -65,7 +67,7 @@ def validate_ratings(raw_ratings: DataFrame) -> DataFrame:
     return _explode_reasons(raw_ratings, reasons)
 
 
-def validate_episodes(raw_episodes: DataFrame, clean_titles: DataFrame, hot_parent_rows: int = 1_000_000) -> DataFrame:
+def validate_episodes(raw_episodes: DataFrame, clean_titles: DataFrame) -> DataFrame:
     """Failing raw episode rows with each reason, orphans and non-series parents included."""
     parents = clean_titles.select(
         F.col("tconst").alias("parentTconst"),
@@ -75,10 +77,8 @@ def validate_episodes(raw_episodes: DataFrame, clean_titles: DataFrame, hot_pare
     own = clean_titles.select(F.col("tconst"), F.lit(True).alias("__own_found"))
     season = lenient_int("seasonNumber")
     episode = lenient_int("episodeNumber")
-    # One long-running show parents a large share of episodes: split hot parents off.
-    joined = skew_split_lookup(raw_episodes, parents, "parentTconst", hot_rows=hot_parent_rows).join(
-        own, "tconst", "left"
-    )
+    # One long-running show parents a large share of episodes.
+    joined = spread_lookup(raw_episodes, parents, "parentTconst", "tconst", used=raw_episodes).join(own, "tconst", "left")
     found = F.col("__parent_found").isNotNull()
     reasons = _reasons(
         ("missing_parent", F.col("parentTconst").isNull()),
@@ -130,6 +130,31 @@ def unmatched_ratings(clean_ratings: DataFrame, clean_titles: DataFrame, raw_bas
     )
 
 
+def profile_columns(dumps: dict[str, DataFrame]) -> DataFrame:
+    """One row for every column of the named dumps, all of text columns: missing, empty and
+    distinct values, extremes, whole numbers and the most common value.
+
+    Equal values are counted first, so a value that fills a column is no harder than others.
+    """
+    cells = [df.unpivot([], df.columns, "column_name", "value").withColumn("table_name", F.lit(name)) for name, df in dumps.items()]
+    column = ["table_name", "column_name"]
+    values = reduce(DataFrame.unionByName, cells).groupBy(*column, "value").agg(F.count(F.lit(1)).alias("n"))
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+    known = F.col("value").isNotNull()
+    profile = values.groupBy(*column).agg(
+        F.sum("n").cast("long").alias("row_count"),
+        total(~known).alias("null_count"),
+        total(F.col("value") == "").alias("empty_count"),
+        F.count("value").alias("distinct_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.max(F.char_length("value")).alias("max_length"),
+        total(lenient_int("value").isNotNull()).alias("integer_count"),
+        F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "value"))).alias("top"),
+    )
+    return profile.select("*", F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.n"), F.lit(0)).cast("long").alias("top_count")).drop("top")
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB).
 
@@ -185,3 +210,17 @@ DUPLICATE_ID_REPORT_SQL = "\nUNION ALL\n".join(_dup_sql(t) for t in ("title_basi
 UNMATCHED_RATINGS_SQL = with_ctes([CLEAN_TITLES_CTE, CLEAN_RATINGS_CTE], """
 SELECT r.tconst, r.tconst IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL) AS in_raw_basics
 FROM clean_ratings r WHERE r.tconst NOT IN (SELECT tconst FROM clean_titles)""")
+
+_CELLS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{c}' AS column_name, "{c}" AS v FROM {table}"""
+    for table in ("title_basics", "title_ratings", "title_episode") for c in RAW_SCHEMAS[table].names
+)
+PROFILE_RAW_DUMPS_SQL = f"""
+WITH counted AS (SELECT table_name, column_name, v, count(*) AS n FROM ({_CELLS}) GROUP BY ALL)
+SELECT table_name, column_name, sum(n)::BIGINT AS row_count, coalesce(sum(n) FILTER (v IS NULL), 0)::BIGINT AS null_count,
+       coalesce(sum(n) FILTER (v = ''), 0)::BIGINT AS empty_count, count(v) AS distinct_count, min(v) AS min_value,
+       max(v) AS max_value, max(length(v)) AS max_length,
+       coalesce(sum(n) FILTER ({sql_int('v')} IS NOT NULL), 0)::BIGINT AS integer_count,
+       first(v ORDER BY n DESC, v) FILTER (v IS NOT NULL) AS top_value,
+       coalesce(max(n) FILTER (v IS NOT NULL), 0) AS top_count
+FROM counted GROUP BY ALL"""

@@ -6,7 +6,7 @@ Shuffle plan: cleaning aggregates by id, so cleaned titles, ratings and episodes
 come out hash-partitioned on their id.  The joins on that id reuse the partitioning
 (no extra exchange); only the parent lookup of episodes shuffles again, on the
 parent id.  That key is skewed (one long-running show parents a large share of all
-episodes), so the hottest parents are split off and looked up by broadcast.
+episodes), so every parent's episodes are dealt to several tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from reelhouse import schemas
 from reelhouse.functions.parsing import decade_of, lenient_float, lenient_int, parse_flag, split_list
 from reelhouse.operators import conform
 from reelhouse.operators.dedup import keep_one_per_key
-from reelhouse.operators.joins import skew_split_lookup
+from reelhouse.operators.joins import spread_lookup
 
 
 def clean_titles(raw_basics: DataFrame) -> DataFrame:
@@ -81,14 +81,10 @@ def build_titles(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def build_episodes(
-    episodes: DataFrame, titles: DataFrame, ratings: DataFrame, hot_parent_rows: int = 1_000_000
-) -> DataFrame:
+def build_episodes(episodes: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each clean episode with its own title and rating and its series' title, year, decade.
 
-    Orphans stay with NULLs.  ``decade`` is the series' decade.  Series with more
-    than ``hot_parent_rows`` episodes are looked up by broadcast (see
-    ``skew_split_lookup``), so one long-running show never lands in a single task.
+    Orphans stay with NULLs.  ``decade`` is the series' decade.
     """
     own_title = titles.select(
         F.col("tconst").alias("episode_tconst"), F.col("primary_title").alias("episode_title")
@@ -101,7 +97,7 @@ def build_episodes(
         F.col("decade"),
     )
     own = episodes.join(own_title, "episode_tconst", "left").join(own_rating, "episode_tconst", "left")
-    joined = skew_split_lookup(own, parent, "parent_tconst", hot_rows=hot_parent_rows)
+    joined = spread_lookup(own, parent, "parent_tconst", "episode_tconst", used=episodes)
     return joined.select(*schemas.LAKE_EPISODES.names)
 
 

@@ -30,15 +30,19 @@ def write_partitioned(
     mode: str = "overwrite",
     replace_partitions: bool = True,
     max_records_per_file: int = 5_000_000,
+    counter: Observation | None = None,
 ) -> None:
     """Write ``df`` as Snappy Parquet partitioned by ``partitions``.
 
     With ``replace_partitions`` an overwrite replaces only partitions present in
-    ``df``; otherwise it replaces the whole table.
+    ``df``; otherwise it replaces the whole table.  ``counter`` observes ``rows``, after
+    the shuffle, whose tasks may run twice.
     """
+    dealt = df.hint("rebalance", *partitions)
+    if counter:
+        dealt = dealt.observe(counter, F.count(F.lit(1)).alias("rows"))
     (
-        df.hint("rebalance", *partitions)
-        .write.mode(mode)
+        dealt.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic" if replace_partitions else "static")
         .option("compression", "snappy")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -51,7 +55,7 @@ def write_counted(df: DataFrame, path: str, partitions: Sequence[str], **kwargs)
     """``write_partitioned`` that also returns the number of rows written, counted
     during the write itself rather than by a second pass."""
     obs = Observation()
-    write_partitioned(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partitions, **kwargs)
+    write_partitioned(df, path, partitions, counter=obs, **kwargs)
     return int(obs.get["rows"])
 
 
@@ -60,6 +64,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def with_empty_types(titles: DataFrame) -> DataFrame:
+    """Serving titles with ``''`` for an unknown type again.
+
+    Conformed titles have no NULL type, but an empty partition value is stored, and read
+    back, as NULL.  Filters on the type still select partitions.
+    """
+    return titles.withColumn("title_type", F.coalesce("title_type", F.lit("")))
+
+
 def read_titles(spark: SparkSession, lake_dir: str) -> DataFrame:
     return read_table(spark, f"{lake_dir.rstrip('/')}/titles", schemas.LAKE_TITLES)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import schemas
-from reelhouse.sources.lake import sort_for_write
+from reelhouse.sources.lake import sort_for_write, with_empty_types
 
 QUARANTINE = T.StructType(
     [
@@ -77,5 +77,10 @@ def quarantine_rows(rejected: DataFrame, key: str) -> DataFrame:
     return rejected.select(F.col(key).alias("key"), "column", "value")
 
 
+def read_titles(spark: SparkSession, database: str) -> DataFrame:
+    """The serving titles as they were loaded."""
+    return with_empty_types(spark.table(table_name(database, "titles")))
+
+
 def row_count(spark: SparkSession, table: str) -> int:
     return spark.table(table).count()

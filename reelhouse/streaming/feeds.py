@@ -18,7 +18,8 @@ counts; neither drops a row for arriving late.  Results are read back as views.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -32,7 +33,6 @@ from reelhouse.functions.parsing import lenient_float, lenient_int
 from reelhouse.operators.dedup import keep_one_per_key
 from reelhouse.plans.feed import LATEST_FEED_CTE
 from reelhouse.plans.batch import refresh_partitions
-from reelhouse.plans.revisions import apply_last_changes
 from reelhouse.plans.tables import TITLES_CTES, sql_float, sql_int, type_basics, valid_basics, with_ctes
 from reelhouse.sources.lake import read_table, write_partitioned
 from reelhouse.sources.storage import path_exists
@@ -107,6 +107,16 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.schema(FEED_STORE).parquet(path)
 
 
+def _in_partitions(rows: DataFrame, partitions: Sequence[str]) -> Column:
+    """A condition that selects the partitions of ``rows`` before any file is read.
+
+    The partitions' values, never more than a table has folders, pass through the driver.
+    """
+    found = rows.select(*partitions).distinct().collect()
+    one = lambda row: reduce(Column.__and__, (F.col(p).eqNullSafe(F.lit(v)) for p, v in zip(partitions, row, strict=True)))
+    return reduce(Column.__or__, map(one, found), F.lit(False))
+
+
 def _append_new_rows(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.distinct().select(
@@ -115,13 +125,15 @@ def _append_new_rows(path: str) -> Callable[[DataFrame, int], None]:
             lenient_int("numVotes").alias("num_votes"),
             F.to_date("dumped_at").alias("dump_date"),
         )
-        stored = _stored(batch.sparkSession, path)
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
+        fresh, stored = rows, _stored(batch.sparkSession, path)
         if stored is not None:
             keys = ["dump_date", *FEED_COLUMNS]
-            old = stored.select(*[F.col(c).alias(f"__s_{c}") for c in keys])
+            old = stored.where(_in_partitions(rows, ["dump_date"])).select(*[F.col(c).alias(f"__s_{c}") for c in keys])
             cond = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in keys]
-            rows = rows.join(old, cond, "left_anti")
-        rows.write.mode("append").partitionBy("dump_date").parquet(path)
+            fresh = rows.join(old, cond, "left_anti")
+        fresh.write.mode("append").partitionBy("dump_date").parquet(path)
+        rows.unpersist()
 
     return write
 
@@ -256,35 +268,6 @@ def daily_counts_view(spark: SparkSession, log_path: str) -> DataFrame:
 
 # -- basics revisions ---------------------------------------------------------------
 
-LAST_CHANGE = T.StructType(
-    [
-        T.StructField("tconst", T.StringType()),
-        T.StructField(
-            "s",
-            T.StructType(
-                [T.StructField("dumped_at", T.TimestampNTZType()), T.StructField("change", T.StringType())]
-                + [T.StructField(c, T.StringType()) for c in schemas.RAW_BASICS.names[1:]]
-            ),
-        ),
-    ]
-)
-
-
-def track_revisions(stream: DataFrame, log_path: str, checkpoint: str) -> None:
-    """Keep each id's last change record in state; log each batch's changed ids."""
-    order = ["dumped_at", "change", *schemas.RAW_BASICS.names[1:]]
-    last = stream.groupBy("tconst").agg(F.max(F.struct(*order)).alias("s"))
-    writer = last.writeStream.outputMode("update").foreachBatch(_batch_folders(log_path))
-    run_available(writer, checkpoint)
-
-
-def revised_titles_view(spark: SparkSession, raw_basics: DataFrame, log_path: str) -> DataFrame:
-    """Clean titles with every logged change applied (upserts and deletes)."""
-    log = _read_log(spark, log_path, LAST_CHANGE)
-    last = log.groupBy("tconst").agg(F.max("s").alias("s")).select("tconst", "s.*")
-    return apply_last_changes(raw_basics, last)
-
-
 def upsert_revisions(stream: DataFrame, raw_basics: DataFrame, titles_path: str, checkpoint: str) -> None:
     """Apply streamed change records to a clean titles table, as upserts and deletes.
 
@@ -295,20 +278,24 @@ def upsert_revisions(stream: DataFrame, raw_basics: DataFrame, titles_path: str,
     enter, and only partitions whose rows change are rewritten.
     """
     spark = stream.sparkSession
-    if not path_exists(spark, titles_path):
+    if not path_exists(spark, f"{titles_path}/_SUCCESS"):  # a stop during the first write leaves none
         write_partitioned(type_basics(keep_one_per_key(valid_basics(raw_basics), ["tconst"])), titles_path,
-                          schemas.TITLES_PARTITIONS)
+                          schemas.TITLES_PARTITIONS, replace_partitions=False)
     order = ["dumped_at", "change", *schemas.RAW_BASICS.names[1:]]
     last = stream.groupBy("tconst").agg(F.max(F.struct(*order)).alias("s"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.select("tconst", "s.*")
-        current = read_table(spark, titles_path, schemas.CLEAN_TITLES)
+        changes = batch.select("tconst", "s.*").persist(StorageLevel.MEMORY_AND_DISK)
+        table = read_table(spark, titles_path, schemas.CLEAN_TITLES)
         revised = type_basics(valid_basics(changes.where(F.col("change") != "delete").select(
             *schemas.RAW_BASICS.names)))
-        after = current.join(changes.select("tconst"), "tconst", "left_anti").unionByName(revised)
+        places = list(schemas.TITLES_PARTITIONS)
+        left = table.select("tconst", *places).join(changes.select("tconst"), "tconst", "left_semi").select(places)
+        touched = _in_partitions(left.union(revised.select(places)), places)
+        after = table.where(touched).join(changes.select("tconst"), "tconst", "left_anti").unionByName(revised)
         refresh_partitions(spark, titles_path, schemas.CLEAN_TITLES, schemas.TITLES_PARTITIONS, after,
-                           candidates=changes.select("tconst"))
+                           candidates=changes.select("tconst"), within=touched)
+        changes.unpersist()
 
     run_available(last.writeStream.outputMode("update").foreachBatch(apply_batch), checkpoint)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelhouse import jobs, schemas
 from reelhouse.plans import batch, feed, revisions, tables
-from reelhouse.sources import lake
+from reelhouse.sources import lake, serving
 from tests.helpers import multiset, spark_rows
 
 MOVIE = ("movie", "Title", "Title", "0", "1994", None, "90", "Drama")
@@ -128,6 +128,30 @@ def test_refresh_empties_a_partition_left_without_rows(spark, scratch):
     assert [r.tconst for r in lake.read_titles(spark, lake_dir).collect()] == ["tt1"]
 
 
+def test_refresh_empties_partitions_with_null_values(spark, scratch):
+    # Made-up titles: one stays, three leave partitions that have a NULL type, decade or both.
+    leaving = [("tt2", None, "A", "A", "0", "1994", None, None, None), ("tt3", "movie", "B", "B", "0", None, None, None, None),
+               ("tt4", None, "C", "C", "0", None, None, None, None)]
+    lake_dir = os.path.join(scratch, "lake")
+    lake.write_titles(_lake_titles(spark, [("tt1", *MOVIE), *leaving]), lake_dir)
+    changed = batch.refresh_changed_partitions(spark, lake_dir, _lake_titles(spark, [("tt1", *MOVIE)])).collect()
+    assert {(r.title_type, r.decade, r.rows_after) for r in changed} == {(None, 1990, 0), ("movie", None, 0), (None, None, 0)}
+    assert [r.tconst for r in lake.read_titles(spark, lake_dir).collect()] == ["tt1"]
+
+
+def test_an_unknown_type_stays_an_empty_text(spark, scratch):
+    lake_dir = os.path.join(scratch, "lake")
+    titles = _lake_titles(spark, [("tt1", *MOVIE), ("tt2", None, "A", "A", "0", "1994", None, None, None)])
+    lake.write_titles(titles, lake_dir)
+    lake.write_episodes(spark.createDataFrame([], schemas.LAKE_EPISODES), lake_dir)
+    batch.lake_to_serving(spark, lake_dir, "untyped_test", os.path.join(scratch, "serving"))
+    served = serving.read_titles(spark, "untyped_test")
+    assert multiset(spark_rows(served.select(titles_columns := served.columns))) == multiset(spark_rows(tables.conform_titles(titles).select(titles_columns)))
+    assert {r.title_type for r in batch.write_clustered(spark, tables.conform_titles(titles), os.path.join(scratch, "c")).collect()} == {"", "movie"}
+    plan = served.where("title_type = 'movie'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(coalesce(title_type" in plan
+
+
 def test_upsert_ratings_in_place_is_idempotent(spark, small_dir, scratch):
     lake_dir = os.path.join(scratch, "lake")
     lake.write_titles(jobs.build_titles(spark, small_dir), lake_dir)

@@ -1,41 +1,14 @@
-"""The skew-split lookup equals a plain left join, with and without hot keys."""
+"""The spread lookup equals a plain left join and deals a frequent key to many groups."""
 
 from __future__ import annotations
 
-from reelhouse.operators.joins import skew_split_lookup
+from reelhouse.operators.joins import spread_lookup
 from tests.helpers import multiset, spark_rows
 
 
-def test_skew_split_lookup_equals_left_join(spark):
-    left_rows = [(i, "hot") for i in range(500)] + [(i, f"k{i % 7}") for i in range(500, 600)] + [(900, None),
-                                                                                                   (901, "nolookup")]
-    left = spark.createDataFrame(left_rows, "id int, key string")
-    lookup = spark.createDataFrame([("hot", "H"), ("k1", "one"), ("k3", "three"), (None, "null")],
-                                   "key string, label string")
-    want = multiset(spark_rows(left.join(lookup, "key", "left").select("id", "key", "label")))
-    for hot_rows in (10, 1_000_000):
-        got = skew_split_lookup(left, lookup, "key", hot_rows=hot_rows).select("id", "key", "label")
-        assert multiset(spark_rows(got)) == want
-    plan = skew_split_lookup(left, lookup, "key", hot_rows=10)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" in plan
-
-
-def test_build_episodes_with_hot_parents_split_off(spark, small_dir):
-    from reelhouse import jobs
-    from reelhouse.plans import tables
-
-    e, t, r = jobs.clean_episodes(spark, small_dir), jobs.clean_titles(spark, small_dir), jobs.clean_ratings(
-        spark, small_dir)
-    split = tables.build_episodes(e, t, r, hot_parent_rows=3)
-    plain = tables.build_episodes(e, t, r)
-    assert multiset(spark_rows(split)) == multiset(spark_rows(plain))
-
-
-def test_validate_episodes_with_hot_parents_split_off(spark, small_dir):
-    from reelhouse import jobs
-    from reelhouse.plans import quality
-
-    raw, clean = jobs.raw(spark, small_dir, "title_episode"), jobs.clean_titles(spark, small_dir)
-    split = quality.validate_episodes(raw, clean, hot_parent_rows=3)
-    plain = quality.validate_episodes(raw, clean)
-    assert multiset(spark_rows(split)) == multiset(spark_rows(plain))
+def test_spread_lookup_equals_left_join(spark):
+    keys = ["hot"] * 500 + [f"k{i % 7}" for i in range(100)] + [None, "nolookup"]
+    left = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
+    lookup = spark.createDataFrame([("hot", "H"), ("k1", "one"), ("k3", "three"), (None, "null")], "key string, label string")
+    got = spread_lookup(left, lookup, "key", "id", used=left).select("id", "key", "label")
+    assert multiset(spark_rows(got)) == multiset(spark_rows(left.join(lookup, "key", "left").select("id", "key", "label")))

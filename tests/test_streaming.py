@@ -126,19 +126,6 @@ def test_genre_stats_stream_equals_batch_rollup(spark, small_dir, feed_shards, s
     assert multiset(spark_rows(feeds.genre_stats_view(spark, rollup))) == multiset(spark_rows(want))
 
 
-def test_revisions_stream_equals_batch(spark, small_dir, scratch):
-    revs = jobs.raw(spark, small_dir, "basics_revisions")
-    files = _shards(spark, revs, "dumped_at", os.path.join(scratch, "all"))
-    source, log, ckpt = (os.path.join(scratch, x) for x in ("src", "log", "ckpt"))
-    _run_in_two_stops(
-        files, source,
-        lambda: feeds.track_revisions(_stream(spark, source, schemas.BASICS_REVISIONS), log, ckpt))
-    basics = jobs.raw(spark, small_dir, "title_basics")
-    got = feeds.revised_titles_view(spark, basics, log)
-    assert multiset(spark_rows(got)) == multiset(spark_rows(revisions.apply_basics_revisions(basics, revs)))
-    assert got.count() == got.select("tconst").distinct().count()
-
-
 def test_clean_titles_unaffected_by_empty_revisions(spark, small_dir, scratch):
     basics = jobs.raw(spark, small_dir, "title_basics")
     none = spark.createDataFrame([], schemas.BASICS_REVISIONS)
@@ -157,3 +144,13 @@ def test_revision_upserts_table_even_when_changes_land_out_of_order(spark, small
         lambda: feeds.upsert_revisions(_stream(spark, source, schemas.BASICS_REVISIONS), basics, titles, ckpt))
     got = feeds.read_upserted_titles(spark, titles)
     assert multiset(spark_rows(got)) == multiset(spark_rows(revisions.apply_basics_revisions(basics, revs)))
+
+
+def test_upserts_start_over_when_the_first_write_was_cut_off(spark, small_dir, scratch):
+    basics, titles = jobs.raw(spark, small_dir, "title_basics"), os.path.join(scratch, "titles")
+    os.makedirs(os.path.join(titles, "_temporary"))  # what a stopped write leaves
+    revs = jobs.raw(spark, small_dir, "basics_revisions")
+    revs.coalesce(1).write.parquet(os.path.join(scratch, "src"))
+    feeds.upsert_revisions(_stream(spark, os.path.join(scratch, "src"), schemas.BASICS_REVISIONS), basics, titles, os.path.join(scratch, "ckpt"))
+    want = revisions.apply_basics_revisions(basics, revs)
+    assert multiset(spark_rows(feeds.read_upserted_titles(spark, titles))) == multiset(spark_rows(want))
