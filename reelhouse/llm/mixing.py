@@ -75,19 +75,20 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     nothing can be told apart: the domain is null and every rate 1.  Columns of ``docs``
     with the names of new ones are replaced.
 
-    The steps read only tokens and shares, from a small table; texts are then classified
-    once more, which costs less than to join them with that table.
+    Classified rows are written once: the steps read only their tokens and shares, and no
+    later filter on the rate can make Spark classify a text again.
     """
     docs = docs.drop("tokens", "domain", "rate", "shares")
     if labelled.where("domain is not null").isEmpty():
         tokens = F.coalesce(F.size(F.split("text", r"\s")), F.lit(0)).cast("double")
         return docs.select("*", tokens.alias("tokens"), F.lit(None).cast("string").alias("domain"), F.lit(1.0).alias("rate"))
     classified, domains = domain_shares(docs, labelled)
-    path = fresh_dir(docs.sparkSession, "domain-shares")
-    classified.select("tokens", "shares").write.parquet(path)
+    path = fresh_dir(docs.sparkSession, "classified")
+    classified.write.parquet(path)
+    stored = docs.sparkSession.read.schema(classified.schema).parquet(path)
     wanted = [max(0.0, targets.get(d, 0.0)) for d in domains]
     if not sum(wanted):
         raise ValueError(f"no target for any of the domains {domains}")
-    rate = fit_rates(docs.sparkSession.read.parquet(path), [w / sum(wanted) for w in wanted])
+    rate = fit_rates(stored.select("tokens", "shares"), [w / sum(wanted) for w in wanted])
     best = F.array_position("shares", F.array_max("shares")).cast("int")
-    return classified.withColumns({"domain": F.element_at(F.lit(domains), best), "rate": rate}).drop("shares")
+    return stored.withColumns({"domain": F.element_at(F.lit(domains), best), "rate": rate}).drop("shares")
