@@ -109,9 +109,14 @@ def keep_rare_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    kept = near_duplicates.link_near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps the document with the smallest id of each group of near copies.
+
+    Different texts under one id all stay, and so do texts without an id, unless each of
+    them is a copy of one that has an id.
+    """
+    kept = near_duplicates.link_near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
