@@ -29,6 +29,8 @@ from reelhouse.sources.storage import fresh_dir
 
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
+#: About how many documents are compared with one copy of a hub's set.
+SHARE_ROWS = 200
 
 
 def sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -86,7 +88,8 @@ def sign(docs: DataFrame, words: int) -> DataFrame:
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose full sets share at least ``percent`` of their union.
 
-    Few different b are expected, so only their sets are copied to where a hot one is needed.
+    Many a can have the same b.  ``pairs`` also has ``share``, a part of b's pairs that one
+    task can take; b's set is copied to each of its shares.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,9 +102,9 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 alike.append(100 * shared >= percent * (len(one) + len(two) - shared))
             yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
 
-    one = pairs.join(sets, pairs.a == sets.node).select("a", "b", F.col("shingles").alias("left"))
-    two = pairs.select(F.col("b").alias("node")).distinct().join(sets, "node").select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return one.join(two, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+    one = pairs.join(sets, pairs.a == sets.node).select("a", "b", "share", F.col("shingles").alias("left"))
+    two = pairs.select(F.col("b").alias("node"), "share").distinct().join(sets, "node").select(F.col("node").alias("b"), "share", F.col("shingles").alias("right"))
+    return one.join(two, ["b", "share"]).select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
 def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rounds: int = 4) -> DataFrame:
@@ -141,9 +144,11 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rou
         order = -F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
         within = ["band"] if turn == 0 else ["band", f"second{turn}"]
         placed = members.select("node", *within).join(known, "node")
-        hubs = placed.groupBy(within).agg(F.min(F.struct(order.alias("order"), "node", "n", "component")).alias("hub"))
+        hubs = placed.groupBy(within).agg(F.min(F.struct(order.alias("order"), "node", "n", "component")).alias("hub"), F.count("*").alias("size"))
         alike = f"component <> hub.component and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
-        pairs = stored(placed.join(hubs, within).where(alike).select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), "pairs")
+        met = placed.join(hubs, within).where(alike).groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.max("size").alias("size"))
+        share = F.pmod(F.xxhash64("a"), F.ceil(F.col("size") / SHARE_ROWS)).alias("share")
+        pairs = stored(met.select("a", "b", share), "pairs")
         found = stored(confirm(pairs, sets, percent), "links")
         if found.isEmpty():
             continue
