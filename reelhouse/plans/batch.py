@@ -66,22 +66,35 @@ def load_serving(spark: SparkSession, lake_dir: str, database: str, mode: str =
     quarantine tables instead, with the offending column named.  The quarantine
     scans read only the key and the range-checked columns.
     """
+    load_serving_titles(spark, lake_dir, database, mode)
+    load_serving_episodes(spark, lake_dir, database, mode)
+
+
+def _replaces(mode: str) -> bool:
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be append or overwrite, not {mode!r}")
-    replace = mode == "overwrite"
-    titles = lake.read_titles(spark, lake_dir)
-    episodes = lake.read_episodes(spark, lake_dir)
+    return mode == "overwrite"
 
-    def t(name: str) -> str:
-        return serving.table_name(database, name)
 
+def load_serving_titles(spark: SparkSession, lake_dir: str, database: str, mode: str = "append") -> None:
+    """The titles' part of ``load_serving``.
+
+    Lake files may differ in their columns: columns are taken by name, others are
+    ignored, and one that a file lacks gets the serving default.
+    """
+    replace, titles = _replaces(mode), lake.read_titles(spark, lake_dir)
     serving.insert(serving.quarantine_rows(tables.titles_quarantine(titles), "tconst"), spark,
-                   t("titles_quarantine"))
-    serving.insert(serving.quarantine_rows(tables.episodes_quarantine(episodes), "episode_tconst"), spark,
-                   t("episodes_quarantine"))
-    serving.load_sorted(tables.conform_titles(titles), spark, t("titles"),
+                   serving.table_name(database, "titles_quarantine"))
+    serving.load_sorted(tables.conform_titles(titles), spark, serving.table_name(database, "titles"),
                         schemas.TITLES_PARTITIONS, schemas.TITLES_SORT_KEY, overwrite=replace)
-    serving.load_sorted(tables.conform_episodes(episodes), spark, t("episodes"),
+
+
+def load_serving_episodes(spark: SparkSession, lake_dir: str, database: str, mode: str = "append") -> None:
+    """The episodes' part of ``load_serving``."""
+    replace, episodes = _replaces(mode), lake.read_episodes(spark, lake_dir)
+    serving.insert(serving.quarantine_rows(tables.episodes_quarantine(episodes), "episode_tconst"), spark,
+                   serving.table_name(database, "episodes_quarantine"))
+    serving.load_sorted(tables.conform_episodes(episodes), spark, serving.table_name(database, "episodes"),
                         schemas.EPISODES_PARTITIONS, schemas.EPISODES_SORT_KEY, overwrite=replace)
 
 
