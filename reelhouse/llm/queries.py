@@ -103,8 +103,8 @@ def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_rare_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops lines found in 10 documents or more; documents left without text go."""
-    kept = repeated_lines.drop_repeated_lines(docs)
+    """Leaves lines found in 10 documents or more only in the first of them; documents left without text go."""
+    kept = repeated_lines.drop_repeated_lines(docs, keep_first=True)
     return kept.where("n_dropped = 0 or trim(text) <> ''").withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reelhouse.llm import language_id, leaks, mixing, near_duplicates, repeated_lines, toxicity
+from reelhouse.llm import language_id, leaks, mixing, near_duplicates, queries, repeated_lines, toxicity
 from reelhouse.llm.shingles import shingle_sets
 
 SCHEMA = "doc_id long, text string, block string, row string, score string"
@@ -51,6 +51,13 @@ def test_repeated_lines_match_brute_force(spark):
     assert repeated_lines.drop_repeated_lines(documents(spark, []).limit(0)).count() == 0
 
 
+def test_one_of_many_copies_keeps_its_lines(spark):
+    rows = [(i, "a b c\nd e f") for i in range(30, 5, -1)] + [(3, "D E F\nalone"), (None, "a b c")] + [(None, "no id")] * 12
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    kept = queries.keep_rare_lines(spark, docs, "")
+    assert Counter((r.doc_id, r.text, r.n_chars) for r in kept.collect()) == {(3, "D E F\nalone", 11): 1, (6, "a b c", 5): 1, (None, "no id", 5): 12}
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(5)
     texts: list = [None, "", "one two", "ONE two", " \n"]
