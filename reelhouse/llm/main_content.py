@@ -119,7 +119,8 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     """The content's blocks, joined by one space; '' if the page has none.
 
     Where a page marks its content, words outside the mark count against a run and tags
-    inside it cost next to nothing.
+    inside it cost next to nothing.  Words of asides within the content count nothing, as they
+    are left out anyway.
     """
     best = total = 0.0
     start = first = last = 0
@@ -129,8 +130,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         if tag:
             total += -0.001 if marked else weights.get(tag.lstrip("/"), -0.5)
         else:
-            within = not aside and marked >= marks
-            total += len(text.split()) * (1.0 if within else 0.0 if marked else -1.0)
+            total += len(text.split()) * (-1.0 if marked < marks else 0.0 if aside else 1.0)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:

@@ -24,6 +24,11 @@ def test_main_text_leaves_out_what_is_not_the_article(spark):
     assert main_content.extract_main_text(rows.limit(0)).count() == 0
 
 
+def test_long_advert_within_an_unmarked_article():
+    page = f"<div><p>One two three four five six</p><div class='advert'>{'buy ' * 50}</div><p>seven eight nine</p></div>"
+    assert main_content.main_text(page, {"div": -0.1, "p": -0.1}) == "One two three four five six seven eight nine"
+
+
 def test_urls_and_rules(spark):
     rules = [Rule("block", "net"), Rule("allow", "example.net", "/en/")]
     urls = {
