@@ -10,6 +10,10 @@ A group of n copies doesn't make n^2 pairs: equal sets count once, and each docu
 compared with one hub of its band.  Where a passage that many documents share fills a band,
 that hub may be unlike most of them, so later rounds split each band by a second band:
 near copies agree in both far more often than others do, and the parts have their own hubs.
+
+Hubs only save work.  What they leave apart is joined exactly: two sets that overlap enough
+have one of their rarest shingles in common, so sets of different groups that share such a
+shingle are compared too.
 """
 
 from __future__ import annotations
@@ -31,6 +35,14 @@ BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 #: About how many documents are compared with one copy of a hub's set.
 SHARE_ROWS = 200
+#: Shingles are counted by the low bits of their hashes, in so many slots.
+SLOTS = 1 << 18
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -107,6 +119,73 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return one.join(two, ["b", "share"]).select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
+def count_shingles(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall into each slot; one that many sets share makes its slot stand out."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.uint32)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                items = np.frombuffer(b"".join(batch.column(0).slice(at, 500).to_pylist()), np.uint32)
+                total += np.bincount(items % SLOTS, minlength=SLOTS).astype(np.uint32)
+        if total.any():
+            yield pa.RecordBatch.from_arrays([pa.array(range(16)), pa.array([x.tobytes() for x in np.split(total, 16)], pa.binary())], ["part", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.uint32).astype(np.uint64) for x in table.column("counts"))
+        return pa.table({"part": table.column("part")[:1], "counts": pa.array([np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()], pa.binary())})
+
+    kinds = "part long, counts binary"
+    rows = sets.select("shingles").mapInArrow(count, kinds).groupBy("part").applyInArrow(add, kinds).collect()
+    return np.frombuffer(b"".join(bytes(row.counts) for row in sorted(rows)), np.uint32)
+
+
+def rarest_shingles(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+    """(node, component, n, place, shingle): so many of each set's rarest shingles that two sets alike share one.
+
+    All sets order their shingles by the same counts; ``place`` is where one stands in that order.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part, sizes, rare = batch.slice(at, 500), [], []
+                for x in part.column(2):
+                    items = np.frombuffer(x.as_buffer(), np.uint32)
+                    ranks = np.sort(counts[items % SLOTS].astype(np.uint64) << np.uint64(32) | items)
+                    sizes.append(len(items))
+                    rare.append(ranks[: len(items) * (100 - percent) // 100 + 1].astype(np.uint32).view(np.int32))
+                lengths = [len(x) for x in rare]
+                row = pa.array(np.repeat(np.arange(len(part)), lengths))
+                place = np.concatenate([np.arange(k, dtype=np.int32) for k in lengths])
+                columns = [part.column(0).take(row), part.column(1).take(row), pa.array(sizes, pa.int32()).take(row), pa.array(place), pa.array(np.concatenate(rare))]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "component", "n", "place", "shingle"])
+
+    return sets.select("node", "component", "shingles").mapInArrow(run, "node long, component long, n int, place int, shingle int")
+
+
+def pairs_apart(rare: DataFrame, percent: int) -> DataFrame:
+    """(a, b, size): all pairs of different components that may be alike, by ``rarest_shingles``.
+
+    Most sets that share a rare shingle are of one component.  Only the others, b, look for
+    partners, dealt to many tasks where a shingle is frequent; ``size`` is how many sets hold it.
+    """
+    # most shingles are in one component only, and go before anything else is moved
+    mixed = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rare = stored(rare.join(stored(mixed.select("shingle"), "mixed-shingles"), "shingle", "left_semi"), "mixed-sets")
+    held = rare.groupBy("shingle", "component").count().groupBy("shingle")
+    held = held.agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("size"))
+    held = held.select("shingle", "size", F.col("most.component").alias("main"), F.ceil(F.col("size") / SHARE_ROWS).alias("shares"))
+    rows = rare.join(held, "shingle")
+    one = rows.select("shingle", F.pmod(F.xxhash64("node"), "shares").alias("share"), F.struct("node", "component", "n", "place").alias("one"))
+    two = rows.where("component <> main").select("shingle", "size", "main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), F.struct("node", "component", "n", "place").alias("two"))
+    apart = "one.component <> two.component and (one.component = main or one.component < two.component)"
+    # what follows the shared shingle in both orders must be enough
+    enough = f"{100 + percent} * least(one.n - one.place, two.n - two.place) >= {percent} * (one.n + two.n)"
+    met = one.join(two, ["shingle", "share"]).where(f"{apart} and {enough}")
+    return met.groupBy(F.col("one.node").alias("a"), F.col("two.node").alias("b")).agg(F.max("size").alias("size"))
+
+
 def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rounds: int = 4) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, and whether it is ``kept``.
 
@@ -119,11 +198,6 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rou
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        path = fresh_dir(spark, name)
-        rows.write.parquet(path)
-        return spark.read.parquet(path)
-
     signed = stored(sign(docs, words), "signatures")
     texts = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     texts = stored(texts, "texts")
@@ -137,7 +211,11 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rou
     known = stored(known, "members").withColumn("component", F.col("node"))
     each = signed.where("node is not null").groupBy("node").agg(F.first("shingles").alias("shingles"))
     # dealt by node once, so that no round has to move all sets again
-    sets = each.join(known.select("node"), "node", "left_semi").repartition(parts, "node").persist(StorageLevel.DISK_ONLY)
+    sets = each.repartition(parts, "node").persist(StorageLevel.DISK_ONLY)
+
+    def alike(met: DataFrame) -> DataFrame:
+        share = F.pmod(F.xxhash64("a"), F.ceil(F.col("size") / SHARE_ROWS)).alias("share")
+        return stored(confirm(stored(met.select("a", "b", share), "pairs"), sets, percent), "links")
 
     edges = labels = None
     for turn in range(rounds):
@@ -145,16 +223,20 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rou
         within = ["band"] if turn == 0 else ["band", f"second{turn}"]
         placed = members.select("node", *within).join(known, "node")
         hubs = placed.groupBy(within).agg(F.min(F.struct(order.alias("order"), "node", "n", "component")).alias("hub"), F.count("*").alias("size"))
-        alike = f"component <> hub.component and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
-        met = placed.join(hubs, within).where(alike).groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.max("size").alias("size"))
-        share = F.pmod(F.xxhash64("a"), F.ceil(F.col("size") / SHARE_ROWS)).alias("share")
-        pairs = stored(met.select("a", "b", share), "pairs")
-        found = stored(confirm(pairs, sets, percent), "links")
+        apart = f"component <> hub.component and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
+        met = placed.join(hubs, within).where(apart).groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.max("size").alias("size"))
+        found = alike(met)
         if found.isEmpty():
             continue
         edges = found if edges is None else edges.union(found)
         labels = connected_components(edges)
         known = known.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    placed = sets.withColumn("component", F.col("node")) if labels is None else sets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rare = stored(rarest_shingles(placed, count_shingles(sets), percent), "rare-shingles")
+    found = alike(pairs_apart(rare, percent))
+    if not found.isEmpty():
+        labels = connected_components(found if edges is None else edges.union(found))
     sets.unpersist()
     if labels is None:
         labels = texts.select("node", F.col("node").alias("component"))

@@ -83,6 +83,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.link_near_duplicates(documents(spark, []).limit(0)).count() == 0
 
 
+def test_pairs_in_a_crowd_of_similar_texts_are_found(spark):
+    rng = random.Random(11)
+    shared, texts = words(rng, 103), []
+    for _ in range(300):
+        own = words(rng, 10, 10**6)
+        texts += [f"{shared} {own} {words(rng, 10, 10**6)}" for _ in range(2)]
+    # without rounds of hubs, every link has to come from the exact join
+    got = near_duplicates.link_near_duplicates(documents(spark, texts), words=4, rounds=0).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(600)}
+
+
 def test_sketches_agree_as_often_as_sets_overlap():
     rng = np.random.default_rng(2)
     shared, gaps = rng.integers(0, 2**63, 800, np.uint64), []
