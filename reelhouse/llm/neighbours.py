@@ -132,13 +132,19 @@ def compare_sharers(edges: DataFrame, codes: DataFrame, degree: int, new: int =
     return members.select("members").mapInArrow(run, EDGE)
 
 
-def build_graph(codes: DataFrame, degree: int = 48, orders: int = 3, rounds: int = 6) -> DataFrame:
-    """(node, near, score): about the ``degree`` nearest nodes of each node by inner product."""
+def build_graph(codes: DataFrame, degree: int = 48, orders: int = 3, settled: float = 0.001) -> DataFrame:
+    """(node, near, score): about the ``degree`` nearest nodes of each node by inner product.
+
+    Rounds end when one changes no more than a part of ``settled`` of all edges.
+    """
     met = reduce(DataFrame.union, (meet_at_random(codes, k, degree) for k in range(orders)))
     edges = _stored(keep_best(met, degree), "graph")
-    for _ in range(rounds):
-        edges = _stored(keep_best(edges.union(compare_sharers(edges, codes, degree)), degree), "graph")
-    return edges
+    while True:
+        better = _stored(keep_best(edges.union(compare_sharers(edges, codes, degree)), degree), "graph")
+        changed = better.join(edges, ["node", "near"], "left_anti").count()
+        edges = better
+        if changed <= settled * edges.count():
+            return edges
 
 
 def score_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -164,18 +170,19 @@ def score_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(left, "query").join(right, "node").select("query", "node", "one", "two").mapInArrow(run, "query long, node long, score double")
 
 
-def search_graph(queries: DataFrame, codes: DataFrame, edges: DataFrame, beam: int = 90, follow: int = 30, rounds: int = 3) -> DataFrame:
+def search_graph(queries: DataFrame, codes: DataFrame, edges: DataFrame, beam: int = 90, follow: int = 30) -> DataFrame:
     """(query, node, score): the ``beam`` nearest nodes found for each query, itself among them.
 
     ``queries`` has ``node``; its own neighbours in the graph are where it starts.  Each
     round follows the best ``follow`` nodes that it hasn't followed yet to their neighbours,
-    in both directions of the graph.
+    in both directions of the graph.  The search ends when all of the best have been followed,
+    so that no list can change any more.
     """
     links = edges.select("node", "near").union(edges.select(F.col("near").alias("node"), F.col("node").alias("near")))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
     ahead = Window.partitionBy("query", "followed").orderBy(F.desc("score"), "node")
     found = score_pairs(queries.select(F.col("node").alias("query"), "node"), codes).withColumn("followed", F.lit(False))
-    for _ in range(rounds):
+    while not found.where("not followed").isEmpty():
         found = found.withColumn("next", ~F.col("followed") & (F.row_number().over(ahead) <= follow))
         reached = found.where("next").select("query", "node").join(links, "node").select("query", F.col("near").alias("node")).distinct()
         fresh = reached.join(found.select("query", "node"), ["query", "node"], "left_anti")

@@ -64,6 +64,13 @@ def test_conversations_can_be_read_back(spark):
     assert chat_format.read_masked(tokenizer, got[1].input_ids, got[1].loss_mask) == [t for _, _, r, t in said[:14] if r == "assistant" and t]
 
 
+def test_search_goes_on_while_it_finds_nearer_vectors(spark):
+    nodes = spark.createDataFrame([(i, [float(i)]) for i in range(1, 11)], "node long, embedding array<double>")
+    chain = spark.createDataFrame([(i, i + 1, 1.0) for i in range(1, 10)], neighbours.EDGE)
+    found = neighbours.search_graph(nodes.where("node = 1").select("node"), neighbours.encode(nodes), chain, beam=3)
+    assert {r.node for r in found.collect()} == {8, 9, 10}
+
+
 def test_nearest_neighbours_reach_recall(spark):
     rows = np.random.default_rng(4).standard_normal((1500, 24)).astype(np.float32)
     rows[100:400] = rows[100]  # one vector many times
