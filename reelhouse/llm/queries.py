@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import host_trust, language_id, leaks, main_content, mixing, near_duplicates, neighbours, repeated_lines, toxicity
+from reelhouse.llm import collocations, host_trust, language_id, leaks, main_content, mixing, near_duplicates, near_vectors, neighbours, repeated_lines, toxicity
 
 #: Which hosts and paths to crawl, for all subdomains too; the longest rule that fits wins.
 URL_RULES = [
@@ -133,3 +133,13 @@ def keep_rated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every vector whose id is divisible by 20."""
     return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group of near copies within its label, and how many it is linked with."""
+    return near_vectors.link_near_vectors(table(spark, data_dir, "embeddings"))
+
+
+def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two or three words that belong together most, in each language."""
+    return collocations.find_collocations(table(spark, data_dir, "documents").select("lang", "text"))
