@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans import analytics, approximate, batch, feed, modeling, quality, revisions, search, tables
+from reelhouse.plans import analytics, approximate, batch, daily, feed, modeling, quality, revisions, search, tables
 from reelhouse.schemas import RAW_SCHEMAS, SERVING_TITLES
 from reelhouse.sources import jdbc, lake, storage
 from reelhouse.sources.raw import read_dump
@@ -334,6 +334,16 @@ def refresh_genre_decade_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
     return batch.refresh_genre_decade_stats(spark, database)
 
 
+def daily_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load lake and serving tables, then apply all change records and feed ratings to them."""
+    lake_dir = storage.fresh_dir(spark, "lake")
+    batch.raw_to_lake(spark, raw_dir, lake_dir)
+    database, location = _serving_database(spark)
+    batch.lake_to_serving(spark, lake_dir, database, location)
+    changes, snapshots, ratings = (raw(spark, raw_dir, name) for name in ("basics_revisions", "rating_feed", "title_ratings"))
+    return daily.daily_refresh(spark, lake_dir, database, location, changes, snapshots, ratings)
+
+
 def lake_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
     return batch.lake_roundtrip(spark, build_titles(spark, raw_dir), storage.fresh_dir(spark, "titles"))
 

@@ -7,13 +7,11 @@ observations made during the writes, or from the written tables.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelhouse import schemas
 from reelhouse.plans import analytics, feed, revisions, tables
@@ -24,7 +22,7 @@ from reelhouse.plans.tables import (
     EPISODES_CTES,
     with_ctes,
 )
-from reelhouse.sources import lake, serving
+from reelhouse.sources import lake, rewrite, serving
 from reelhouse.sources.raw import read_dump
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
@@ -34,14 +32,23 @@ def _counts(spark: SparkSession, pairs: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(pairs, COUNTS_SCHEMA)
 
 
+def finish_rewrites(spark: SparkSession, lake_dir: str) -> None:
+    """Carries out what a stopped job had begun to exchange in the titles and episodes lake."""
+    root = lake_dir.rstrip("/")
+    rewrite.finish(spark, f"{root}/titles", schemas.LAKE_TITLES, schemas.TITLES_PARTITIONS)
+    rewrite.finish(spark, f"{root}/episodes", schemas.LAKE_EPISODES, schemas.EPISODES_PARTITIONS)
+
+
 def raw_to_lake(spark: SparkSession, raw_dir: str, lake_dir: str, raw_format: str = "parquet") -> DataFrame:
     """Read the three dumps, clean and join them, write the titles and episodes lake.
 
     Titles are partitioned by (title_type, decade), episodes by decade; each write
-    replaces only the partitions present in the new data.  Cleaned titles and
+    replaces only the partitions present in the new data, after any unfinished
+    exchange of an earlier job.  Cleaned titles and
     ratings feed both tables, so they are persisted for the two writes (lost blocks
     are recomputed from lineage).  Returns the rows written per table.
     """
+    finish_rewrites(spark, lake_dir)
     basics = read_dump(spark, raw_dir, "title_basics", raw_format)
     ratings = read_dump(spark, raw_dir, "title_ratings", raw_format)
     episodes = read_dump(spark, raw_dir, "title_episode", raw_format)
@@ -139,52 +146,17 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: Sequence[str]) -> Data
     return df.join(renamed, cond, "left_semi")
 
 
-def _rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partitions: Sequence[str]) -> None:
-    """Dynamic-overwrite ``rows`` into ``path`` after cutting their lineage.
-
-    ``rows`` are derived from the table being rewritten, so they are first
-    materialized with a reliable checkpoint in the shared checkpoint folder; the
-    write then no longer reads the files it replaces.
-    """
-    staged = rows.checkpoint(eager=True)
-    lake.write_partitioned(staged, path, partitions)
-
-
-def _empty_partitions(spark: SparkSession, path: str, schema, partitions: Sequence[str], emptied: DataFrame) -> None:
-    """Empty the listed partitions with a static-partition overwrite of no rows.
-
-    Spark removes the partition's files itself as part of the overwrite.  Partition
-    columns are declared as strings, which is how folders name their values and the only
-    type that may be NULL there.
-    """
-    values = [tuple(r) for r in emptied.select(*partitions).collect()]
-    if not values:
-        return
-    view = f"reelhouse_lake_{uuid.uuid4().hex[:12]}"
-    part_cols = ", ".join(f"`{p}`" for p in partitions)
-    columns = T.StructType([T.StructField(f.name, T.StringType() if f.name in partitions else f.dataType) for f in schema.fields])
-    spark.sql(f"CREATE TABLE {view} ({schemas.ddl(columns)}) USING parquet PARTITIONED BY ({part_cols}) "
-              f"LOCATION '{path}'")
-    try:
-        spark.catalog.recoverPartitions(view)
-        data_cols = [f for f in schema.fields if f.name not in partitions]
-        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-        for vals in values:
-            spec = ", ".join(f"`{p}` = {'NULL' if v is None else repr(str(v))}" for p, v in zip(partitions, vals))
-            spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {nothing} WHERE FALSE")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {view}")
-
-
 def upsert_lake_ratings(spark: SparkSession, lake_dir: str, latest: DataFrame) -> DataFrame:
     """Merge the newest feed rating of each title into the titles lake, in place.
 
     Only partitions holding a changed title are rewritten.  Returns the partitions
-    rewritten.  Running it again with the same feed changes nothing.
+    rewritten.  Running it again with the same feed changes nothing, and after a stop it
+    first finishes what was begun.
     """
     path = f"{lake_dir.rstrip('/')}/titles"
-    before = lake.read_titles(spark, lake_dir)
     parts = list(schemas.TITLES_PARTITIONS)
+    rewrite.finish(spark, path, schemas.LAKE_TITLES, parts)
+    before = lake.read_titles(spark, lake_dir)
     # Only titles the feed mentions can change; compare just those.
     mentioned = before.join(latest.select("tconst"), "tconst", "left_semi")
     touched = (
@@ -194,7 +166,8 @@ def upsert_lake_ratings(spark: SparkSession, lake_dir: str, latest: DataFrame) -
         .checkpoint(eager=True)
     )
     merged = feed.merge_latest_ratings(_null_safe_semi(before, touched, parts), latest)
-    _rewrite_partitions(spark, merged, path, parts)
+    rewrite.stage(merged, path, parts, touched)
+    rewrite.finish(spark, path, schemas.LAKE_TITLES, parts)
     return touched
 
 
@@ -216,13 +189,14 @@ def refresh_partitions(
     rows are emptied.  Returns one row per changed partition with counts before and
     after.  Running it again with the same ``after`` changes nothing.
     """
+    parts = list(partitions)
+    rewrite.finish(spark, path, schema, parts)
     before = lake.read_table(spark, path, schema)
     if within is not None:
         before = before.where(within)
-    parts = list(partitions)
     changed = revisions.changed_partitions(before, after, parts, candidates).checkpoint(eager=True)
-    _rewrite_partitions(spark, _null_safe_semi(after, changed, parts), path, parts)
-    _empty_partitions(spark, path, schema, parts, changed.where(F.col("rows_after") == 0))
+    rewrite.stage(_null_safe_semi(after, changed, parts), path, parts, changed)
+    rewrite.finish(spark, path, schema, parts)
     return changed
 
 

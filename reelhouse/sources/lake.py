@@ -1,10 +1,11 @@
 """The Parquet lake: partitioned writes that replace only the partitions they hold.
 
 Writes use Spark's dynamic partition overwrite as a per-write option: tasks write
-into a hidden staging folder and the commit swaps in only the partitions present in
-the new data.  A run stopped before its commit leaves only hidden staging files,
-which readers ignore, and a rerun replaces every partition it writes; partitions of
-earlier runs with other input stay.  Before the write, ``rebalance`` lets adaptive
+into a hidden staging folder and the commit replaces only the partitions present in
+the new data, one after another.  A run stopped before its commit leaves only hidden
+staging files, which readers ignore.  A rerun replaces every partition it writes;
+partitions of earlier runs with other input stay.  Rows that come from the table itself
+can't be made again, so they go through ``rewrite``.  Before the write, ``rebalance`` lets adaptive
 execution split a skewed partition value over several tasks instead of one.
 
 Reads always give an explicit schema, so partition columns come back with their
@@ -14,9 +15,10 @@ as the default partition folder, read back as NULL.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,6 +66,18 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def in_partitions(rows: DataFrame, partitions: Sequence[str], stored: Mapping[str, Column] | None = None) -> Column:
+    """A condition that selects the partitions of ``rows`` before any file is read.
+
+    The partitions' values, never more than a table has folders, pass through the driver.
+    ``stored`` says how a value follows from the table's partition columns, where they differ.
+    """
+    found = rows.select(*partitions).distinct().collect()
+    value = lambda name: (stored or {}).get(name, F.col(name))
+    one = lambda row: reduce(Column.__and__, (value(p).eqNullSafe(F.lit(v)) for p, v in zip(partitions, row, strict=True)))
+    return reduce(Column.__or__, map(one, found), F.lit(False))
+
+
 def with_empty_types(titles: DataFrame) -> DataFrame:
     """Serving titles with ``''`` for an unknown type again.
 

@@ -18,8 +18,7 @@ counts; neither drops a row for arriving late.  Results are read back as views.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -34,7 +33,7 @@ from reelhouse.operators.dedup import keep_one_per_key
 from reelhouse.plans.feed import LATEST_FEED_CTE
 from reelhouse.plans.batch import refresh_partitions
 from reelhouse.plans.tables import TITLES_CTES, sql_float, sql_int, type_basics, valid_basics, with_ctes
-from reelhouse.sources.lake import read_table, write_partitioned
+from reelhouse.sources.lake import in_partitions, read_table, write_partitioned
 from reelhouse.sources.storage import path_exists
 
 FEED_COLUMNS = schemas.RATING_FEED.names
@@ -107,16 +106,6 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.schema(FEED_STORE).parquet(path)
 
 
-def _in_partitions(rows: DataFrame, partitions: Sequence[str]) -> Column:
-    """A condition that selects the partitions of ``rows`` before any file is read.
-
-    The partitions' values, never more than a table has folders, pass through the driver.
-    """
-    found = rows.select(*partitions).distinct().collect()
-    one = lambda row: reduce(Column.__and__, (F.col(p).eqNullSafe(F.lit(v)) for p, v in zip(partitions, row, strict=True)))
-    return reduce(Column.__or__, map(one, found), F.lit(False))
-
-
 def _append_new_rows(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.distinct().select(
@@ -129,7 +118,7 @@ def _append_new_rows(path: str) -> Callable[[DataFrame, int], None]:
         fresh, stored = rows, _stored(batch.sparkSession, path)
         if stored is not None:
             keys = ["dump_date", *FEED_COLUMNS]
-            old = stored.where(_in_partitions(rows, ["dump_date"])).select(*[F.col(c).alias(f"__s_{c}") for c in keys])
+            old = stored.where(in_partitions(rows, ["dump_date"])).select(*[F.col(c).alias(f"__s_{c}") for c in keys])
             cond = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in keys]
             fresh = rows.join(old, cond, "left_anti")
         fresh.write.mode("append").partitionBy("dump_date").parquet(path)
@@ -291,7 +280,7 @@ def upsert_revisions(stream: DataFrame, raw_basics: DataFrame, titles_path: str,
             *schemas.RAW_BASICS.names)))
         places = list(schemas.TITLES_PARTITIONS)
         left = table.select("tconst", *places).join(changes.select("tconst"), "tconst", "left_semi").select(places)
-        touched = _in_partitions(left.union(revised.select(places)), places)
+        touched = in_partitions(left.union(revised.select(places)), places)
         after = table.where(touched).join(changes.select("tconst"), "tconst", "left_anti").unionByName(revised)
         refresh_partitions(spark, titles_path, schemas.CLEAN_TITLES, schemas.TITLES_PARTITIONS, after,
                            candidates=changes.select("tconst"), within=touched)
