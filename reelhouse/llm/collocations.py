@@ -6,13 +6,15 @@ in every text, and a dictionary of distinct chunks with their frequencies is sho
 texts.  A chunk also holds the next few words, so that phrases across its end are seen whole;
 each phrase counts in the chunk where it starts.
 
-Most phrases are rare.  They are counted by 64-bit hashes, and only frequent ones are looked
-up in a chunk that holds them.
+Most phrases are rare.  Short ones are counted first, and longer ones only where all of their
+parts are frequent.  Counts go by 64-bit hashes; only frequent phrases are looked up in a chunk
+that holds them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.llm.bits import filter_of, may_hold
 from reelhouse.llm.near_duplicates import stored
 from reelhouse.llm.shingles import mix, word_hashes
 
@@ -71,51 +74,62 @@ def parse(docs: DataFrame, overlap: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(text, pa.int64())), pa.array(chunks, pa.binary()), pa.array(own, pa.int32())], ["lang", "chunk", "own"])
 
     cut = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(run, "lang string, chunk binary, own int")
-    return cut.groupBy("lang", "chunk", "own").agg(F.count("*").alias("times")).withColumn("id", F.xxhash64("lang", "chunk", "own"))
+    return cut.groupBy("lang", "chunk", "own").agg(F.count("*").alias("times")).withColumn("id", F.monotonically_increasing_id())
 
 
 class Phrases:
-    """All phrases of up to ``longest`` words that start among the own words of some chunks."""
+    """The phrases that start among the own words of some chunks."""
 
-    def __init__(self, langs: pa.Array, chunks: pa.Array, own: np.ndarray, longest: int) -> None:
-        self.data = b"\n".join([b"", *chunks.to_pylist()])
+    def __init__(self, langs: pa.Array, chunks: pa.Array, own: np.ndarray) -> None:
+        texts = chunks.to_pylist()
+        self.data = b"\n".join([b"", *texts])
         data = np.frombuffer(self.data, np.uint8)
-        self.starts, hashes = word_hashes(data)
-        sizes = np.array([len(chunk) + 1 for chunk in chunks.to_pylist()], np.int64)
+        self.starts, self.hashes = word_hashes(data)
+        sizes = np.array([len(text) + 1 for text in texts], np.int64)
         opens = np.searchsorted(self.starts, np.cumsum(sizes) - sizes)
-        counts = np.diff(np.r_[opens, len(self.starts)])
-        row = np.repeat(np.arange(len(chunks)), counts)
-        mine = np.arange(len(row)) - opens[row] < own[row]
-        piece = np.cumsum(data[self.starts - 1] == 10)
+        self.row = np.repeat(np.arange(len(texts)), np.diff(np.r_[opens, len(self.starts)]))
+        self.own = np.arange(len(self.row)) - opens[self.row] < own[self.row]
+        self.piece = np.cumsum(data[self.starts - 1] == 10)
         salts = {lang: xxhash.xxh3_64_intdigest(lang) for lang in langs.unique().to_pylist()}
-        salt = np.array([salts[lang] for lang in langs.to_pylist()], np.uint64)[row]
-        rolled, keys, places, words = np.zeros(len(row), np.uint64), [], [], []
-        for size in range(1, longest + 1):
-            whole = max(0, len(row) - size + 1)
-            rolled = rolled[:whole] * STEP + hashes[size - 1 :]
-            at = np.flatnonzero(mine[:whole] & (piece[:whole] == piece[size - 1 :]))
-            keys.append(mix(rolled[at] + salt[at] + np.uint64(size)))
-            places.append(at)
-            words.append(np.full(len(at), size))
-        self.key, self.place, self.words = np.concatenate(keys).view(np.int64), np.concatenate(places), np.concatenate(words)
-        self.row = row[self.place]
-
-    def text(self, at: int) -> str:
-        start, last = self.starts[self.place[at]], self.place[at] + self.words[at]
-        end = self.starts[last] - 1 if last < len(self.starts) else len(self.data)
-        return self.data[start:end].replace(b"\xff", b"\0").decode("utf-8", "surrogatepass")
-
-
-def count_phrases(chunks: DataFrame, longest: int) -> DataFrame:
-    """(key, a, id): how often each phrase of 1 to ``longest`` words occurs, and a chunk that holds it."""
+        self.salt = np.array([salts[lang] for lang in langs.to_pylist()], np.uint64)[self.row]
+
+    def keys(self, size: int) -> np.ndarray:
+        """A hash of the ``size`` words from each word on."""
+        count = max(0, len(self.row) - size + 1)
+        rolled = self.salt[:count] + np.uint64(size)
+        for k in range(size):
+            rolled = rolled * STEP + self.hashes[k : k + count]
+        return mix(rolled).view(np.int64)
+
+    def places(self, size: int) -> np.ndarray:
+        """Where phrases of ``size`` words start: among a chunk's own, with all words in one piece."""
+        count = max(0, len(self.row) - size + 1)
+        return np.flatnonzero(self.own[:count] & (self.piece[:count] == self.piece[size - 1 :]))
+
+    def text(self, start: int, size: int) -> str:
+        end = self.starts[start + size] - 1 if start + size < len(self.starts) else len(self.data)
+        return self.data[self.starts[start] : end].replace(b"\xff", b"\0").decode("utf-8", "surrogatepass")
+
+
+def count_phrases(chunks: DataFrame, size: int, shorter: np.ndarray | None) -> DataFrame:
+    """(key, a, id): how often each phrase of ``size`` words occurs, and a chunk that holds it.
+
+    ``shorter`` is a filter of frequent phrases with one word less; those that can't be made of
+    two such aren't counted.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
+            found = Phrases(batch.column(0), batch.column(1), batch.column(2).to_numpy())
+            at = found.places(size)
+            if shorter is not None:
+                known = may_hold(shorter, found.keys(size - 1))
+                at = at[known[at] & known[at + 1]]
+            if not len(at):
                 continue
-            found = Phrases(batch.column(0), batch.column(1), batch.column(2).to_numpy(), longest)
-            order = np.argsort(found.key)
-            key, row = found.key[order], found.row[order]
+            key = found.keys(size)[at]
+            order = np.argsort(key)
+            key, row = key[order], found.row[at[order]]
             first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
             times = np.add.reduceat(batch.column(3).to_numpy()[row], first)
             yield pa.RecordBatch.from_arrays([pa.array(key[first]), pa.array(times), pa.array(batch.column(4).to_numpy()[row[first]])], ["key", "a", "id"])
@@ -124,22 +138,21 @@ def count_phrases(chunks: DataFrame, longest: int) -> DataFrame:
     return counted.groupBy("key").agg(F.sum("a").alias("a"), F.min("id").alias("id"))
 
 
-def spell_out(counted: DataFrame, chunks: DataFrame, longest: int) -> DataFrame:
+def spell_out(counted: DataFrame, chunks: DataFrame, size: int) -> DataFrame:
     """(lang, phrase, words, a) of counted phrases, read from the chunks that hold them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            found = Phrases(batch.column(0), batch.column(1), batch.column(2).to_numpy(), longest)
-            hits = np.flatnonzero(found.key == batch.column(3).to_numpy()[found.row])
-            row, first = np.unique(found.row[hits], return_index=True)
-            hits = hits[first]
-            columns = [batch.column(0).take(pa.array(row)), pa.array([found.text(k) for k in hits], pa.string()), pa.array(found.words[hits].astype(np.int32)), batch.column(4).take(pa.array(row))]
+            found = Phrases(batch.column(0), batch.column(1), batch.column(2).to_numpy())
+            at = found.places(size)
+            at = at[found.keys(size)[at] == batch.column(3).to_numpy()[found.row[at]]]
+            row, first = np.unique(found.row[at], return_index=True)
+            phrases = [found.text(k, size) for k in at[first]]
+            columns = [batch.column(0).take(pa.array(row)), pa.array(phrases, pa.string()), pa.array([size] * len(row), pa.int32()), batch.column(4).take(pa.array(row))]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "a"])
 
     held = counted.join(chunks, "id").select("lang", "chunk", "own", "key", "a")
-    return held.mapInArrow(run, "lang string, phrase string, words int, a long").distinct()
+    return held.mapInArrow(run, "lang string, phrase string, words int, a long")
 
 
 def exact(column: str) -> Column:
@@ -164,8 +177,12 @@ def find_collocations(docs: DataFrame, longest: int = 3, least: int = 10, most:
     chunks = stored(parse(docs, longest - 1), "chunks")
     totals = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("times")).alias("n"))
     # parts of a frequent phrase are at least as frequent
-    counted = stored(count_phrases(chunks, longest).where(F.col("a") >= least), "counted")
-    frequent = stored(spell_out(counted, chunks, longest), "frequent")
+    levels, shorter = [], None
+    for size in range(1, longest + 1):
+        counted = stored(count_phrases(chunks, size, shorter).where(F.col("a") >= least), "counted")
+        levels.append(spell_out(counted, chunks, size))
+        shorter = filter_of(counted, "key") if size < longest else None
+    frequent = stored(reduce(DataFrame.union, levels), "frequent")
     phrases = frequent.where("words > 1")
 
     part = lambda first, size: F.array_join(F.slice(F.split("phrase", " "), first, size), " ")
