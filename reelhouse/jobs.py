@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.plans import analytics, approximate, batch, daily, feed, modeling, quality, revisions, search, tables
+from reelhouse import schemas
 from reelhouse.schemas import RAW_SCHEMAS, SERVING_TITLES
-from reelhouse.sources import jdbc, lake, storage
+from reelhouse.sources import blocks, compaction, jdbc, lake, releases, storage
+from reelhouse.sources import raw as raw_source
 from reelhouse.sources.raw import read_dump
 from reelhouse.streaming import feeds
 
@@ -352,6 +354,48 @@ def write_clustered(spark: SparkSession, raw_dir: str) -> DataFrame:
     return batch.write_clustered(spark, conform_titles(spark, raw_dir), storage.fresh_dir(spark, "clustered"))
 
 
+def publish_serving_release(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish a first serving release, then one with current ratings; both stay stored."""
+    location = storage.fresh_dir(spark, "releases")
+    database = f"releases_{location.rsplit('-', 1)[-1]}"
+    releases.create_release_tables(spark, database, location)
+    titles, episodes, first = clean_titles(spark, raw_dir), clean_episodes(spark, raw_dir), clean_ratings(spark, raw_dir)
+    for release, ratings in ((1, first), (2, feed.current_ratings(first, latest_feed_ratings(spark, raw_dir)))):
+        batch.build_release(spark, database, release, tables.build_titles(titles, ratings), tables.build_episodes(episodes, titles, ratings))
+        releases.publish(spark, database, release)
+    return releases.release_totals(spark, database, [1, 2])
+
+
+def store_serving_blocks(spark: SparkSession, raw_dir: str, block_rows: int = 32768) -> DataFrame:
+    """Store serving titles and episodes in blocks; one row per block with its id, rating and vote ranges."""
+    root = storage.fresh_dir(spark, "blocks")
+    titles = blocks.write_blocks(conform_titles(spark, raw_dir), f"{root}/titles", f"{root}/titles_index",
+                                 schemas.TITLES_PARTITIONS, schemas.TITLES_SORT_KEY, block_rows)
+    episodes = blocks.write_blocks(conform_episodes(spark, raw_dir), f"{root}/episodes", f"{root}/episodes_index",
+                                   schemas.EPISODES_PARTITIONS, schemas.EPISODES_SORT_KEY, block_rows)
+    both = lake.with_empty_types(titles).withColumn("table_name", F.lit("titles")).unionByName(episodes.withColumn("table_name", F.lit("episodes")))
+    return both.select("table_name", "title_type", "decade", "first_id", "last_id", "row_count", "min_rating", "max_rating", "min_votes", "max_votes")
+
+
+def find_titles_by_genre(spark: SparkSession, raw_dir: str, genre: str = "Film-Noir") -> DataFrame:
+    """Store the serving titles with an index of their blocks, then list one genre through it."""
+    root = storage.fresh_dir(spark, "blocks")
+    titles = conform_titles(spark, raw_dir)
+    blocks.write_blocks(titles, f"{root}/titles", f"{root}/titles_index", schemas.TITLES_PARTITIONS, schemas.TITLES_SORT_KEY, 32768)
+    found = blocks.titles_of_genre(spark, f"{root}/titles", f"{root}/titles_index", SERVING_TITLES, genre)
+    return found.select("tconst", "title_type", "primary_title", "start_year", "genres", "average_rating", "num_votes")
+
+
+def compact_feed_lake(spark: SparkSession, lake_path: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Merge the small files of a stored feed lake; rows, votes and files of each dump date."""
+    count = lambda name: compaction.partition_files(spark, lake_path, feeds.FEED_STORE, ["dump_date"]).select("dump_date", F.col("files").alias(name))
+    before = count("files_before").checkpoint()
+    compaction.compact(spark, lake_path, feeds.FEED_STORE, ["dump_date"], target_bytes)
+    rows = feeds.read_feed_lake(spark, lake_path).groupBy("dump_date")
+    rows = rows.agg(F.count("*").alias("row_count"), F.coalesce(F.sum("num_votes"), F.lit(0)).cast("long").alias("total_votes"))
+    return rows.join(before, "dump_date").join(count("files_after"), "dump_date")
+
+
 def _lake_of_titles(spark: SparkSession, raw_dir: str) -> str:
     lake_dir = storage.fresh_dir(spark, "lake")
     lake.write_titles(build_titles(spark, raw_dir), lake_dir)
@@ -461,3 +505,10 @@ def export_serving_jdbc(spark: SparkSession, raw_dir: str, url: str, table: str
 def read_raw_dumps(spark: SparkSession, tsv_dir: str) -> DataFrame:
     """The basics dump read from gzip TSV (``title_basics.tsv.gz`` under ``tsv_dir``)."""
     return read_dump(spark, tsv_dir, "title_basics", fmt="tsv")
+
+
+def load_damaged_dump(spark: SparkSession, tsv_path: str) -> DataFrame:
+    """Every line of a basics dump; those with too few or too many fields are set aside, too."""
+    lines = raw_source.read_tsv_lines(spark, tsv_path, RAW_SCHEMAS["title_basics"])
+    raw_source.set_damaged_aside(lines, storage.fresh_dir(spark, "damaged_lines"))
+    return lines

@@ -640,3 +640,7 @@ SELECT p.genre_a, p.genre_b, p.title_count, sa.n AS titles_a, sb.n AS titles_b,
          AS lift
 FROM pairs p JOIN singles sa ON sa.genre = p.genre_a JOIN singles sb ON sb.genre = p.genre_b""",
 )
+
+FIND_TITLES_BY_GENRE_SQL = with_ctes(SERVING_TITLES_CTES, """
+SELECT tconst, title_type, primary_title, start_year, genres, average_rating, num_votes
+FROM conform_titles WHERE list_contains(genres, 'Film-Noir')""")

@@ -22,7 +22,7 @@ from reelhouse.plans.tables import (
     EPISODES_CTES,
     with_ctes,
 )
-from reelhouse.sources import lake, rewrite, serving
+from reelhouse.sources import lake, releases, rewrite, serving
 from reelhouse.sources.raw import read_dump
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
@@ -44,14 +44,14 @@ def raw_to_lake(spark: SparkSession, raw_dir: str, lake_dir: str, raw_format: st
 
     Titles are partitioned by (title_type, decade), episodes by decade; each write
     replaces only the partitions present in the new data, after any unfinished
-    exchange of an earlier job.  Cleaned titles and
+    exchange of an earlier job.  Damaged lines of TSV dumps go to ``damaged_lines`` in the
+    lake.  Cleaned titles and
     ratings feed both tables, so they are persisted for the two writes (lost blocks
     are recomputed from lineage).  Returns the rows written per table.
     """
     finish_rewrites(spark, lake_dir)
-    basics = read_dump(spark, raw_dir, "title_basics", raw_format)
-    ratings = read_dump(spark, raw_dir, "title_ratings", raw_format)
-    episodes = read_dump(spark, raw_dir, "title_episode", raw_format)
+    damaged = f"{lake_dir.rstrip('/')}/damaged_lines"
+    basics, ratings, episodes = (read_dump(spark, raw_dir, name, raw_format, damaged) for name in ("title_basics", "title_ratings", "title_episode"))
     titles = tables.clean_titles(basics).persist(StorageLevel.MEMORY_AND_DISK)
     rated = tables.clean_ratings(ratings).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -122,6 +122,20 @@ def lake_to_serving(spark: SparkSession, lake_dir: str, database: str, location:
     return _counts(spark, [(n, serving.row_count(spark, serving.table_name(database, n))) for n in names])
 
 
+def build_release(spark: SparkSession, database: str, release: int, titles: DataFrame, episodes: DataFrame) -> None:
+    """Builds all serving tables of one release from lake rows, beside the live ones.
+
+    Rows out of unsigned ranges go to the quarantine tables instead, once each.
+    """
+    for name, key, rejected in (("titles", "tconst", tables.titles_quarantine(titles)), ("episodes", "episode_tconst", tables.episodes_quarantine(episodes))):
+        quarantine = serving.table_name(database, f"{name}_quarantine")
+        serving.insert(serving.quarantine_rows(rejected, key).subtract(spark.table(quarantine)), spark, quarantine)
+    releases.load_release(spark, database, "titles", release, tables.conform_titles(titles))
+    releases.load_release(spark, database, "episodes", release, tables.conform_episodes(episodes))
+    loaded = lake.with_empty_types(spark.table(releases.released(database, "titles")).where(F.col("release") == release))
+    releases.load_release(spark, database, "genre_decade_stats", release, analytics.genre_decade_stats(loaded))
+
+
 def lake_roundtrip(spark: SparkSession, titles: DataFrame, path: str) -> DataFrame:
     """Write titles partitioned by (title_type, decade) and read them back by schema."""
     lake.write_partitioned(titles, path, schemas.TITLES_PARTITIONS)
@@ -146,16 +160,9 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: Sequence[str]) -> Data
     return df.join(renamed, cond, "left_semi")
 
 
-def upsert_lake_ratings(spark: SparkSession, lake_dir: str, latest: DataFrame) -> DataFrame:
-    """Merge the newest feed rating of each title into the titles lake, in place.
-
-    Only partitions holding a changed title are rewritten.  Returns the partitions
-    rewritten.  Running it again with the same feed changes nothing, and after a stop it
-    first finishes what was begun.
-    """
-    path = f"{lake_dir.rstrip('/')}/titles"
-    parts = list(schemas.TITLES_PARTITIONS)
-    rewrite.finish(spark, path, schemas.LAKE_TITLES, parts)
+def stage_rating_upsert(spark: SparkSession, lake_dir: str, latest: DataFrame) -> DataFrame:
+    """Writes down what ``upsert_lake_ratings`` will exchange; returns the partitions."""
+    path, parts = f"{lake_dir.rstrip('/')}/titles", list(schemas.TITLES_PARTITIONS)
     before = lake.read_titles(spark, lake_dir)
     # Only titles the feed mentions can change; compare just those.
     mentioned = before.join(latest.select("tconst"), "tconst", "left_semi")
@@ -165,9 +172,20 @@ def upsert_lake_ratings(spark: SparkSession, lake_dir: str, latest: DataFrame) -
         .distinct()
         .checkpoint(eager=True)
     )
-    merged = feed.merge_latest_ratings(_null_safe_semi(before, touched, parts), latest)
-    rewrite.stage(merged, path, parts, touched)
-    rewrite.finish(spark, path, schemas.LAKE_TITLES, parts)
+    rewrite.stage(feed.merge_latest_ratings(_null_safe_semi(before, touched, parts), latest), path, parts, touched)
+    return touched
+
+
+def upsert_lake_ratings(spark: SparkSession, lake_dir: str, latest: DataFrame) -> DataFrame:
+    """Merge the newest feed rating of each title into the titles lake, in place.
+
+    Only partitions holding a changed title are rewritten.  Returns the partitions
+    rewritten.  Running it again with the same feed changes nothing, and after a stop it
+    first finishes what was begun.
+    """
+    finish_rewrites(spark, lake_dir)
+    touched = stage_rating_upsert(spark, lake_dir, latest)
+    finish_rewrites(spark, lake_dir)
     return touched
 
 

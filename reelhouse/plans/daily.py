@@ -18,7 +18,7 @@ from reelhouse.operators.joins import spread_lookup
 from reelhouse.plans import batch, feed, revisions, tables
 from reelhouse.plans.feed import LATEST_FEED_CTE
 from reelhouse.plans.revisions import APPLIED_TITLES_CTE
-from reelhouse.plans.tables import BUILD_EPISODES_CTE, BUILD_TITLES_CTE, CLEAN_EPISODES_CTE, CLEAN_RATINGS_CTE, CONFORM_EPISODES_CTE, CONFORM_TITLES_CTE, with_ctes
+from reelhouse.plans.tables import BUILD_EPISODES_CTE, BUILD_TITLES_CTE, CLEAN_EPISODES_CTE, CLEAN_RATINGS_CTE, CLEAN_TITLES_CTE, CONFORM_EPISODES_CTE, CONFORM_TITLES_CTE, with_ctes
 from reelhouse.sources import lake, rewrite, serving
 
 BEHIND = "table_name string, title_type string, decade int"
@@ -153,19 +153,26 @@ def daily_refresh(spark: SparkSession, lake_dir: str, database: str, location: s
 
 
 # The same totals stated in SQL (DuckDB), from the dumps alone.
-CURRENT_RATINGS_CTE = """clean_ratings AS (
+CURRENT_RATINGS_CTES = [
+    LATEST_FEED_CTE,
+    CLEAN_RATINGS_CTE.replace("clean_ratings", "first_ratings", 1),
+    """clean_ratings AS (
   SELECT tconst, CASE WHEN f.tconst IS NULL THEN r.average_rating ELSE f.average_rating END AS average_rating,
          CASE WHEN f.tconst IS NULL THEN r.num_votes ELSE f.num_votes END AS num_votes
-  FROM first_ratings r FULL JOIN latest_feed f USING (tconst))"""
-
-DAILY_REFRESH_SQL = with_ctes(
-    [APPLIED_TITLES_CTE, LATEST_FEED_CTE, CLEAN_RATINGS_CTE.replace("clean_ratings", "first_ratings", 1), CURRENT_RATINGS_CTE, CLEAN_EPISODES_CTE,
-     "clean_titles AS (SELECT * FROM applied_titles)", BUILD_TITLES_CTE, BUILD_EPISODES_CTE, CONFORM_TITLES_CTE, CONFORM_EPISODES_CTE,
-     "by_genre AS (SELECT unnest(genres) AS genre, decade, num_votes FROM conform_titles WHERE has_rating = 1)"],
-    """
+  FROM first_ratings r FULL JOIN latest_feed f USING (tconst))""",
+]
+BUILT_CTES = [CLEAN_EPISODES_CTE, BUILD_TITLES_CTE, BUILD_EPISODES_CTE, CONFORM_TITLES_CTE, CONFORM_EPISODES_CTE,
+              "by_genre AS (SELECT unnest(genres) AS genre, decade, num_votes FROM conform_titles WHERE has_rating = 1)"]
+SERVING_TOTALS = """
+SELECT 'titles' AS table_name, count(*) AS row_count, CAST(coalesce(sum(num_votes), 0) AS BIGINT) AS total_votes FROM conform_titles
+UNION ALL SELECT 'episodes', count(*), coalesce(sum(num_votes), 0) FROM conform_episodes
+UNION ALL SELECT 'genre_decade_stats', count(DISTINCT (genre, decade)), coalesce(sum(num_votes), 0) FROM by_genre"""
+
+DAILY_REFRESH_SQL = with_ctes([APPLIED_TITLES_CTE, *CURRENT_RATINGS_CTES, "clean_titles AS (SELECT * FROM applied_titles)", *BUILT_CTES], f"""
 SELECT 'lake' AS layer, 'titles' AS table_name, count(*) AS row_count, CAST(coalesce(sum(num_votes), 0) AS BIGINT) AS total_votes FROM build_titles
 UNION ALL SELECT 'lake', 'episodes', count(*), coalesce(sum(num_votes), 0) FROM build_episodes
-UNION ALL SELECT 'serving', 'titles', count(*), coalesce(sum(num_votes), 0) FROM conform_titles
-UNION ALL SELECT 'serving', 'episodes', count(*), coalesce(sum(num_votes), 0) FROM conform_episodes
-UNION ALL SELECT 'serving', 'genre_decade_stats', count(DISTINCT (genre, decade)), coalesce(sum(num_votes), 0) FROM by_genre""",
-)
+UNION ALL SELECT 'serving', * FROM ({SERVING_TOTALS})""")
+
+PUBLISH_SERVING_RELEASE_SQL = f"""
+SELECT CAST(1 AS INTEGER) AS release, table_name, FALSE AS live, row_count, total_votes FROM ({with_ctes([CLEAN_TITLES_CTE, CLEAN_RATINGS_CTE, *BUILT_CTES], SERVING_TOTALS)})
+UNION ALL SELECT 2, table_name, TRUE, row_count, total_votes FROM ({with_ctes([CLEAN_TITLES_CTE, *CURRENT_RATINGS_CTES, *BUILT_CTES], SERVING_TOTALS)})"""

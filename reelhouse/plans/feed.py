@@ -83,6 +83,11 @@ def merge_latest_ratings(lake_titles: DataFrame, latest: DataFrame) -> DataFrame
     )
 
 
+def current_ratings(ratings: DataFrame, latest: DataFrame) -> DataFrame:
+    """The newest feed rating of every title that has one, else its clean rating."""
+    return latest.select("tconst", "average_rating", "num_votes").unionByName(ratings.join(latest.select("tconst"), "tconst", "left_anti"))
+
+
 def changed_titles(before: DataFrame, after: DataFrame, key: str = "tconst") -> DataFrame:
     """Rows of ``after`` whose values differ from the same key in ``before``."""
     cols = [c for c in after.columns if c != key]

@@ -33,14 +33,16 @@ def write_partitioned(
     replace_partitions: bool = True,
     max_records_per_file: int = 5_000_000,
     counter: Observation | None = None,
+    file_column: str | None = None,
 ) -> None:
     """Write ``df`` as Snappy Parquet partitioned by ``partitions``.
 
     With ``replace_partitions`` an overwrite replaces only partitions present in
     ``df``; otherwise it replaces the whole table.  ``counter`` observes ``rows``, after
-    the shuffle, whose tasks may run twice.
+    the shuffle, whose tasks may run twice.  With ``file_column``, which isn't stored,
+    rows of a partition that have the same value there go to one file.
     """
-    dealt = df.hint("rebalance", *partitions)
+    dealt = df.repartition(*partitions, file_column).drop(file_column) if file_column else df.hint("rebalance", *partitions)
     if counter:
         dealt = dealt.observe(counter, F.count(F.lit(1)).alias("rows"))
     (
@@ -121,11 +123,17 @@ def write_sorted(
     sort_key: Sequence[str],
     mode: str = "overwrite",
     max_records_per_file: int = 5_000_000,
+    block_rows: int | None = None,
 ) -> None:
-    """Partitioned Parquet with rows in sort-key order inside every file."""
+    """Partitioned Parquet with rows in sort-key order inside every file.
+
+    ``block_rows`` bounds the row groups, which filters can skip; their bytes don't count then.
+    """
+    bounds = {"parquet.block.row.count.limit": block_rows, "parquet.block.size": 1 << 30} if block_rows else {}
     (
         sort_for_write(df, partitions, sort_key)
         .write.mode(mode)
+        .options(**bounds)
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .option("maxRecordsPerFile", max_records_per_file)

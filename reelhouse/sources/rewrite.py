@@ -18,8 +18,10 @@ from reelhouse import schemas
 from reelhouse.sources import lake
 from reelhouse.sources.storage import fresh_dir, path_exists
 
-#: Where the new rows are, and the values that name each partition to be emptied.
-NOTE = "staged string, emptied array<array<string>>"
+#: Where the new rows are, the values that name each partition to be emptied, and whether rows say which file is theirs.
+NOTE = "staged string, emptied array<array<string>>, dealt boolean"
+#: A column of staged rows that have a file each within their partition.
+FILE = "__file"
 
 
 def write_note(spark: SparkSession, path: str, rows: list[tuple], schema: str, mode: str = "overwrite") -> None:
@@ -42,6 +44,7 @@ def stage(rows: DataFrame, path: str, partitions: Sequence[str], touched: DataFr
     """Writes ``rows`` down as the new content of the partitions ``touched``, which don't change yet.
 
     ``rows`` may come from the table itself.  A touched partition without rows will be emptied.
+    Rows of a partition that have the same ``FILE``, if there is that column, go to one file.
     """
     spark = rows.sparkSession
     staged = fresh_dir(spark, "exchange")
@@ -50,14 +53,15 @@ def stage(rows: DataFrame, path: str, partitions: Sequence[str], touched: DataFr
     filled = {tuple(row) for row in spark.read.schema(rows.schema).parquet(staged).select(*partitions).distinct().collect()}
     emptied = {tuple(row) for row in touched.select(*partitions).distinct().collect()} - filled
     values = [[None if value is None else str(value) for value in partition] for partition in emptied]
-    write_note(spark, _note_of(path), [(staged if filled else None, values)], NOTE)
+    write_note(spark, _note_of(path), [(staged if filled else None, values, FILE in rows.columns)], NOTE)
 
 
 def finish(spark: SparkSession, path: str, schema: T.StructType, partitions: Sequence[str]) -> None:
     """Exchanges the partitions that ``stage`` wrote down, if any are left."""
     for note in read_note(spark, _note_of(path), NOTE):
         if note.staged:
-            lake.write_partitioned(lake.read_table(spark, note.staged, schema), path, partitions)
+            staged = T.StructType([*schema.fields, T.StructField(FILE, T.IntegerType())]) if note.dealt else schema
+            lake.write_partitioned(lake.read_table(spark, note.staged, staged), path, partitions, **({"file_column": FILE, "max_records_per_file": 0} if note.dealt else {}))
         empty_partitions(spark, path, schema, partitions, note.emptied)
         write_note(spark, _note_of(path), [], NOTE)
 

@@ -7,9 +7,10 @@ import math
 import os
 
 import numpy as np
+from pyspark.sql import types as T
 
 from reelhouse import schemas
-from reelhouse.sources import jdbc
+from reelhouse.sources import jdbc, raw
 from reelhouse.sources.raw import read_dump, read_tsv
 
 
@@ -55,3 +56,17 @@ def test_jdbc_round_trip_with_embedded_database(spark):
     assert np.float32(back["tt1"].average_rating) == np.float32(df.collect()[0].average_rating)
     assert math.isnan(float(back["tt2"].average_rating)) and back["tt3"].average_rating is None
     assert back["tt2"].num_votes is None and back["tt1"].is_adult == 1
+
+
+def test_damaged_lines_are_set_aside_with_their_text(spark, scratch):
+    """All lines are made up; some have too few or too many fields on purpose."""
+    lines = ["id\tname\tyear", "1\t\"open\t1990", "2\tshort", "3\tlong\t2000\tx\t", "4\t\\N\t", " 5 \t a \t\\N", "6"]
+    os.makedirs(f"{scratch}/dump")
+    with open(f"{scratch}/dump/part.tsv", "w") as file:
+        file.write("\n".join(lines) + "\n")
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in ("id", "name", "year")])
+    read = raw.read_tsv_lines(spark, f"{scratch}/dump", schema)
+    good = raw.set_damaged_aside(read, f"{scratch}/aside")
+    assert [tuple(r) for r in good.collect()] == [("1", '"open', "1990"), ("4", None, None), (" 5 ", " a ", None)]
+    aside = spark.read.parquet(f"{scratch}/aside").collect()
+    assert sorted(map(tuple, aside)) == [(1, "6"), (2, "2\tshort"), (5, "3\tlong\t2000\tx\t")]
