@@ -13,7 +13,7 @@ near copies agree in both far more often than others do, and the parts have thei
 
 Hubs only save work.  What they leave apart is joined exactly: two sets that overlap enough
 have one of their rarest shingles in common, so sets of different groups that share such a
-shingle are compared too.
+shingle are compared too.  Whole sets are moved only for pairs whose sketches are near enough.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.bits import filter_of, may_hold
 from reelhouse.llm.components import connected_components
 from reelhouse.llm.shingles import mix, shingle_sets
 from reelhouse.sources.storage import fresh_dir
@@ -73,12 +74,30 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def sign(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, node, bands, shingles): ``node`` is a 64-bit hash of the set, null for an empty one.
+def sketch_bits(sketch: np.ndarray) -> np.ndarray:
+    """Two bits of each value of each sketch, as four integers."""
+    low = np.concatenate([sketch & np.uint64(1), sketch >> np.uint64(1) & np.uint64(1)], 1)
+    return np.packbits(low.astype(bool), axis=1).view(np.int64)
+
 
-    Shingles are kept as sorted 32-bit hashes, which half as much disk holds.  Two sets of a
-    thousand shingles have one such hash in common by chance in 4,000 pairs.
+def may_be_alike(one: str, two: str, percent: int) -> str:
+    """A condition on two columns with ``bits`` that keeps all pairs that share ``percent`` of their union.
+
+    A bin where sketches differ changes half of its bits.  The limit is 6.5 standard deviations
+    above what pairs just alike enough have, which one in a thousand million of them exceeds.
     """
+    apart = 1 - percent / 100
+    most = BINS * apart + 6.5 * (BINS * (1.5 * apart - apart**2)) ** 0.5
+    return " + ".join(f"bit_count({one}.bits[{k}] ^ {two}.bits[{k}])" for k in range(2 * BINS // 64)) + f" <= {int(most)}"
+
+
+def node_of(shingles: np.ndarray) -> int | None:
+    """A 64-bit hash of a set, null for an empty one."""
+    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None
+
+
+def sign(docs: DataFrame, words: int) -> DataFrame:
+    """(doc_id, n_shingles, node, bands, bits): ``node`` stands for the set of shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,14 +106,28 @@ def sign(docs: DataFrame, words: int) -> DataFrame:
                 sets = list(shingle_sets(part.column(1).to_pylist(), words))
                 full = [i for i, s in enumerate(sets) if len(s)]
                 bands: list = [None] * len(sets)
-                for i, keys in zip(full, band_keys(sketches([sets[i] for i in full])), strict=True):
-                    bands[i] = keys
-                nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None for s in sets]
-                raw = [np.unique(s.astype(np.uint32)).tobytes() for s in sets]
-                columns = [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(raw, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "bands", "shingles"])
+                bits: list = [None] * len(sets)
+                made = sketches([sets[i] for i in full])
+                for i, keys, some in zip(full, band_keys(made), sketch_bits(made), strict=True):
+                    bands[i], bits[i] = keys, some
+                columns = [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(node_of, sets), pa.int64()), *(pa.array(x, pa.list_(pa.int64())) for x in (bands, bits))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "bands", "bits"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, node long, bands array<long>, bits array<long>")
+
+
+def distinct_sets(docs: DataFrame, words: int) -> DataFrame:
+    """(node, shingles): each set once, as sorted 32-bit hashes, which half as much disk holds.
+
+    Two sets of a thousand shingles have one such hash in common by chance in 4,000 pairs.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = {node_of(s): np.unique(s.astype(np.uint32)).tobytes() for s in shingle_sets(batch.column(0).to_pylist(), words) if len(s)}
+            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.int64()), pa.array(sets.values(), pa.binary())], ["node", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, node long, bands array<long>, shingles binary")
+    return docs.select("text").mapInArrow(run, "node long, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -140,10 +173,11 @@ def count_shingles(sets: DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(bytes(row.counts) for row in sorted(rows)), np.uint32)
 
 
-def rarest_shingles(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+def rarest_shingles(sets: DataFrame, counts: np.ndarray, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
     """(node, component, n, place, shingle): so many of each set's rarest shingles that two sets alike share one.
 
     All sets order their shingles by the same counts; ``place`` is where one stands in that order.
+    With a filter of ``wanted`` shingles, most others are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,30 +193,35 @@ def rarest_shingles(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFr
                 row = pa.array(np.repeat(np.arange(len(part)), lengths))
                 place = np.concatenate([np.arange(k, dtype=np.int32) for k in lengths])
                 columns = [part.column(0).take(row), part.column(1).take(row), pa.array(sizes, pa.int32()).take(row), pa.array(place), pa.array(np.concatenate(rare))]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "component", "n", "place", "shingle"])
+                made = pa.RecordBatch.from_arrays(columns, ["node", "component", "n", "place", "shingle"])
+                yield made if wanted is None else made.filter(pa.array(may_hold(wanted, np.concatenate(rare))))
 
     return sets.select("node", "component", "shingles").mapInArrow(run, "node long, component long, n int, place int, shingle int")
 
 
-def pairs_apart(rare: DataFrame, percent: int) -> DataFrame:
+def pairs_apart(sets: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
     """(a, b, size): all pairs of different components that may be alike, by ``rarest_shingles``.
 
     Most sets that share a rare shingle are of one component.  Only the others, b, look for
     partners, dealt to many tasks where a shingle is frequent; ``size`` is how many sets hold it.
     """
     # most shingles are in one component only, and go before anything else is moved
-    mixed = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rare = stored(rare.join(stored(mixed.select("shingle"), "mixed-shingles"), "shingle", "left_semi"), "mixed-sets")
+    counts = count_shingles(sets)
+    found = rarest_shingles(sets, counts, percent).select("shingle", "component").groupBy("shingle")
+    mixed = found.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    mixed = stored(mixed.select("shingle"), "mixed-shingles")
+    rare = rarest_shingles(sets, counts, percent, filter_of(mixed, "shingle"))
+    rare = stored(rare.join(mixed, "shingle", "left_semi").join(bits, "node"), "mixed-sets")
     held = rare.groupBy("shingle", "component").count().groupBy("shingle")
     held = held.agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("size"))
     held = held.select("shingle", "size", F.col("most.component").alias("main"), F.ceil(F.col("size") / SHARE_ROWS).alias("shares"))
     rows = rare.join(held, "shingle")
-    one = rows.select("shingle", F.pmod(F.xxhash64("node"), "shares").alias("share"), F.struct("node", "component", "n", "place").alias("one"))
-    two = rows.where("component <> main").select("shingle", "size", "main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), F.struct("node", "component", "n", "place").alias("two"))
+    one = rows.select("shingle", F.pmod(F.xxhash64("node"), "shares").alias("share"), F.struct("node", "component", "n", "place", "bits").alias("one"))
+    two = rows.where("component <> main").select("shingle", "size", "main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), F.struct("node", "component", "n", "place", "bits").alias("two"))
     apart = "one.component <> two.component and (one.component = main or one.component < two.component)"
     # what follows the shared shingle in both orders must be enough
     enough = f"{100 + percent} * least(one.n - one.place, two.n - two.place) >= {percent} * (one.n + two.n)"
-    met = one.join(two, ["shingle", "share"]).where(f"{apart} and {enough}")
+    met = one.join(two, ["shingle", "share"]).where(f"{apart} and {enough} and {may_be_alike('one', 'two', percent)}")
     return met.groupBy(F.col("one.node").alias("a"), F.col("two.node").alias("b")).agg(F.max("size").alias("size"))
 
 
@@ -199,7 +238,7 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rou
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     signed = stored(sign(docs, words), "signatures")
-    texts = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+    texts = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     texts = stored(texts, "texts")
     second = lambda at, turn: F.hash(F.get("bands", (at + turn) % BANDS)).alias(f"second{turn}")
     keys = F.transform("bands", lambda band, at: F.struct(band.alias("band"), *(second(at, turn) for turn in range(1, rounds))))
@@ -207,11 +246,10 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rou
     shared = keyed.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(keyed.join(shared, "band"), "band-members")
     # a text that others were copied from shares more bands with more documents than its copies do
-    known = members.groupBy("node").agg(F.sum("size").alias("weight")).join(texts.select("node", "n"), "node")
+    known = members.groupBy("node").agg(F.sum("size").alias("weight")).join(texts.select("node", "n", "bits"), "node")
     known = stored(known, "members").withColumn("component", F.col("node"))
-    each = signed.where("node is not null").groupBy("node").agg(F.first("shingles").alias("shingles"))
-    # dealt by node once, so that no round has to move all sets again
-    sets = each.repartition(parts, "node").persist(StorageLevel.DISK_ONLY)
+    # computed again rather than stored with the signatures, and dealt by node once, so that no round moves all sets
+    sets = distinct_sets(docs, words).repartition(parts, "node").persist(StorageLevel.DISK_ONLY)
 
     def alike(met: DataFrame) -> DataFrame:
         share = F.pmod(F.xxhash64("a"), F.ceil(F.col("size") / SHARE_ROWS)).alias("share")
@@ -222,9 +260,9 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rou
         order = -F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
         within = ["band"] if turn == 0 else ["band", f"second{turn}"]
         placed = members.select("node", *within).join(known, "node")
-        hubs = placed.groupBy(within).agg(F.min(F.struct(order.alias("order"), "node", "n", "component")).alias("hub"), F.count("*").alias("size"))
+        hubs = placed.groupBy(within).agg(F.min(F.struct(order.alias("order"), "node", "n", "component", "bits")).alias("hub"), F.count("*").alias("size"))
         apart = f"component <> hub.component and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
-        met = placed.join(hubs, within).where(apart).groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.max("size").alias("size"))
+        met = placed.withColumn("own", F.struct("bits")).join(hubs, within).where(f"{apart} and {may_be_alike('own', 'hub', percent)}").groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.max("size").alias("size"))
         found = alike(met)
         if found.isEmpty():
             continue
@@ -233,8 +271,7 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rou
         known = known.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
     placed = sets.withColumn("component", F.col("node")) if labels is None else sets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rare = stored(rarest_shingles(placed, count_shingles(sets), percent), "rare-shingles")
-    found = alike(pairs_apart(rare, percent))
+    found = alike(pairs_apart(placed, texts.select("node", "bits"), percent))
     if not found.isEmpty():
         labels = connected_components(found if edges is None else edges.union(found))
     sets.unpersist()
