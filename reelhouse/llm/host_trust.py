@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.joins import spread_lookup
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
 
@@ -67,26 +69,31 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return both.groupBy("src", "dst").agg(F.log1p(F.sum("count")).alias("weight"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 9) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, settled: float = 0.001) -> DataFrame:
     """Personalised PageRank of several kinds at once.
 
     ``edges``: kind, src, dst, weight.  ``seeds``: kind, host, start (sums to 1 in each
-    kind).  Returns kind, host, score.  Ranks are checkpointed every third round, so
-    plans stay short and a lost executor costs three rounds at most.
+    kind).  Returns kind, host, score.  Rounds go on until no further host is reached and
+    scores change by no more than ``settled`` in all.  Ranks are checkpointed every third
+    round, so plans stay short and a lost executor costs three rounds at most.
     """
     out = edges.groupBy("kind", "src").agg(F.sum("weight").alias("total"))
     shares = edges.join(out, ["kind", "src"]).select("kind", "src", "dst", (F.col("weight") / F.col("total")).alias("share"))
     shares = shares.checkpoint()
+    home = seeds.select("kind", "host", ((1 - damping) * F.col("start")).alias("score"))
     ranks = seeds.withColumnRenamed("start", "score")
-    for i in range(rounds):
-        moved = shares.join(ranks.withColumnRenamed("host", "src"), ["kind", "src"]).select(
-            "kind", F.col("dst").alias("host"), (damping * F.col("share") * F.col("score")).alias("score")
-        )
-        home = seeds.select("kind", "host", ((1 - damping) * F.col("start")).alias("score"))
-        ranks = moved.union(home).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if i % 3 == 2:
-            ranks = ranks.checkpoint()
-    return ranks
+    while True:
+        before = ranks
+        for _ in range(3):
+            moved = shares.join(ranks.withColumnRenamed("host", "src"), ["kind", "src"]).select(
+                "kind", F.col("dst").alias("host"), (damping * F.col("share") * F.col("score")).alias("score")
+            )
+            ranks = moved.union(home).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        ranks = ranks.checkpoint()
+        both = ranks.union(before.select("kind", "host", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("change"), F.count("*").alias("times"))
+        moved, reached = both.agg(F.sum(F.abs("change")), F.count_if(F.col("times") < 2)).first()
+        if not reached and (moved or 0.0) <= settled:
+            return ranks
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], block_over: float = 0.5) -> DataFrame:
@@ -117,7 +124,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], block_over: float = 0.5) ->
         )
     )
     bad = F.col("distrust") > block_over * (F.col("distrust") + F.col("trust"))
-    return judged.drop("html").join(scores, "host", "left").select(
+    # a host may have a large part of all pages
+    return spread_lookup(judged.drop("html"), scores, "host", "page_id", used=judged).select(
         "page_id",
         "host",
         "path",

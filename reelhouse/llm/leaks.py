@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 Q = 7
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 22
+#: A q-gram that a passage has more often isn't searched for.
+REPEATS = 4
 
 
 @cache
@@ -45,25 +47,32 @@ def qgrams(codes: np.ndarray) -> np.ndarray:
     return out * _STEP
 
 
-def edits_within(passage: np.ndarray, text: np.ndarray, most: int) -> int | None:
-    """The fewest edits that turn the passage into some part of ``text``; None if over ``most``.
+def edits_within(passage: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int] | None:
+    """(edits, start): the fewest edits that turn the passage into a part of ``text``, and where that begins.
 
-    ``text`` starts up to 2 * ``most`` places before the passage may begin, so an alignment
-    that costs little enough stays in a band of that width.
+    None if it takes over ``most``.  ``text`` starts up to 2 * ``most`` places before the passage
+    may begin, so an alignment that costs little enough stays in a band of that width.
     """
     for start in (most, 0):  # a passage taken over as it is needs no alignment
         if np.array_equal(text[start : start + len(passage)], passage):
-            return 0
+            return 0, start
     width = 4 * most + 1
+    edit = 1 << 32  # a cell holds its edits and, below them, where its alignment began
     padded = np.concatenate([text, np.full(len(passage) + width, 2**32 - 1, np.uint32)])
-    steps = np.arange(width)
-    row = np.zeros(width, np.int64)  # place i of the band in row r stands for r + i characters of text
+    steps = np.arange(width) * edit
+    row = np.arange(width)  # place i of the band in row r stands for r + i characters of text
     for r, char in enumerate(passage):
-        row = np.minimum(row + (padded[r : r + width] != char), np.r_[row[1:], 2**30] + 1)
+        row = np.minimum(row + (padded[r : r + width] != char) * edit, np.r_[row[1:], 2**30 * edit] + edit)
         row = np.minimum.accumulate(row - steps) + steps
-        if row.min() > most:
+        if row.min() >= (most + 1) * edit:
             return None
-    return int(row.min())
+    return divmod(int(row.min()), edit)
+
+
+def _times(grams: np.ndarray) -> np.ndarray:
+    """How often each of ``grams`` occurs among them."""
+    _, which, counts = np.unique(grams, return_inverse=True, return_counts=True)
+    return counts[which]
 
 
 class Passages:
@@ -72,16 +81,24 @@ class Passages:
     def __init__(self, items: list[tuple[int, str]], edits: float):
         self.items = [(i, fold(text)) for i, text in items if len(text) >= Q]
         lengths = np.array([len(c) for _, c in self.items], np.int64)
-        # edits are held so low that short passages, too, must share some q-grams
-        self.edits = np.minimum((lengths * edits).astype(np.int64), (lengths - Q) * 7 // (10 * Q))
+        # an edit changes at most Q q-grams, and at least one must be left
+        self.edits = np.minimum((lengths * edits).astype(np.int64), (lengths - Q) // Q)
         self.bound = lengths - Q + 1 - Q * self.edits
         grams = [qgrams(c) for _, c in self.items]
+        self.places = [np.arange(len(g)) for g in grams]
+        for i, gram in enumerate(grams):
+            # a line of dashes would meet every place of another one; the rest is enough, if edits leave some of it
+            single = _times(gram) <= REPEATS
+            if self.bound[i] > (~single).sum():
+                self.bound[i] -= (~single).sum()
+                grams[i], self.places[i] = gram[single], self.places[i][single]
         every = np.concatenate([np.empty(0, np.uint64), *grams])
         order = np.argsort(every, kind="stable")
         self.grams, self.first = np.unique(every[order], return_index=True)
         self.count = np.diff(np.r_[self.first, len(order)])
         self.owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(g)) for g in grams)])[order]
+        self.place = np.concatenate([np.empty(0, np.int64), *self.places])[order]
+        self.reach = 2 * int(lengths.max(initial=0))
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
 
@@ -96,6 +113,13 @@ class Passages:
         known[known == len(self.grams)] = 0
         same = self.grams[known] == grams[at]
         at, known = at[same], known[same]
+        if len(at):  # a passage found within a long run of one character is also found near its ends
+            opens = np.r_[True, (at[1:] != at[:-1] + 1) | (known[1:] != known[:-1])]
+            first = np.flatnonzero(opens)
+            length = np.diff(np.r_[first, len(at)])
+            place = np.arange(len(at)) - np.repeat(first, length)
+            near = (place < self.reach) | (np.repeat(length, length) - place <= self.reach)
+            at, known = at[near], known[near]
         n = self.count[known]
         each = np.repeat(self.first[known] - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum()) if len(n) else np.empty(0, np.int64)
         owner, diagonal = self.owner[each], np.repeat(at, n) - self.place[each]
@@ -113,10 +137,10 @@ class Passages:
                 until = start + most
                 begin = max(0, int(start) - most)
                 passage = self.items[item][1]
-                edits = edits_within(passage, codes[begin : int(start) + len(passage) + 4 * most + 1], most)
-                if edits is not None and (best is None or edits < best["edits"]):
-                    best = {"item_id": self.items[item][0], "start": max(0, int(start)), "edits": edits}
-                    if not edits:
+                met = edits_within(passage, codes[begin : int(start) + len(passage) + 4 * most + 1], most)
+                if met and (best is None or met[0] < best["edits"]):
+                    best = {"item_id": self.items[item][0], "start": begin + met[1], "edits": met[0]}
+                    if not met[0]:
                         break
             if best:
                 found.append(best)
@@ -127,7 +151,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1, block_
     """``docs`` with ``leaks``: the benchmark passages in ``text``, an array of (item_id, start, edits).
 
     ``edits`` is the share of a passage's characters that may differ; case and kinds of
-    white space never count.  Passages of fewer than 7 characters are not searched for.
+    white space never count.  Short passages may have fewer, so that 7 characters in a row
+    stay as they are; those of fewer than 7, or without an id, are not searched for.
     Null and empty texts have no leaks; rows are neither dropped nor merged.  The benchmark
     is read in blocks of about ``block_items`` passages, all in one pass over ``docs``.
     """

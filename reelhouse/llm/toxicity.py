@@ -1,10 +1,13 @@
 """Score texts for toxicity with a weighted finite-state grammar over clauses.
 
-Five transducers read a clause's words: insults, threats, targets, negation and reported
-speech.  Their composition gives the clause one weight: an insult counts less after a
-negation and less in reported speech, more when it has a target; a threat counts only with
-one.  The insults, as word beginnings so that inflected forms match, and the step from
-clause weights to a probability are learned from labelled texts.
+A lexicon turns a clause into word classes: insults, threats, targets, negations and reporting
+verbs.  Each rule of the grammar is a small transducer over these classes.  One reads the
+clause from its end and tells threats that somebody is the target of from others.  The rest
+read it from its beginning, composed into one machine: what follows a negation or a reporting
+verb weighs less, what follows a target more.  A clause weighs what its insults and threats do.
+
+The insults, as word beginnings so that inflected forms match, and the step from clause weights
+to a probability are learned from labelled texts.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -26,9 +30,11 @@ TARGETS = frozenset("you your he she they them these those this du dich ihr euch
 NEGATIONS = frozenset("not no never isn aren wasn nicht kein keine nie nunca jamás jamais aucun pas".split())
 REPORTS = frozenset("said says wrote claimed called quoted sagte schrieb behauptete dijo escribió llamó écrit déclaré".split())
 NEGATED, REPORTED, TARGETED, THREAT = 0.5, 0.5, 1.2, 4.0
+#: How many words a negation reaches, and how far behind a threat its target may stand.
+SCOPE, REACH = 3, 5
 
 CLAUSE = re.compile(r"[.!?;\n]+")
-WORD = re.compile(r"\w+")
+WORD = re.compile(r"\w+n['’]t\b|\w+")
 STEM = range(4, 9)  # lengths of the word beginnings that are learned
 
 
@@ -37,6 +43,65 @@ def stems(word: str) -> list[str]:
     return [word[:k] for k in STEM if k <= len(word)] + [f"{word}$"]
 
 
+CLASSES = ("insult", "threat", "aimed threat", "target", "negation", "report", "other")
+
+
+class Transducer:
+    """For each state and word class: the next state, the class put out, and a factor.
+
+    It starts in state 0.  Where ``rules`` has nothing, the state passes to ``fade`` of it and
+    the class goes through as it is.
+    """
+
+    def __init__(self, states: int, rules: dict[tuple[int, str], tuple[int, str, float]], fade: Iterable[int]) -> None:
+        after = list(fade)
+        self.states = states
+        self.steps = {(s, c): rules.get((s, c), (after[s], c, 1.0)) for s in range(states) for c in CLASSES}
+
+    def then(self, other: Transducer) -> Transducer:
+        """The composition: ``other`` reads what this one puts out."""
+        rules = {}
+        for (mine, read), (after, between, factor) in self.steps.items():
+            for its in range(other.states):
+                its_after, out, its_factor = other.steps[its, between]
+                rules[mine * other.states + its, read] = after * other.states + its_after, out, factor * its_factor
+        count = self.states * other.states
+        return Transducer(count, rules, range(count))
+
+    def read(self, classes: Iterable[str]) -> list[tuple[str, float]]:
+        state, out = 0, []
+        for one in classes:
+            state, put, factor = self.steps[state, one]
+            out.append((put, factor))
+        return out
+
+
+def within(opener: str, length: int, rules: dict[str, tuple[str, float]]) -> Transducer:
+    """Applies ``rules`` (class: class put out, factor) to the next ``length`` words after an ``opener``."""
+    steps = {(s, opener): (length, opener, 1.0) for s in range(length + 1)}
+    steps |= {(s, read): (s - 1, *rule) for s in range(1, length + 1) for read, rule in rules.items()}
+    return Transducer(length + 1, steps, [max(0, s - 1) for s in range(length + 1)])
+
+
+def from_then_on(opener: str, factor: float) -> Transducer:
+    """Gives insults and threats a factor once an ``opener`` has been read."""
+    steps = {(s, opener): (1, opener, 1.0) for s in (0, 1)}
+    steps |= {(1, read): (1, read, factor) for read in ("insult", "aimed threat")}
+    return Transducer(2, steps, (0, 1))
+
+
+#: Read from the clause's end, so that a threat comes after its target.
+AIM = within("target", REACH, {"threat": ("aimed threat", 1.0)})
+GRAMMAR = within("negation", SCOPE, {c: (c, NEGATED) for c in ("insult", "aimed threat")}).then(from_then_on("report", REPORTED)).then(from_then_on("target", TARGETED))
+
+
+def word_class(word: str) -> str:
+    """The class of a word that is no insult."""
+    if word in NEGATIONS or word.endswith(("n't", "n’t")):
+        return "negation"
+    return "threat" if word in THREATS else "target" if word in TARGETS else "report" if word in REPORTS else "other"
+
+
 @dataclass
 class Grammar:
     """Insult weights by stem, and coefficients that turn clause weights into a probability."""
@@ -45,23 +110,11 @@ class Grammar:
     coefficients: np.ndarray = field(default_factory=lambda: np.array([-2.0, 1.0, 0.0, 0.0]))
 
     def clause_weight(self, words: list[str], found: dict[str, float]) -> float:
-        """Reads the clause once; ``found`` has the insults among its words."""
-        total = threat = 0.0
-        targeted = reported = False
-        negated = 0
-        for word in words:
-            negated -= negated > 0
-            if word in found:
-                total += found[word] * (NEGATED if negated else 1.0)
-            elif word in NEGATIONS:
-                negated = 3
-            elif word in THREATS:
-                threat = THREAT * (NEGATED if negated else 1.0)
-            elif word in TARGETS:
-                targeted = True
-            elif word in REPORTS:
-                reported = True
-        return (total * (TARGETED if targeted else 1.0) + threat * targeted) * (REPORTED if reported else 1.0)
+        """What the grammar makes of a clause; ``found`` has the insults among its words."""
+        classes = ["insult" if word in found else word_class(word) for word in words]
+        aimed = [put for put, _ in AIM.read(reversed(classes))][::-1]
+        weights = {"aimed threat": THREAT}
+        return sum(factor * (found[word] if put == "insult" else weights.get(put, 0.0)) for word, (put, factor) in zip(words, GRAMMAR.read(aimed), strict=True))
 
     def features(self, text: str, insults: dict[str, float] | None = None) -> np.ndarray:
         """1, the clause weights' sum, that sum per 100 words, and how many clauses matched."""

@@ -155,3 +155,52 @@ def test_rates_reach_targets(spark):
     weighted = {r.domain: r.n for r in mixed.selectExpr("domain", "rate * tokens as t").groupBy("domain").agg({"t": "sum"}).withColumnRenamed("sum(t)", "n").collect()}
     assert weighted["sea"] == pytest.approx(6000, rel=0.02) and weighted["hill"] == pytest.approx(6000, rel=0.02)
     assert {r.rate for r in mixing.mix_to_targets(docs, labelled.limit(0), {"sea": 1}).collect()} == {1.0}
+
+
+def fewest_edits(passage: str, text: str) -> tuple[int, int]:
+    """(edits, start) of the best place for the passage, by trying every alignment."""
+    row = [(0, i) for i in range(len(text) + 1)]
+    for char in passage:
+        new = [(row[0][0] + 1, row[0][1])]
+        for i, other in enumerate(text):
+            new.append(min((row[i][0] + (other != char), row[i][1]), (row[i + 1][0] + 1, row[i + 1][1]), (new[i][0] + 1, new[i][1])))
+        row = new
+    return min(row)
+
+
+def test_leaks_match_every_alignment():
+    rng = random.Random(11)
+    passages = [(k, words(rng, 14, 500)) for k in range(12)] + [(12, "-" * 60), (13, "made-up table " + "=" * 50 + " of results from the year")]
+    search = leaks.Passages(passages, 0.15)
+    for _ in range(60):
+        item, passage = rng.choice(passages)
+        changed = list(passage)
+        for at in sorted(rng.sample(range(len(changed)), rng.randrange(len(changed) // 6)), reverse=True):
+            changed[at : at + 1] = rng.choice(["", "#", changed[at] + "#"])
+        text = f"{words(rng, 5)} {''.join(changed)} {words(rng, 5)}"
+        found = {leak["item_id"]: (leak["edits"], leak["start"]) for leak in search.find(text)}
+        edits, start = fewest_edits(passage, text)
+        allowed = min(int(len(passage) * 0.15), (len(passage) - 7) // 7)
+        assert (item in found) == (edits <= allowed)
+        if item in found:
+            assert found[item][0] == edits and abs(found[item][1] - start) <= edits
+    assert search.find("-" * 200_000 + " end")[0]["edits"] == 0
+
+
+def test_what_comes_first_decides_what_a_clause_weighs():
+    """All clauses are made up for the test."""
+    grammar = toxicity.Grammar({"idiot$": 1.0})
+    weigh = lambda clause: grammar.clause_weight(toxicity.WORD.findall(clause), {"idiot": 1.0})
+    assert weigh("you idiot") > weigh("idiot you") > weigh("no idiot you") > 0
+    assert weigh("you are an idiot he said") > weigh("he said you are an idiot") > weigh("he said you aren't an idiot")
+    assert weigh("i will kill you") > weigh("i won't kill you") > weigh("you will kill time") == 0
+
+
+def test_mixing_counts_words_and_says_when_targets_are_missed(spark):
+    docs = spark.createDataFrame([(1, "a  b\n\n\nc", "x"), (2, " d ", "y"), (3, None, "z"), (4, "", "z")], "doc_id long, text string, tokens string")
+    labelled = spark.createDataFrame([("a b c", "one"), ("d e f", "two")], "text string, domain string")
+    with pytest.warns(UserWarning, match="off its target"):
+        mixed = mixing.mix_to_targets(docs, labelled, {"one": 0.9, "two": 0.0001})
+        mixed = mixing.fit_rates(mixed.selectExpr("tokens", "array(0.5D, 0.5D) as shares"), [1.0, 0.0])
+    same = mixing.mix_to_targets(docs, labelled, {"three": 1.0})
+    assert {r.doc_id: (r.tokens, r.rate) for r in same.collect()} == {1: (3.0, 1.0), 2: (1.0, 1.0), 3: (0.0, 1.0), 4: (0.0, 1.0)}

@@ -84,3 +84,11 @@ def test_nearest_neighbours_reach_recall(spark):
         order = np.lexsort((np.arange(1500), -exact[q]))
         hits.append(len({r.vec_id for r in mine} & set([i for i in order if i != q][:20])))
     assert np.mean(hits) >= 18 and {r.query_id for r in got} == set(range(0, 1500, 20))
+
+
+def test_a_long_chain_of_hosts_gets_one_verdict(spark):
+    """All hosts are made up; each links to the next, and the last is blocked."""
+    names = [f"h{k}.com" for k in range(30)] + ["bad.net"]
+    rows = [(k, f"http://{name}/", f'<a href="http://{after}/">x</a>') for k, (name, after) in enumerate(zip(names, [*names[1:], "bad.net"], strict=True))]
+    got = host_trust.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [Rule("block", "net")])
+    assert {r.verdict for r in got.collect()} == {"block"}
