@@ -502,6 +502,19 @@ def export_serving_jdbc(spark: SparkSession, raw_dir: str, url: str, table: str
                          for f in SERVING_TITLES.fields])
 
 
+def sync_serving_jdbc(spark: SparkSession, raw_dir: str, url: str, table: str = "SERVING_TITLES",
+                      properties: dict | None = None, special_floats_as_text: bool = False,
+                      text_type: str | None = None) -> DataFrame:
+    """Apply basics revisions to the titles that ``export_serving_jdbc`` left in an external table."""
+    current = tables.build_titles(apply_basics_revisions(spark, raw_dir), clean_ratings(spark, raw_dir))
+    lake.write_side_table(tables.titles_quarantine(current), storage.fresh_dir(spark, "titles_quarantine"))
+    titles = tables.conform_titles(current)
+    jdbc.sync_jdbc(titles, url, table, "tconst", properties, special_floats_as_text, text_type)
+    back = jdbc.read_jdbc_by_ranges(spark, url, table, "tconst", titles, properties=properties, text_type=text_type)
+    return back.select(*[F.col(f.name).cast(f.dataType if f.name != "genres" else "string").alias(f.name)
+                         for f in SERVING_TITLES.fields])
+
+
 def read_raw_dumps(spark: SparkSession, tsv_dir: str) -> DataFrame:
     """The basics dump read from gzip TSV (``title_basics.tsv.gz`` under ``tsv_dir``)."""
     return read_dump(spark, tsv_dir, "title_basics", fmt="tsv")

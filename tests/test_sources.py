@@ -70,3 +70,25 @@ def test_damaged_lines_are_set_aside_with_their_text(spark, scratch):
     assert [tuple(r) for r in good.collect()] == [("1", '"open', "1990"), ("4", None, None), (" 5 ", " a ", None)]
     aside = spark.read.parquet(f"{scratch}/aside").collect()
     assert sorted(map(tuple, aside)) == [(1, "6"), (2, "2\tshort"), (5, "3\tlong\t2000\tx\t")]
+
+
+def test_sync_writes_only_what_differs_and_each_row_once(spark, monkeypatch):
+    url = f"jdbc:derby:memory:sync_{os.getpid()};create=true"
+    schema = "id string, name string, tags array<string>, rating float"
+    before = [("a", "x", ["p", "q"], 1.5), ("b", None, [], float("nan")), ("c", "gone", ["r"], None), ("d", "old", [], 2.0)]
+    after = [*before[:2], ("d", "new", [], 2.0), ("e'", "more", ["s"], 0.1)]
+    jdbc.export_jdbc(spark.createDataFrame(before, schema), url, "ROWS_HERE", special_floats_as_text=True)
+    staged, export = [], jdbc.export_jdbc
+
+    def twice(df, *args, **kwargs):
+        """Stages all rows a second time, as a repeated task would."""
+        staged.append(sorted(r.id for r in df.collect()))
+        export(df.union(df), *args, **kwargs)
+
+    monkeypatch.setattr(jdbc, "export_jdbc", twice)
+    for _ in range(2):
+        jdbc.sync_jdbc(spark.createDataFrame(after, schema), url, "ROWS_HERE", "id", special_floats_as_text=True, text_type="VARCHAR(200)")
+        got = {r.id: (r.name, r.tags, r.rating) for r in jdbc.read_jdbc(spark, url, "ROWS_HERE").collect()}
+        assert got == {"a": ("x", "p,q", "1.5"), "b": (None, "", "NaN"), "d": ("new", "", "2.0"), "e'": ("more", "s", "0.1")}
+        assert jdbc.read_jdbc(spark, url, "ROWS_HERE").count() == 4
+    assert staged == [["c", "d", "e'"], []]
