@@ -14,7 +14,7 @@ import warnings
 from functools import reduce
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +29,12 @@ def domain_shares(docs: DataFrame, labelled: DataFrame, features: int = 1 << 14,
     certainty grows with a text's length; scores are divided such that no text counts for
     more than ``sharpness`` words.
     """
-    steps = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\s+"), HashingTF(inputCol="words", outputCol="features", numFeatures=features)
+    steps = Tokenizer(inputCol="text", outputCol="words"), HashingTF(inputCol="words", outputCol="features", numFeatures=features)
     counted = lambda rows: reduce(lambda df, step: step.transform(df), steps, rows)
     known = labelled.where("domain is not null").select(F.coalesce("text", F.lit("")).alias("text"), "domain")
     index = StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc").fit(known)
     model = NaiveBayes(smoothing=0.1).fit(counted(index.transform(known)).select("label", "features"))
-    tokens = F.size("words").cast("double")
+    tokens = F.size(F.filter("words", lambda word: word != "")).cast("double")
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     scored = model.transform(counted(rows)).select(
         "row", tokens.alias("tokens"), vector_to_array("rawPrediction").alias("raw")

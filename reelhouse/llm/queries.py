@@ -96,16 +96,32 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "tokens", "domain", "rate")
 
 
+#: Columns that the filters below know; all others pass through them packed into one.
+KNOWN = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with unknown columns in one, so that none can clash with what a filter adds."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in KNOWN]
+    return docs.select(*(c for c in docs.columns if c in KNOWN), F.struct(*others).alias("other_columns")) if others else docs
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
+    """The columns of ``docs`` from filtered ``packed`` rows, and those ``added`` to them."""
+    columns = [F.col(c) if c in KNOWN else F.col("other_columns")[c].alias(c) for c in docs.columns if c not in added]
+    return rows.select(*columns, *added)
+
+
 def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that are likelier toxic than not; labels come from ``data_dir``."""
     grammar = toxicity.fit_toxicity(docs, table(spark, data_dir, "labels"))
-    return toxicity.score_toxicity(docs, grammar).where("score < 0.5").select(docs.columns)
+    return unpacked(toxicity.score_toxicity(packed(docs), grammar).where("score < 0.5"), docs)
 
 
 def keep_rare_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves lines found in 10 documents or more only in the first of them; documents left without text go."""
-    kept = repeated_lines.drop_repeated_lines(docs, keep_first=True)
-    return kept.where("n_dropped = 0 or trim(text) <> ''").withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    kept = repeated_lines.drop_repeated_lines(packed(docs), keep_first=True)
+    return unpacked(kept.where("n_dropped = 0 or trim(text) <> ''").withColumn("n_chars", F.char_length("text").cast("long")), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -121,13 +137,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    return leaks.find_leaks(docs, table(spark, data_dir, "benchmark")).where(F.size("leaks") == 0).select(docs.columns)
+    return unpacked(leaks.find_leaks(packed(docs), table(spark, data_dir, "benchmark")).where(F.size("leaks") == 0), docs)
 
 
 def keep_rated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Adds the ``rate`` at which to draw each document; those never to be drawn go."""
+    """Adds the likeliest ``domain`` of each document and the ``rate`` at which to draw it; those never to be drawn go."""
     labelled = labelled_domains(docs, table(spark, data_dir, "labels"))
-    return mixing.mix_to_targets(docs, labelled, DOMAIN_TARGETS).where("rate > 0").drop("tokens")
+    return unpacked(mixing.mix_to_targets(packed(docs), labelled, DOMAIN_TARGETS).where("rate > 0"), docs, "domain", "rate")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 
@@ -92,3 +93,11 @@ def test_a_long_chain_of_hosts_gets_one_verdict(spark):
     rows = [(k, f"http://{name}/", f'<a href="http://{after}/">x</a>') for k, (name, after) in enumerate(zip(names, [*names[1:], "bad.net"], strict=True))]
     got = host_trust.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [Rule("block", "net")])
     assert {r.verdict for r in got.collect()} == {"block"}
+
+
+def test_tags_that_never_close_take_linear_time():
+    """The markup is broken on purpose."""
+    for start in ("<a ", "<script ", "<! ", '<a b="'):
+        began = time.process_time()
+        assert main_content.main_text(f"<p>one two</p>{start * 40_000}", {"p": -0.1}).startswith("one two")
+        assert time.process_time() - began < 5
