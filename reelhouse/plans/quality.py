@@ -132,13 +132,16 @@ def unmatched_ratings(clean_ratings: DataFrame, clean_titles: DataFrame, raw_bas
 
 def profile_columns(dumps: dict[str, DataFrame]) -> DataFrame:
     """One row for every column of the named dumps, all of text columns: missing, empty and
-    distinct values, extremes, whole numbers and the most common value.
+    distinct values, extremes, whole numbers and the most common value.  Columns of an empty
+    dump have a row, too.
 
     Equal values are counted first, so a value that fills a column is no harder than others.
     """
     cells = [df.unpivot([], df.columns, "column_name", "value").withColumn("table_name", F.lit(name)) for name, df in dumps.items()]
     column = ["table_name", "column_name"]
     values = reduce(DataFrame.unionByName, cells).groupBy(*column, "value").agg(F.count(F.lit(1)).alias("n"))
+    nothing = [(name, c, None, 0) for name, df in dumps.items() for c in df.columns]
+    values = values.unionByName(values.sparkSession.createDataFrame(nothing, "table_name string, column_name string, value string, n long"))
     total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
     known = F.col("value").isNotNull()
     profile = values.groupBy(*column).agg(

@@ -7,7 +7,7 @@ import math
 import pytest
 
 from reelhouse import schemas
-from reelhouse.plans import analytics
+from reelhouse.plans import analytics, quality
 
 
 def serving(spark, schema, rows, **defaults):
@@ -71,3 +71,9 @@ def test_type_and_decade_means_are_not_rounded(spark):
 def test_runtime_buckets_part_at_their_bounds(spark, minutes):
     table = movies(spark, *(dict(runtime_minutes=m) for m in minutes), dict(runtime_minutes=None))
     assert [r[2] for r in rows(analytics.runtime_buckets(table))] == [1, 1]
+
+
+def test_columns_of_an_empty_dump_are_profiled(spark):
+    empty = spark.createDataFrame([], "tconst string, name string")
+    rows = quality.profile_columns({"one": empty}).collect()
+    assert {(r.column_name, r.row_count, r.null_count, r.distinct_count, r.top_value, r.top_count) for r in rows} == {("tconst", 0, 0, 0, None, 0), ("name", 0, 0, 0, None, 0)}
