@@ -142,6 +142,10 @@ def titles_per_year_type(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.titles_per_year_type(build_titles(spark, raw_dir))
 
 
+def rating_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.rating_cube(build_titles(spark, raw_dir))
+
+
 def genre_trend_by_decade(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.genre_trend_by_decade(conform_titles(spark, raw_dir))
 

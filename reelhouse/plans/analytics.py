@@ -644,3 +644,36 @@ FROM pairs p JOIN singles sa ON sa.genre = p.genre_a JOIN singles sb ON sb.genre
 FIND_TITLES_BY_GENRE_SQL = with_ctes(SERVING_TITLES_CTES, """
 SELECT tconst, title_type, primary_title, start_year, genres, average_rating, num_votes
 FROM conform_titles WHERE list_contains(genres, 'Film-Noir')""")
+
+
+def rating_cube(lake_titles: DataFrame) -> DataFrame:
+    """Rated titles, mean rating and votes for every combination of type, decade and genre, and all subtotals.
+
+    A column that is summed over is NULL and its ``all_`` flag true; an unknown type or decade
+    is a value of its own.  A title counts once in every row, however many genres it has.
+    """
+    rated = lake_titles.where("has_rating")
+    sums = [F.count("*").alias("n"), F.sum(F.col("average_rating").cast("double")).alias("ratings"), F.coalesce(F.sum("num_votes"), F.lit(0)).alias("votes")]
+    # subtotals are made from few sums, not from titles
+    by_genre = rated.withColumn("genre", F.explode(F.array_distinct("genres"))).groupBy("title_type", "decade", "genre").agg(*sums)
+    whole = rated.groupBy("title_type", "decade").agg(*sums)
+
+    def subtotals(cells: DataFrame, fixed: list[str]) -> DataFrame:
+        sets = [[F.col(c) for c in [*some, *fixed]] for some in (["title_type", "decade"], ["title_type"], ["decade"], [])]
+        flags = [(F.grouping(c) == 1).alias(f"all_{c.removeprefix('title_')}s") for c in ("title_type", "decade")]
+        return cells.groupingSets(sets, "title_type", "decade", *fixed).agg(
+            *flags, F.sum("n").alias("title_count"), (F.sum("ratings") / F.sum("n")).alias("avg_rating"), F.sum("votes").cast("long").alias("total_votes"))
+
+    rows = subtotals(by_genre, ["genre"]).withColumn("all_genres", F.lit(False))
+    rows = rows.unionByName(subtotals(whole, []).withColumns({"genre": F.lit(None).cast("string"), "all_genres": F.lit(True)}))
+    return rows.select("title_type", "decade", "genre", "all_types", "all_decades", "all_genres", "title_count", "avg_rating", "total_votes")
+
+
+_CUBE_SUMS = """count(*) AS title_count, avg(CAST(average_rating AS DOUBLE)) AS avg_rating, CAST(coalesce(sum(num_votes), 0) AS BIGINT) AS total_votes"""
+RATING_CUBE_SQL = with_ctes([*TITLES_CTES, """by_genre AS (
+  SELECT title_type, decade, average_rating, num_votes, unnest(list_distinct(genres)) AS genre FROM build_titles WHERE has_rating)"""], f"""
+SELECT title_type, decade, genre, grouping(title_type) = 1 AS all_types, grouping(decade) = 1 AS all_decades, FALSE AS all_genres, {_CUBE_SUMS}
+FROM by_genre GROUP BY GROUPING SETS ((title_type, decade, genre), (title_type, genre), (decade, genre), (genre))
+UNION ALL
+SELECT title_type, decade, NULL, grouping(title_type) = 1, grouping(decade) = 1, TRUE, {_CUBE_SUMS}
+FROM build_titles WHERE has_rating GROUP BY GROUPING SETS ((title_type, decade), (title_type), (decade), ()) HAVING count(*) > 0""")
