@@ -238,6 +238,10 @@ def votes_velocity_leaders(spark: SparkSession, raw_dir: str) -> DataFrame:
     return feed.votes_velocity_leaders(raw(spark, raw_dir, "rating_feed"))
 
 
+def weekly_top_chart(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return feed.weekly_top_chart(raw(spark, raw_dir, "rating_feed"))
+
+
 def month_end_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
     return feed.month_end_ratings(raw(spark, raw_dir, "rating_feed"))
 

@@ -348,3 +348,44 @@ SELECT tconst, month, arg.rating AS average_rating, arg.votes AS num_votes, arg.
 FROM (SELECT m.tconst, m.month, first(struct_pack(rating := rating, votes := votes, "at" := dumped_at)
         ORDER BY dumped_at DESC, loaded_at DESC, rating DESC, votes DESC NULLS LAST) AS arg
       FROM months m JOIN good g ON g.tconst = m.tconst AND g.dumped_at < m.month + INTERVAL 1 MONTH GROUP BY ALL)"""
+
+
+def weekly_top_chart(feed: DataFrame, k: int = 100, min_votes: int = 1000) -> DataFrame:
+    """The ``k`` best-rated titles of every week, with last week's place and weeks on the chart.
+
+    Weeks start on Monday.  A title stands as its newest snapshot before the week's end says,
+    however old; titles with fewer than ``min_votes`` votes have no place.  Snapshots without a
+    rating from 1 to 10 or without a number of votes don't count.
+    """
+    rating, votes, week = lenient_float("averageRating"), lenient_int("numVotes"), F.date_trunc("week", "dumped_at").cast("date")
+    rows = feed.select("tconst", "dumped_at", "loaded_at", rating.alias("rating"), votes.alias("votes"), week.alias("week"))
+    rows = rows.where("rating between 1 and 10 and votes is not null")
+    newest = rows.groupBy("tconst", "week").agg(F.max(F.struct("dumped_at", "loaded_at", "rating", "votes")).alias("last"))
+    newest = newest.select("tconst", "week", F.col("last.rating").alias("average_rating"), F.col("last.votes").alias("num_votes"))
+    # a standing holds until the week of the title's next snapshot, or to the end
+    until = F.lead("week").over(Window.partitionBy("tconst").orderBy("week"))
+    last_week = F.lit(rows.agg(F.max("week")).first()[0]).cast("date")
+    held = newest.withColumn("until", until).where(F.col("num_votes") >= min_votes)
+    weeks = F.sequence("week", F.coalesce(F.date_sub("until", 7), last_week), F.expr("interval 7 days"))
+    standing = held.select("tconst", "average_rating", "num_votes", F.explode(weeks).alias("week"))
+    place = F.row_number().over(Window.partitionBy("week").orderBy(F.desc("average_rating"), F.desc("num_votes"), "tconst"))
+    chart = standing.withColumn("place", place).where(F.col("place") <= k)
+    own = Window.partitionBy("tconst").orderBy("week")
+    before = F.when(F.lag("week").over(own) == F.date_sub("week", 7), F.lag("place").over(own))
+    return chart.select("week", "place", "tconst", "average_rating", "num_votes", before.alias("last_place"), F.row_number().over(own).alias("weeks_on_chart"))
+
+
+WEEKLY_TOP_CHART_SQL = f"""
+WITH rows_in AS (SELECT * FROM (
+  SELECT tconst, dumped_at, loaded_at, {sql_float('averageRating')} AS average_rating, {sql_int('numVotes')} AS num_votes,
+         CAST(date_trunc('week', dumped_at) AS DATE) AS week FROM rating_feed) WHERE average_rating BETWEEN 1 AND 10 AND num_votes IS NOT NULL),
+weeks AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week FROM rows_in),
+standing AS (
+  SELECT w.week, r.tconst, r.average_rating, r.num_votes FROM weeks w JOIN rows_in r ON r.week <= w.week
+  QUALIFY row_number() OVER (PARTITION BY w.week, r.tconst ORDER BY dumped_at DESC, loaded_at DESC, average_rating DESC, num_votes DESC) = 1),
+chart AS (
+  SELECT *, row_number() OVER (PARTITION BY week ORDER BY average_rating DESC, num_votes DESC, tconst) AS place
+  FROM standing WHERE num_votes >= 1000 QUALIFY place <= 100)
+SELECT c.week, CAST(c.place AS INTEGER) AS place, c.tconst, c.average_rating, c.num_votes, CAST(p.place AS INTEGER) AS last_place,
+       CAST(row_number() OVER (PARTITION BY c.tconst ORDER BY c.week) AS INTEGER) AS weeks_on_chart
+FROM chart c LEFT JOIN chart p ON p.tconst = c.tconst AND p.week = c.week - 7"""
