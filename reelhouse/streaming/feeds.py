@@ -8,24 +8,22 @@ after a stop.  Sinks are exactly-once:
 * ``foreachBatch`` sinks write each micro-batch to a folder named after its batch
   id with overwrite, so a replayed batch replaces its own output and nothing else.
 
-Keyed state lives in Spark's state store where a result needs it: the newest
-snapshot per title is a streaming aggregation of ``max(struct(...))`` and the genre
-rollup keeps per-title state with ``applyInPandasWithState``, so that each batch
-only updates the groups of titles whose newest rating changed.  Distinct-row
-ingest uses the sink table as its state, and daily counts log per-batch partial
-counts; neither drops a row for arriving late.  Results are read back as views.
+The newest snapshot per title is a streaming aggregation of ``max(struct(...))`` in
+Spark's state store.  The genre rollup logs each title's newest snapshot instead, which
+also tells what the title added before, so each batch only updates the groups of titles
+whose newest rating changed.  Distinct-row ingest uses the sink table as its state, and
+daily counts log per-batch partial counts; neither drops a row for arriving late.
+Results are read back as views.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelhouse import schemas
 from reelhouse.functions.parsing import lenient_float, lenient_int
@@ -295,24 +293,8 @@ def read_upserted_titles(spark: SparkSession, titles_path: str) -> DataFrame:
 
 # -- genre / decade rollup kept current -------------------------------------------
 
-CHANGE = T.StructType(
-    [
-        T.StructField("tconst", T.StringType()),
-        T.StructField("had_feed", T.BooleanType()),
-        T.StructField("old_rating", T.StringType()),
-        T.StructField("old_votes", T.StringType()),
-        T.StructField("new_rating", T.StringType()),
-        T.StructField("new_votes", T.StringType()),
-    ]
-)
-TITLE_STATE = T.StructType(
-    [
-        T.StructField("dumped", T.LongType()),
-        T.StructField("loaded", T.LongType()),
-        T.StructField("rating", T.StringType()),
-        T.StructField("votes", T.StringType()),
-    ]
-)
+#: So many batches lie between two folders of the snapshot log that repeat all earlier ones.
+FOLD_EVERY = 16
 ROLLUP_SUMS = T.StructType(
     [
         T.StructField("genre", T.StringType()),
@@ -327,38 +309,32 @@ ROLLUP_SUMS = T.StructType(
 )
 
 
-def _text_key(s):
-    return (0, "") if s is None or (isinstance(s, float) and pd.isna(s)) else (1, s)
-
-
-def _newest_snapshot(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per title: fold new snapshots into the newest one; emit (old, new) on change."""
-    (tconst,) = key
-    old = state.get if state.exists else None
-    best = old
-    best_key = None if old is None else (old[0], old[1], _text_key(old[2]), _text_key(old[3]))
-    for pdf in batches:
-        for d, ld, r, v in zip(pdf["dumped"], pdf["loaded"], pdf["averageRating"], pdf["numVotes"]):
-            r = None if r is None or (isinstance(r, float) and pd.isna(r)) else r
-            v = None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-            k = (int(d), int(ld), _text_key(r), _text_key(v))
-            if best_key is None or k > best_key:
-                best, best_key = (int(d), int(ld), r, v), k
-    if best is None or (old is not None and tuple(old) == tuple(best)):
-        return
-    state.update(best)
-    yield pd.DataFrame(
-        {
-            "tconst": [tconst],
-            "had_feed": [old is not None],
-            "old_rating": [None if old is None else old[2]],
-            "old_votes": [None if old is None else old[3]],
-            "new_rating": [best[2]],
-            "new_votes": [best[3]],
-        }
-    )
+def _newest_before(spark: SparkSession, log_path: str, batch_id: int) -> DataFrame:
+    """The newest snapshot of every title in the batches before ``batch_id``."""
+    first = max(batch_id - 1, 0) // FOLD_EVERY * FOLD_EVERY
+    folders = [f"{log_path}/batch_id={k}" for k in range(first, batch_id)]
+    log = spark.read.schema(NEWEST).parquet(*folders) if folders else spark.createDataFrame([], NEWEST)
+    return log.groupBy("tconst").agg(F.max("s").alias("s"))
+
+
+def newer_snapshots(batch: DataFrame, log_path: str, batch_id: int) -> DataFrame:
+    """(tconst, old, new) for titles whose newest snapshot changes with this batch; logs the batch.
+
+    ``old`` is null for a title that earlier batches didn't have.  Every ``FOLD_EVERY``th
+    folder of the log holds all titles, so that no batch reads more than the last few.
+    """
+    spark = batch.sparkSession
+    newest = batch.groupBy("tconst").agg(F.max(F.struct(*SNAPSHOT)).alias("s"))
+    earlier = _newest_before(spark, log_path, batch_id)
+    if batch_id and batch_id % FOLD_EVERY == 0:
+        newest = newest.unionByName(earlier).groupBy("tconst").agg(F.max("s").alias("s"))
+    folder = f"{log_path}/batch_id={batch_id}"
+    newest.write.mode("overwrite").parquet(folder)
+    new = spark.read.schema(NEWEST).parquet(folder).withColumnRenamed("s", "new")
+    if not batch_id:
+        return new.select("tconst", F.lit(None).cast(NEWEST["s"].dataType).alias("old"), "new")
+    both = new.join(earlier.withColumnRenamed("s", "old"), "tconst", "left")
+    return both.where(F.col("old").isNull() | (F.col("new") > F.col("old"))).select("tconst", "old", "new")
 
 
 def rollup_sums(contrib: DataFrame) -> DataFrame:
@@ -405,54 +381,29 @@ def track_genre_stats(
 ) -> None:
     """Keep the genre/decade rollup of ``titles`` current as newer feed ratings stream in.
 
-    State per title holds its newest feed snapshot.  A batch emits (old, new) pairs
-    only for titles whose newest snapshot changed; their old and new contributions
-    are subtracted and added per (genre element, decade), and the small rollup is
-    rewritten as version ``batch_id``.  Feed ids with no title change nothing.
+    A log beside the rollup holds each title's newest feed snapshot.  Only titles whose
+    newest snapshot changes with a batch are looked up in ``titles``; their old and new
+    contributions are subtracted and added per (genre element, decade), and the small
+    rollup is rewritten as version ``batch_id``.  Feed ids with no title change nothing.
     """
     spark = stream.sparkSession
     base_path = f"{rollup_path}/base"
     base_rollup(titles).write.mode("overwrite").parquet(base_path)
-    timed = stream.select(
-        "tconst",
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', dumped_at)").alias("dumped"),
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', loaded_at)").alias("loaded"),
-        "averageRating",
-        "numVotes",
-    )
-    changes = timed.groupBy("tconst").applyInPandasWithState(
-        _newest_snapshot, CHANGE, TITLE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    # Hash-partitioned on the id and kept for the life of the stream: each batch then
-    # shuffles only its few changed titles to meet it, never the titles table.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lookup = (
-        titles.select("tconst", "genres", "decade", "average_rating", "num_votes")
-        .repartition(partitions, "tconst")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    shown = titles.select("tconst", "genres", "decade", "average_rating", "num_votes")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        joined = batch.repartition(partitions, "tconst").join(lookup, "tconst", "inner")
-        old_rating = F.when(F.col("had_feed"), lenient_float("old_rating")).otherwise(F.col("average_rating"))
-        old_votes = F.when(F.col("had_feed"), lenient_int("old_votes")).otherwise(F.col("num_votes"))
-        olds = joined.select(
-            F.lit(-1).alias("sign"), old_rating.alias("rating"), old_votes.alias("votes"), "genres", "decade"
-        ).where(F.col("rating").isNotNull())
-        news = joined.select(
-            F.lit(1).alias("sign"), lenient_float("new_rating").alias("rating"),
-            lenient_int("new_votes").alias("votes"), "genres", "decade",
-        ).where(F.col("rating").isNotNull())
-        delta = rollup_sums(olds.unionByName(news))
+        joined = newer_snapshots(batch, f"{rollup_path}/newest", batch_id).join(shown, "tconst")
+        first = F.col("old").isNull()
+        old_rating = F.when(first, F.col("average_rating")).otherwise(lenient_float("old.averageRating"))
+        old_votes = F.when(first, F.col("num_votes")).otherwise(lenient_int("old.numVotes"))
+        side = lambda sign, rating, votes: F.struct(F.lit(sign).alias("sign"), rating.alias("rating"), votes.alias("votes"), "genres", "decade")
+        sides = F.array(side(-1, old_rating, old_votes), side(1, lenient_float("new.averageRating"), lenient_int("new.numVotes")))
+        delta = rollup_sums(joined.select(F.inline(sides)).where(F.col("rating").isNotNull()))
         prev_path = base_path if batch_id == 0 else f"{rollup_path}/versions/v={batch_id - 1}"
         prev = spark.read.schema(ROLLUP_SUMS).parquet(prev_path)
         _add_sums(prev, delta).write.mode("overwrite").parquet(f"{rollup_path}/versions/v={batch_id}")
 
-    writer = changes.writeStream.outputMode("append").foreachBatch(apply_batch)
-    try:
-        run_available(writer, checkpoint)
-    finally:
-        lookup.unpersist()
+    run_available(stream.writeStream.foreachBatch(apply_batch), checkpoint)
 
 
 def genre_stats_view(spark: SparkSession, rollup_path: str) -> DataFrame:

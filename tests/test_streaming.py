@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import shutil
@@ -126,6 +127,21 @@ def test_genre_stats_stream_equals_batch_rollup(spark, small_dir, feed_shards, s
     assert multiset(spark_rows(feeds.genre_stats_view(spark, rollup))) == multiset(spark_rows(want))
 
 
+def test_only_titles_with_a_newer_snapshot_change(spark, scratch, monkeypatch):
+    monkeypatch.setattr(feeds, "FOLD_EVERY", 2)
+    day = lambda k: datetime.datetime(2025, 1, k)
+    batches = [[("tt1", 2, "7.0"), ("tt2", 2, "6.0")], [("tt1", 1, "9.0"), ("tt3", 1, None)], [("tt2", 3, "n/a")],
+               [("tt1", 2, "7.0"), ("tt3", 2, "5.0")], [("tt2", 2, "6.0"), ("tt1", 4, "8.0")]]
+    changed = []
+    for k, rows in enumerate(batches):
+        batch = spark.createDataFrame([(t, r, "1", day(d), day(d), "f") for t, d, r in rows], schemas.RATING_FEED)
+        newer = feeds.newer_snapshots(batch, scratch, k)
+        assert "Python" not in newer._jdf.queryExecution().toString()
+        changed.append({(r.tconst, r.old and r.old.averageRating, r.new.averageRating) for r in newer.collect()})
+    assert changed == [{("tt1", None, "7.0"), ("tt2", None, "6.0")}, {("tt3", None, None)}, {("tt2", "6.0", "n/a")},
+                       {("tt3", None, "5.0")}, {("tt1", "7.0", "8.0")}]
+
+
 def test_clean_titles_unaffected_by_empty_revisions(spark, small_dir, scratch):
     basics = jobs.raw(spark, small_dir, "title_basics")
     none = spark.createDataFrame([], schemas.BASICS_REVISIONS)
