@@ -164,15 +164,9 @@ def stage_rating_upsert(spark: SparkSession, lake_dir: str, latest: DataFrame) -
     """Writes down what ``upsert_lake_ratings`` will exchange; returns the partitions."""
     path, parts = f"{lake_dir.rstrip('/')}/titles", list(schemas.TITLES_PARTITIONS)
     before = lake.read_titles(spark, lake_dir)
-    # Only titles the feed mentions can change; compare just those.
-    mentioned = before.join(latest.select("tconst"), "tconst", "left_semi")
-    touched = (
-        feed.changed_titles(mentioned, feed.merge_latest_ratings(mentioned, latest))
-        .select(*parts)
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    rewrite.stage(feed.merge_latest_ratings(_null_safe_semi(before, touched, parts), latest), path, parts, touched)
+    # Only titles the feed mentions can change, and only in what it tells of them.
+    touched = feed.rerated_titles(before, latest).select(*parts).distinct().checkpoint(eager=True)
+    rewrite.stage(feed.merge_latest_ratings(before.where(lake.in_partitions(touched, parts)), latest), path, parts, touched)
     return touched
 
 

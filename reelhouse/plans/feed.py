@@ -88,14 +88,15 @@ def current_ratings(ratings: DataFrame, latest: DataFrame) -> DataFrame:
     return latest.select("tconst", "average_rating", "num_votes").unionByName(ratings.join(latest.select("tconst"), "tconst", "left_anti"))
 
 
-def changed_titles(before: DataFrame, after: DataFrame, key: str = "tconst") -> DataFrame:
-    """Rows of ``after`` whose values differ from the same key in ``before``."""
-    cols = [c for c in after.columns if c != key]
-    b = before.select(key, *[F.col(c).alias(f"__b_{c}") for c in cols])
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(c).eqNullSafe(F.col(f"__b_{c}"))
-    return after.join(b, key, "left").where(~same).select(*after.columns)
+def rerated_titles(lake_titles: DataFrame, latest: DataFrame) -> DataFrame:
+    """The titles that ``merge_latest_ratings`` changes: id and partition.
+
+    Reads only those columns and the ones that a merge sets.
+    """
+    new = latest.select("tconst", F.col("average_rating").alias("__rating"), F.col("num_votes").alias("__votes"))
+    same = (F.col("average_rating").eqNullSafe(F.col("__rating")) & F.col("num_votes").eqNullSafe(F.col("__votes"))
+            & F.col("has_rating").eqNullSafe(F.col("__rating").isNotNull()))
+    return lake_titles.join(new, "tconst").where(~same).select("tconst", *schemas.TITLES_PARTITIONS)
 
 
 def rating_history(feed: DataFrame) -> DataFrame:

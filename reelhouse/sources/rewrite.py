@@ -48,7 +48,7 @@ def stage(rows: DataFrame, path: str, partitions: Sequence[str], touched: DataFr
     """
     spark = rows.sparkSession
     staged = fresh_dir(spark, "exchange")
-    rows.write.parquet(staged)
+    rows.write.option("compression", "zstd").parquet(staged)
     # at most as many values as the table has folders
     filled = {tuple(row) for row in spark.read.schema(rows.schema).parquet(staged).select(*partitions).distinct().collect()}
     emptied = {tuple(row) for row in touched.select(*partitions).distinct().collect()} - filled

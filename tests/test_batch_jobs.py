@@ -173,3 +173,12 @@ def test_serving_overwrite_mode_replaces_instead_of_doubling(spark, small_dir, s
     again = dict(spark_rows(batch.lake_to_serving(spark, lake_dir, "serving_overwrite_test", loc,
                                                       mode="overwrite")))
     assert again == first
+
+
+def test_rerated_titles_are_found_without_reading_their_texts(spark, small_dir, scratch):
+    lake.write_titles(jobs.build_titles(spark, small_dir), scratch)
+    titles, latest = lake.read_titles(spark, scratch), jobs.latest_feed_ratings(spark, small_dir)
+    found = feed.rerated_titles(titles, latest)
+    assert "primary_title" not in found._jdf.queryExecution().executedPlan().toString()
+    want = feed.merge_latest_ratings(titles, latest).subtract(titles).select("tconst")
+    assert multiset(spark_rows(found.select("tconst"))) == multiset(spark_rows(want))
