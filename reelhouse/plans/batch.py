@@ -22,7 +22,7 @@ from reelhouse.plans.tables import (
     EPISODES_CTES,
     with_ctes,
 )
-from reelhouse.sources import lake, releases, rewrite, serving
+from reelhouse.sources import lake, releases, rewrite, serving, storage
 from reelhouse.sources.raw import read_dump
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
@@ -155,9 +155,10 @@ def write_clustered(spark: SparkSession, serving_titles: DataFrame, path: str) -
 
 
 def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose ``cols`` are in ``keys``, a list of a table's partitions."""
     renamed = keys.select(*[F.col(c).alias(f"__k_{c}") for c in cols])
     cond = [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in cols]
-    return df.join(renamed, cond, "left_semi")
+    return df.join(F.broadcast(renamed), cond, "left_semi")
 
 
 def stage_rating_upsert(spark: SparkSession, lake_dir: str, latest: DataFrame) -> DataFrame:
@@ -206,6 +207,10 @@ def refresh_partitions(
     before = lake.read_table(spark, path, schema)
     if within is not None:
         before = before.where(within)
+    # compared, counted and stored below, but made only once
+    made = storage.fresh_dir(spark, "after")
+    lake.write_side_table(after, made)
+    after = lake.read_side_table(spark, made, after.schema)
     changed = revisions.changed_partitions(before, after, parts, candidates).checkpoint(eager=True)
     rewrite.stage(_null_safe_semi(after, changed, parts), path, parts, changed)
     rewrite.finish(spark, path, schema, parts)

@@ -43,3 +43,15 @@ def duckdb_rows(raw_dir: str, sql: str):
 
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
+
+
+def counting(df):
+    """``df`` and an accumulator of how many of its rows were made, repeated work included."""
+    made = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), made

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelhouse import jobs, schemas
 from reelhouse.plans import batch, feed, revisions, tables
 from reelhouse.sources import lake, serving
-from tests.helpers import multiset, spark_rows
+from tests.helpers import counting, multiset, spark_rows
 
 MOVIE = ("movie", "Title", "Title", "0", "1994", None, "90", "Drama")
 
@@ -175,6 +175,15 @@ def test_serving_overwrite_mode_replaces_instead_of_doubling(spark, small_dir, s
     assert again == first
 
 
+def test_refresh_makes_the_new_rows_once(spark, small_dir, scratch):
+    titles = jobs.build_titles(spark, small_dir)
+    lake.write_titles(titles, scratch)
+    after, made = counting(titles.where("decade <> 1990"))
+    changed = batch.refresh_changed_partitions(spark, scratch, after)
+    assert {row.decade for row in changed.collect()} == {1990, None}
+    assert made.value == lake.read_titles(spark, scratch).count()
+
+
 def test_rerated_titles_are_found_without_reading_their_texts(spark, small_dir, scratch):
     lake.write_titles(jobs.build_titles(spark, small_dir), scratch)
     titles, latest = lake.read_titles(spark, scratch), jobs.latest_feed_ratings(spark, small_dir)
