@@ -119,6 +119,7 @@ def title_clusters(lake_titles: DataFrame, k: int = 12, seed: int = 11) -> DataF
         "f_year": F.when(F.col("start_year").between(1870, 2100), F.col("start_year").cast("double")),
     }
     known = lake_titles.select("tconst", F.coalesce("genres", F.array().cast("array<string>")).alias("f_genres"), *(v.alias(c) for c, v in numbers.items()))
+    known = known.checkpoint()  # each step below reads all titles
     spread = known.agg(*(f(c).alias(f"{f.__name__}_{c}") for c in numbers for f in (F.avg, F.stddev))).first()
     scaled = {c: (F.col(c) - F.lit(spread[f"avg_{c}"])) / F.lit(spread[f"stddev_{c}"]) if spread[f"stddev_{c}"] else F.lit(0.0) for c in numbers}
     base = known.withColumns({c: F.coalesce(v, F.lit(0.0)) for c, v in scaled.items()})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelhouse import jobs, schemas
 from reelhouse.functions.text import normalize_text
 from reelhouse.plans import modeling, search, tables
+from tests.helpers import counting
 
 
 def _titles(spark, rows):
@@ -95,3 +96,10 @@ def test_votes_forecast_follows_a_straight_line(spark):
     got = {r.tconst: r for r in modeling.votes_forecast(feed, weeks_ahead=1).collect()}
     assert got["tt1"].forecast_votes == 140 + 70 and abs(got["tt1"].votes_per_day - 10) < 1e-6
     assert got["tt2"].forecast_votes == 50 and got["tt2"].snapshots == 1
+
+
+@pytest.mark.parametrize("learn", [modeling.title_clusters])
+def test_titles_are_built_once_for_all_learning_steps(spark, small_dir, learn):
+    titles, made = counting(jobs.build_titles(spark, small_dir))
+    rows = learn(titles).count()
+    assert made.value == rows > 0
