@@ -71,13 +71,13 @@ def predict_missing_ratings(lake_titles: DataFrame, max_iter: int = 60, max_dept
     """
     rating = F.col("average_rating").cast("double")
     labelled = F.col("has_rating") & ~F.isnan("average_rating") & rating.between(1.0, 10.0)
-    data = _numeric_features(
-        lake_titles.select(
-            "tconst", *FEATURE_COLUMNS,
-            F.when(labelled, rating).alias("label"),
-            F.coalesce(labelled, F.lit(False)).alias("__labelled"),
-        )
-    ).withColumn("is_holdout", F.col("__labelled") & is_holdout_id(F.col("tconst")))
+    fields = lake_titles.select(
+        "tconst", *FEATURE_COLUMNS,
+        F.when(labelled, rating).alias("label"),
+        F.coalesce(labelled, F.lit(False)).alias("__labelled"),
+    )
+    # every stage reads the titles at least once, so they are built once and kept
+    data = _numeric_features(fields.checkpoint()).withColumn("is_holdout", F.col("__labelled") & is_holdout_id(F.col("tconst")))
     train = data.where(F.col("__labelled") & ~F.col("is_holdout"))
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
                        seed=seed, subsamplingRate=0.8, minInstancesPerNode=min_instances, stepSize=step_size)

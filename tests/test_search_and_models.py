@@ -98,7 +98,7 @@ def test_votes_forecast_follows_a_straight_line(spark):
     assert got["tt2"].forecast_votes == 50 and got["tt2"].snapshots == 1
 
 
-@pytest.mark.parametrize("learn", [modeling.title_clusters])
+@pytest.mark.parametrize("learn", [modeling.title_clusters, lambda titles: modeling.predict_missing_ratings(titles, max_iter=2)])
 def test_titles_are_built_once_for_all_learning_steps(spark, small_dir, learn):
     titles, made = counting(jobs.build_titles(spark, small_dir))
     rows = learn(titles).count()
