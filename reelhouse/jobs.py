@@ -368,9 +368,7 @@ def publish_serving_release(spark: SparkSession, raw_dir: str) -> DataFrame:
     database = f"releases_{location.rsplit('-', 1)[-1]}"
     releases.create_release_tables(spark, database, location)
     titles, episodes, first = clean_titles(spark, raw_dir), clean_episodes(spark, raw_dir), clean_ratings(spark, raw_dir)
-    for release, ratings in ((1, first), (2, feed.current_ratings(first, latest_feed_ratings(spark, raw_dir)))):
-        batch.build_release(spark, database, release, tables.build_titles(titles, ratings), tables.build_episodes(episodes, titles, ratings))
-        releases.publish(spark, database, release)
+    batch.publish_rated_releases(spark, database, titles, episodes, [first, feed.current_ratings(first, latest_feed_ratings(spark, raw_dir))])
     return releases.release_totals(spark, database, [1, 2])
 
 

@@ -8,6 +8,7 @@ observations made during the writes, or from the written tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,20 +123,44 @@ def lake_to_serving(spark: SparkSession, lake_dir: str, database: str, location:
     return _counts(spark, [(n, serving.row_count(spark, serving.table_name(database, n))) for n in names])
 
 
-def build_release(spark: SparkSession, database: str, release: int, titles: DataFrame, episodes: DataFrame) -> None:
+def build_release(spark: SparkSession, database: str, release: int, titles: DataFrame, episodes: DataFrame, ordered: bool = False) -> None:
     """Builds all serving tables of one release from lake rows, beside the live ones.
 
-    Rows out of unsigned ranges go to the quarantine tables instead, once each.
+    Rows out of unsigned ranges go to the quarantine tables instead, once each.  For
+    ``ordered`` see ``releases.load_release``.
     """
     for name, key, rejected in (("titles", "tconst", tables.titles_quarantine(titles)), ("episodes", "episode_tconst", tables.episodes_quarantine(episodes))):
         quarantine = serving.table_name(database, f"{name}_quarantine")
         serving.insert(serving.quarantine_rows(rejected, key).subtract(spark.table(quarantine)), spark, quarantine)
-    releases.load_release(spark, database, "titles", release, tables.conform_titles(titles))
-    releases.load_release(spark, database, "episodes", release, tables.conform_episodes(episodes))
+    releases.load_release(spark, database, "titles", release, tables.conform_titles(titles), ordered)
+    releases.load_release(spark, database, "episodes", release, tables.conform_episodes(episodes), ordered)
     loaded = lake.with_empty_types(spark.table(releases.released(database, "titles")).where(F.col("release") == release))
     releases.load_release(spark, database, "genre_decade_stats", release, analytics.genre_decade_stats(loaded))
 
 
+def publish_rated_releases(spark: SparkSession, database: str, titles: DataFrame, episodes: DataFrame, ratings: Sequence[DataFrame]) -> None:
+    """Builds and publishes one release after the other, from 1, each with its own ``ratings``.
+
+    Releases differ in ratings only, which decide neither a row's place nor its order.  So clean
+    titles and episodes are joined with all ratings and put in order once, and kept for all releases.
+    """
+    values = ["average_rating", "num_votes"]
+    rated = reduce(lambda a, b: a.join(b, "tconst", "full"), (r.select("tconst", F.struct(*values).alias(f"r{i}")) for i, r in enumerate(ratings, 1)))
+    every = rated.select("tconst", *(F.struct(*(F.col(f"r{i}.{v}").alias(f"r{i}") for i in range(1, len(ratings) + 1))).alias(v) for v in values))
+    titles, every = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in (titles, every))
+    rows = [lake.sort_for_write(tables.build_titles(titles, every), schemas.TITLES_PARTITIONS, schemas.TITLES_SORT_KEY),
+            lake.sort_for_write(tables.build_episodes(episodes, titles, every), schemas.EPISODES_PARTITIONS, schemas.EPISODES_SORT_KEY)]
+    rows = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in rows]
+    try:
+        for release in range(1, len(ratings) + 1):
+            of_titles, of_episodes = (df.withColumns({v: F.col(f"{v}.r{release}") for v in values}) for df in rows)
+            build_release(spark, database, release, of_titles.withColumn("has_rating", F.col("average_rating").isNotNull()), of_episodes, ordered=True)
+            releases.publish(spark, database, release)
+    finally:
+        for df in (titles, every, *rows):
+            df.unpersist()
+
+
 def lake_roundtrip(spark: SparkSession, titles: DataFrame, path: str) -> DataFrame:
     """Write titles partitioned by (title_type, decade) and read them back by schema."""
     lake.write_partitioned(titles, path, schemas.TITLES_PARTITIONS)

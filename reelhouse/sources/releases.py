@@ -46,13 +46,18 @@ def create_release_tables(spark: SparkSession, database: str, location: str) ->
         spark.sql(f"CREATE VIEW IF NOT EXISTS {serving.table_name(database, name)} AS SELECT {columns} FROM {released(database, name)} WHERE release = {live}")
 
 
-def load_release(spark: SparkSession, database: str, table: str, release: int, rows: DataFrame) -> None:
-    """Replaces ``table`` in one release by ``rows``, in key order.  Other releases stay as they are."""
+def load_release(spark: SparkSession, database: str, table: str, release: int, rows: DataFrame, ordered: bool = False) -> None:
+    """Replaces ``table`` in one release by ``rows``, in key order.  Other releases stay as they are.
+
+    Rows that are ``ordered`` come from ``lake.sort_for_write`` and needn't move again.
+    """
     schema, partitions, sort_key = TABLES[table]
     values = [c for c in schema.names if c not in partitions]
     columns = [*values, *partitions]
     view = f"release_{table}"
-    lake.sort_for_write(rows.select(*columns), partitions, sort_key).createOrReplaceTempView(view)
+    rows = rows.select(*columns)
+    rows = rows.sortWithinPartitions(*partitions, *sort_key) if ordered else lake.sort_for_write(rows, partitions, sort_key)
+    rows.createOrReplaceTempView(view)
     spec = ", ".join([f"release = {int(release)}", *(f"`{p}`" for p in partitions)])
     spark.sql(f"INSERT OVERWRITE {released(database, table)} PARTITION ({spec}) SELECT {', '.join(f'`{c}`' for c in columns)} FROM {view}")
     spark.catalog.dropTempView(view)

@@ -7,9 +7,9 @@ import os
 import pytest
 
 from reelhouse import jobs
-from reelhouse.plans import batch
+from reelhouse.plans import batch, feed, tables
 from reelhouse.sources import releases, storage
-from tests.helpers import multiset, spark_rows
+from tests.helpers import counting, multiset, spark_rows
 from tests.test_daily import Stopped, stop_after
 
 
@@ -43,3 +43,22 @@ def test_releases_switch_as_a_whole(spark, data_dir, monkeypatch):
     assert not spark.table(f"{database}.titles").where("title_type = 'movie'").count()
     releases.publish(spark, database, 1)
     assert live(spark, database) == first
+
+
+def test_releases_with_their_own_ratings_share_titles_and_episodes(spark, data_dir):
+    raw_dir = os.path.join(data_dir, "odd")
+    location = storage.fresh_dir(spark, "releases")
+    database = f"releases_{location[-12:]}"
+    releases.create_release_tables(spark, database, location)
+    titles, episodes = jobs.clean_titles(spark, raw_dir), jobs.clean_episodes(spark, raw_dir)
+    first = jobs.clean_ratings(spark, raw_dir)
+    second = feed.current_ratings(first, jobs.latest_feed_ratings(spark, raw_dir))
+    counted, made = counting(titles)
+    batch.publish_rated_releases(spark, database, counted, episodes, [first, second])
+    assert made.value == titles.count()
+    assert releases.live_release(spark, database) == 2
+    for release, ratings in ((2, second), (1, first)):
+        releases.publish(spark, database, release)
+        stored = live(spark, database)
+        assert stored["titles"] == multiset(spark_rows(tables.conform_titles(tables.build_titles(titles, ratings))))
+        assert stored["episodes"] == multiset(spark_rows(tables.conform_episodes(tables.build_episodes(episodes, titles, ratings))))
