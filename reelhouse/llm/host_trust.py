@@ -69,17 +69,24 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return both.groupBy("src", "dst").agg(F.log1p(F.sum("count")).alias("weight"))
 
 
+#: A task of the spread takes so many links.
+LINKS_PER_TASK = 200_000
+
+
 def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, settled: float = 0.001) -> DataFrame:
     """Personalised PageRank of several kinds at once.
 
     ``edges``: kind, src, dst, weight.  ``seeds``: kind, host, start (sums to 1 in each
     kind).  Returns kind, host, score.  Rounds go on until no further host is reached and
     scores change by no more than ``settled`` in all.  Ranks are checkpointed every third
-    round, so plans stay short and a lost executor costs three rounds at most.
+    round, so plans stay short and a lost executor costs three rounds at most.  Every task of
+    every round leaves files behind, so there are only as many tasks as the links need.
     """
     out = edges.groupBy("kind", "src").agg(F.sum("weight").alias("total"))
     shares = edges.join(out, ["kind", "src"]).select("kind", "src", "dst", (F.col("weight") / F.col("total")).alias("share"))
     shares = shares.checkpoint()
+    tasks = 1 + shares.count() // LINKS_PER_TASK
+    shares, seeds = shares.coalesce(tasks), seeds.coalesce(tasks)
     home = seeds.select("kind", "host", ((1 - damping) * F.col("start")).alias("score"))
     ranks = seeds.withColumnRenamed("start", "score")
     while True:
@@ -88,7 +95,7 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, settled: f
             moved = shares.join(ranks.withColumnRenamed("host", "src"), ["kind", "src"]).select(
                 "kind", F.col("dst").alias("host"), (damping * F.col("share") * F.col("score")).alias("score")
             )
-            ranks = moved.union(home).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+            ranks = moved.union(home).groupBy("kind", "host").agg(F.sum("score").alias("score")).coalesce(tasks)
         ranks = ranks.checkpoint()
         both = ranks.union(before.select("kind", "host", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("change"), F.count("*").alias("times"))
         moved, reached = both.agg(F.sum(F.abs("change")), F.count_if(F.col("times") < 2)).first()

@@ -101,3 +101,17 @@ def test_tags_that_never_close_take_linear_time():
         began = time.process_time()
         assert main_content.main_text(f"<p>one two</p>{start * 40_000}", {"p": -0.1}).startswith("one two")
         assert time.process_time() - began < 5
+
+
+def test_a_small_host_graph_takes_few_tasks(spark):
+    edges = spark.createDataFrame([("allow", f"h{i}.org", f"h{i + 1}.org", 1.0) for i in range(9)], "kind string, src string, dst string, weight double")
+    seeds = spark.createDataFrame([("allow", "h0.org", 1.0)], "kind string, host string, start double")
+    adaptive = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(adaptive)
+    spark.conf.set(adaptive, "false")
+    try:
+        ranks = host_trust.spread(edges, seeds)
+        assert ranks.rdd.getNumPartitions() == 1
+        assert ranks.count() == 10
+    finally:
+        spark.conf.set(adaptive, before)
