@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread_lookup(left: DataFrame, lookup: DataFrame, key: str, spread_by: str, used: DataFrame, parts: int = 32) -> DataFrame:
+def spread_lookup(left: DataFrame, lookup: DataFrame, key: str, spread_by: str, used: DataFrame, parts: int = 32, frequent: int = 1000) -> DataFrame:
     """``left LEFT JOIN lookup USING (key)``, where ``lookup`` has one row per key.
 
-    A plain shuffle join sends every row of one key to one task.  Here a key's rows are
-    dealt to ``parts`` groups by a hash of ``spread_by``, and its lookup row is repeated
-    for each group.  Only lookup rows whose key is in ``used`` (a frame with ``key``) are
-    repeated, so give the keys of ``left`` from a source that is cheap to read.
+    A plain shuffle join sends every row of one key to one task.  Here the rows of a key that
+    has more than ``frequent`` are dealt to ``parts`` groups by a hash of ``spread_by``, and its
+    lookup row is repeated for each group.  Rows are counted in ``used``, a frame with the keys
+    of ``left`` from a source that is cheap to read.  Lookup rows whose key isn't there stay out.
     """
-    wanted = lookup.join(used.select(key).distinct(), key, "left_semi")
-    repeated = wanted.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    dealt = left.withColumn("__part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+    counts = used.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    last = F.when(F.col("__n") > frequent, parts - 1).otherwise(0)
+    repeated = lookup.join(counts, key).withColumn("__part", F.explode(F.sequence(F.lit(0), last))).drop("__n")
+    # at most one key for every ``frequent`` rows
+    often = counts.where(F.col("__n") > frequent).select(key, F.lit(True).alias("__often"))
+    part = F.when(F.col("__often") | F.col(key).isNull(), F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")).otherwise(0)
+    dealt = left.join(F.broadcast(often), key, "left").withColumn("__part", part).drop("__often")
     return dealt.join(repeated, [key, "__part"], "left").drop("__part")

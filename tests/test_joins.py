@@ -12,3 +12,10 @@ def test_spread_lookup_equals_left_join(spark):
     lookup = spark.createDataFrame([("hot", "H"), ("k1", "one"), ("k3", "three"), (None, "null")], "key string, label string")
     got = spread_lookup(left, lookup, "key", "id", used=left).select("id", "key", "label")
     assert multiset(spark_rows(got)) == multiset(spark_rows(left.join(lookup, "key", "left").select("id", "key", "label")))
+
+
+def test_only_frequent_keys_are_dealt_to_groups(spark):
+    left = spark.createDataFrame([(i, "often" if i % 2 else f"k{i % 50}") for i in range(400)], "id int, key string")
+    lookup = spark.createDataFrame([("often", "O"), *((f"k{i}", f"label {i}") for i in range(50))], "key string, label string")
+    got = spread_lookup(left, lookup, "key", "id", used=left, parts=8, frequent=100)
+    assert multiset(spark_rows(got.select("id", "key", "label"))) == multiset(spark_rows(left.join(lookup, "key", "left").select("id", "key", "label")))
