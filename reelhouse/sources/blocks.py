@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +46,12 @@ def index_blocks(spark: SparkSession, path: str, schema: T.StructType, key: str,
 
 def write_blocks(df: DataFrame, path: str, index_path: str, partitions: Sequence[str], sort_key: Sequence[str], block_rows: int) -> DataFrame:
     """Stores ``df`` in key order, in blocks of at most ``block_rows`` rows, and their index beside it."""
-    lake.write_sorted(df, path, partitions, sort_key, block_rows=block_rows)
+    # the sort reads its rows twice, first to find the ranges
+    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lake.write_sorted(rows, path, partitions, sort_key, block_rows=block_rows)
+    finally:
+        rows.unpersist()
     index_blocks(df.sparkSession, path, df.schema, sort_key[0], block_rows).write.mode("overwrite").parquet(index_path)
     return read_index(df.sparkSession, index_path)
 
