@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from reelhouse import jobs
+from reelhouse import jobs, schemas
 from reelhouse.plans import batch, feed, tables
 from reelhouse.sources import releases, storage
 from tests.helpers import counting, multiset, spark_rows
@@ -45,17 +45,19 @@ def test_releases_switch_as_a_whole(spark, data_dir, monkeypatch):
     assert live(spark, database) == first
 
 
-def test_releases_with_their_own_ratings_share_titles_and_episodes(spark, data_dir):
-    raw_dir = os.path.join(data_dir, "odd")
+def test_releases_with_their_own_ratings_share_titles_and_episodes(spark):
     location = storage.fresh_dir(spark, "releases")
     database = f"releases_{location[-12:]}"
     releases.create_release_tables(spark, database, location)
-    titles, episodes = jobs.clean_titles(spark, raw_dir), jobs.clean_episodes(spark, raw_dir)
-    first = jobs.clean_ratings(spark, raw_dir)
-    second = feed.current_ratings(first, jobs.latest_feed_ratings(spark, raw_dir))
+    basics = [("tt1", "tvSeries", "S", "S", "0", "1994", None, None, "Drama"), ("tt2", "tvEpisode", "E", "E", "0", "1995", None, "30", "Drama"),
+              ("tt3", "movie", "M", "M", "0", None, None, "90", None), ("tt4", None, "N", None, None, "2001", None, None, "Crime,Drama")]
+    titles = tables.clean_titles(spark.createDataFrame(basics, schemas.RAW_BASICS))
+    episodes = tables.clean_episodes(spark.createDataFrame([("tt2", "tt1", "1", "1"), ("tt9", "tt8", "1", None)], schemas.RAW_EPISODES))
+    first = tables.clean_ratings(spark.createDataFrame([("tt1", "7.5", "10"), ("tt2", "6.0", "5"), ("tt9", "5.0", "3")], schemas.RAW_RATINGS))
+    second = spark.createDataFrame([("tt1", 8.0, 20), ("tt2", None, None), ("tt3", 4.0, -1), ("tt4", 3.0, 2)], first.schema)
     counted, made = counting(titles)
     batch.publish_rated_releases(spark, database, counted, episodes, [first, second])
-    assert made.value == titles.count()
+    assert made.value == len(basics)
     assert releases.live_release(spark, database) == 2
     for release, ratings in ((2, second), (1, first)):
         releases.publish(spark, database, release)
