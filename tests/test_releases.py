@@ -7,7 +7,7 @@ import os
 import pytest
 
 from reelhouse import jobs, schemas
-from reelhouse.plans import batch, feed, tables
+from reelhouse.plans import batch, tables
 from reelhouse.sources import releases, storage
 from tests.helpers import counting, multiset, spark_rows
 from tests.test_daily import Stopped, stop_after
