@@ -130,22 +130,16 @@ def unmatched_ratings(clean_ratings: DataFrame, clean_titles: DataFrame, raw_bas
     )
 
 
-def profile_columns(dumps: dict[str, DataFrame]) -> DataFrame:
-    """One row for every column of the named dumps, all of text columns: missing, empty and
-    distinct values, extremes, whole numbers and the most common value.  Columns of an empty
-    dump have a row, too.
+def profile_column(dump: DataFrame, table_name: str, column: str) -> DataFrame:
+    """The profile of one text column; an empty dump has a row, too.
 
-    Equal values are counted first, so a value that fills a column is no harder than others.
+    Equal values are counted first, so a value that fills the column is no harder than others.
     """
-    cells = [df.unpivot([], df.columns, "column_name", "value").withColumn("table_name", F.lit(name)) for name, df in dumps.items()]
-    column = ["table_name", "column_name"]
-    values = reduce(DataFrame.unionByName, cells).groupBy(*column, "value").agg(F.count(F.lit(1)).alias("n"))
-    nothing = [(name, c, None, 0) for name, df in dumps.items() for c in df.columns]
-    values = values.unionByName(values.sparkSession.createDataFrame(nothing, "table_name string, column_name string, value string, n long"))
+    values = dump.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
     total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
     known = F.col("value").isNotNull()
-    profile = values.groupBy(*column).agg(
-        F.sum("n").cast("long").alias("row_count"),
+    profile = values.agg(
+        total(F.lit(True)).alias("row_count"),
         total(~known).alias("null_count"),
         total(F.col("value") == "").alias("empty_count"),
         F.count("value").alias("distinct_count"),
@@ -155,7 +149,20 @@ def profile_columns(dumps: dict[str, DataFrame]) -> DataFrame:
         total(lenient_int("value").isNotNull()).alias("integer_count"),
         F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "value"))).alias("top"),
     )
-    return profile.select("*", F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.n"), F.lit(0)).cast("long").alias("top_count")).drop("top")
+    return profile.select(
+        F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), *(c for c in profile.columns if c != "top"),
+        F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.n"), F.lit(0)).cast("long").alias("top_count"),
+    )
+
+
+def profile_columns(dumps: dict[str, DataFrame]) -> DataFrame:
+    """One row for every column of the named dumps, all of text columns: missing, empty and
+    distinct values, extremes, whole numbers and the most common value.
+
+    Each column is read and counted by itself, so a task holds values of one column only and
+    none are sorted.
+    """
+    return reduce(DataFrame.unionByName, (profile_column(df, name, c) for name, df in dumps.items() for c in df.columns))
 
 
 # ---------------------------------------------------------------------------

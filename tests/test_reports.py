@@ -77,3 +77,8 @@ def test_columns_of_an_empty_dump_are_profiled(spark):
     empty = spark.createDataFrame([], "tconst string, name string")
     rows = quality.profile_columns({"one": empty}).collect()
     assert {(r.column_name, r.row_count, r.null_count, r.distinct_count, r.top_value, r.top_count) for r in rows} == {("tconst", 0, 0, 0, None, 0), ("name", 0, 0, 0, None, 0)}
+
+
+def test_values_are_profiled_without_sorting_them(spark):
+    plan = quality.profile_columns({"one": spark.createDataFrame([("a", "b")], "tconst string, name string")})._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" not in plan
