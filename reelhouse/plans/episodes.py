@@ -15,12 +15,21 @@ from reelhouse.plans.tables import EPISODES_CTES, with_ctes
 from reelhouse.sources import lake, serving
 
 
-def store_by_id(rows: DataFrame, database: str, table: str, location: str, buckets: int = 64) -> None:
+def default_buckets(spark: SparkSession) -> int:
+    """As many as a shuffle has partitions: rows just grouped by id are stored, and looked up, without another."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def store_by_id(rows: DataFrame, database: str, table: str, location: str, buckets: int | None = None) -> None:
     """Stores ``rows`` as a catalog table with one file for each bucket of ``tconst``."""
-    spark = rows.sparkSession
+    spark, buckets = rows.sparkSession, buckets or default_buckets(rows.sparkSession)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
-    dealt = rows.repartition(buckets, "tconst")
-    dealt.write.bucketBy(buckets, "tconst").sortBy("tconst").mode("overwrite").option("path", f"{location}/{table}").saveAsTable(serving.table_name(database, table))
+    deal_by_id(rows, buckets).write.bucketBy(buckets, "tconst").sortBy("tconst").mode("overwrite").option("path", f"{location}/{table}").saveAsTable(serving.table_name(database, table))
+
+
+def deal_by_id(rows: DataFrame, buckets: int) -> DataFrame:
+    """One task for each bucket.  Spark leaves this shuffle out if ``rows`` are dealt so already."""
+    return rows.repartition(buckets, "tconst")
 
 
 def look_up(episodes: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:

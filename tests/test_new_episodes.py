@@ -51,3 +51,9 @@ def test_lookup_moves_no_stored_row(spark, scratch):
                     break
                 assert "Exchange" not in line
         assert "SortMergeJoin" in joined
+
+
+def test_clean_titles_move_once_to_be_stored_by_id(spark, data_dir):
+    titles = jobs.clean_titles(spark, os.path.join(data_dir, "odd"))
+    plan = episodes.deal_by_id(titles, episodes.default_buckets(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
