@@ -43,7 +43,8 @@ def finish_rewrites(spark: SparkSession, lake_dir: str) -> None:
 def raw_to_lake(spark: SparkSession, raw_dir: str, lake_dir: str, raw_format: str = "parquet") -> DataFrame:
     """Read the three dumps, clean and join them, write the titles and episodes lake.
 
-    Titles are partitioned by (title_type, decade), episodes by decade; each write
+    Titles are partitioned by (title_type, decade), episodes by decade, both in the order of
+    the serving tables; each write
     replaces only the partitions present in the new data, after any unfinished
     exchange of an earlier job.  Damaged lines of TSV dumps go to ``damaged_lines`` in the
     lake.  Cleaned titles and
@@ -56,9 +57,9 @@ def raw_to_lake(spark: SparkSession, raw_dir: str, lake_dir: str, raw_format: st
     titles = tables.clean_titles(basics).persist(StorageLevel.MEMORY_AND_DISK)
     rated = tables.clean_ratings(ratings).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_titles = lake.write_titles(tables.build_titles(titles, rated), lake_dir)
+        n_titles = lake.write_titles(tables.build_titles(titles, rated), lake_dir, sort_key=schemas.TITLES_SORT_KEY)
         n_episodes = lake.write_episodes(
-            tables.build_episodes(tables.clean_episodes(episodes), titles, rated), lake_dir
+            tables.build_episodes(tables.clean_episodes(episodes), titles, rated), lake_dir, sort_key=schemas.EPISODES_SORT_KEY
         )
     finally:
         titles.unpersist()

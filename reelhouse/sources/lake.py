@@ -15,7 +15,8 @@ as the default partition folder, read back as NULL.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,6 +26,18 @@ from pyspark.sql import types as T
 from reelhouse import schemas
 
 
+@contextmanager
+def small_reads(spark: SparkSession, size: str = "32m") -> Iterator[None]:
+    """Lets each task read at most ``size`` of files, for writes that sort rows in the tasks that read them."""
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -34,25 +47,35 @@ def write_partitioned(
     max_records_per_file: int = 5_000_000,
     counter: Observation | None = None,
     file_column: str | None = None,
+    sort_key: Sequence[str] | None = None,
+    together: bool = False,
 ) -> None:
     """Write ``df`` as Snappy Parquet partitioned by ``partitions``.
 
     With ``replace_partitions`` an overwrite replaces only partitions present in
     ``df``; otherwise it replaces the whole table.  ``counter`` observes ``rows``, after
     the shuffle, whose tasks may run twice.  With ``file_column``, which isn't stored,
-    rows of a partition that have the same value there go to one file.
+    rows of a partition that have the same value there go to one file.  With ``sort_key`` every
+    file has a range of it, in order.  ``together`` says that ``df`` comes from files of one
+    partition each, so that its rows needn't move.
     """
-    dealt = df.repartition(*partitions, file_column).drop(file_column) if file_column else df.hint("rebalance", *partitions)
+    if file_column:
+        dealt = df.repartition(*partitions, file_column).drop(file_column)
+    elif sort_key:
+        dealt = sort_for_write(df, partitions, sort_key)
+    else:
+        dealt = df if together else df.hint("rebalance", *partitions)
     if counter:
         dealt = dealt.observe(counter, F.count(F.lit(1)).alias("rows"))
-    (
-        dealt.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic" if replace_partitions else "static")
-        .option("compression", "snappy")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+    with small_reads(df.sparkSession) if together else nullcontext():
+        (
+            dealt.write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic" if replace_partitions else "static")
+            .option("compression", "snappy")
+            .option("maxRecordsPerFile", max_records_per_file)
+            .partitionBy(*partitions)
+            .parquet(path)
+        )
 
 
 def write_counted(df: DataFrame, path: str, partitions: Sequence[str], **kwargs) -> int:

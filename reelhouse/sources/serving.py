@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import schemas
-from reelhouse.sources.lake import sort_for_write, with_empty_types
+from reelhouse.sources.lake import small_reads, with_empty_types
 
 QUARANTINE = T.StructType(
     [
@@ -64,8 +64,13 @@ def insert(df: DataFrame, spark: SparkSession, table: str, overwrite: bool = Fal
 
 def load_sorted(df: DataFrame, spark: SparkSession, table: str, partitions, sort_key,
                 overwrite: bool = False) -> None:
-    """Append (or, with ``overwrite``, replace) rows stored in partition and sort-key order."""
-    insert(sort_for_write(df, partitions, sort_key), spark, table, overwrite=overwrite)
+    """Append (or, with ``overwrite``, replace) rows read from a lake table with the same partitions.
+
+    Every lake file holds rows of one partition, so they are put in sort-key order where they
+    are read.  Ranges of the key are as far apart in the serving files as in the lake's.
+    """
+    with small_reads(df.sparkSession):
+        insert(df.sortWithinPartitions(*partitions, *sort_key), spark, table, overwrite=overwrite)
 
 
 def replace_rollup(stats: DataFrame, spark: SparkSession, table: str) -> None:

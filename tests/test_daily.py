@@ -109,3 +109,12 @@ def test_second_daily_refresh_rewrites_nothing(spark, refreshed):
     quarantined = spark.table(serving.table_name(database, "titles_quarantine")).count()
     assert multiset(spark_rows(run())) == first and files(lake_dir) == before
     assert spark.table(serving.table_name(database, "titles_quarantine")).count() == quarantined
+
+
+def test_serving_load_moves_no_lake_row(spark, scratch, monkeypatch):
+    loaded = []
+    monkeypatch.setattr(serving, "insert", lambda df, *_, **__: loaded.append(df))
+    rows = spark.createDataFrame([(2, "a"), (1, "a"), (3, "b")], "id long, kind string")
+    lake.write_partitioned(rows, f"{scratch}/rows", ["kind"])
+    serving.load_sorted(lake.read_table(spark, f"{scratch}/rows", rows.schema), spark, "rows", ["kind"], ["id"])
+    assert "Exchange" not in loaded[0]._jdf.queryExecution().executedPlan().toString()

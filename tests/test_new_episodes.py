@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import os
 
-from reelhouse import jobs
-from reelhouse.plans import episodes
+from reelhouse import jobs, schemas
+from reelhouse.plans import episodes, tables
 from reelhouse.sources import lake, storage
 from tests.helpers import multiset, spark_rows
 from tests.test_daily import files
@@ -53,7 +53,7 @@ def test_lookup_moves_no_stored_row(spark, scratch):
         assert "SortMergeJoin" in joined
 
 
-def test_clean_titles_move_once_to_be_stored_by_id(spark, data_dir):
-    titles = jobs.clean_titles(spark, os.path.join(data_dir, "odd"))
+def test_clean_titles_move_once_to_be_stored_by_id(spark):
+    titles = tables.clean_titles(spark.createDataFrame([("tt1", *["1"] * 8)], schemas.RAW_BASICS))
     plan = episodes.deal_by_id(titles, episodes.default_buckets(spark))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
