@@ -1,4 +1,4 @@
-"""Lookup joins that stay balanced when a few keys carry a large share of the rows."""
+"""Joins that stay balanced when a few keys carry a large share of the rows, or that move few rows."""
 
 from __future__ import annotations
 
@@ -22,3 +22,17 @@ def spread_lookup(left: DataFrame, lookup: DataFrame, key: str, spread_by: str,
     part = F.when(F.col("__often") | F.col(key).isNull(), F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")).otherwise(0)
     dealt = left.join(F.broadcast(often), key, "left").withColumn("__part", part).drop("__often")
     return dealt.join(repeated, [key, "__part"], "left").drop("__part")
+
+
+def split_by_match(rows: DataFrame, keys: DataFrame, key: str, slots: int = 1 << 26) -> tuple[DataFrame, DataFrame]:
+    """(rows whose ``key`` may be in ``keys``, rows whose ``key`` surely isn't), neither of them moved.
+
+    Every task gets one bit for each of ``slots`` hashes, however many keys there are.  Rows that
+    may match still need an exact join, which then moves no others.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(slots))
+    bit = "cast(__slot & 63 as int)"
+    words = keys.select(slot.alias("__slot")).groupBy(F.shiftright("__slot", 6).alias("__word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("__bits"))
+    marked = rows.withColumn("__slot", slot).withColumn("__word", F.shiftright("__slot", 6)).join(F.broadcast(words), "__word", "left")
+    may = F.coalesce(F.expr(f"(shiftright(__bits, {bit}) & 1L) = 1L"), F.lit(False))
+    return marked.where(may).select(*rows.columns), marked.where(~may).select(*rows.columns)

@@ -23,7 +23,7 @@ from reelhouse.plans.tables import (
     EPISODES_CTES,
     with_ctes,
 )
-from reelhouse.sources import lake, releases, rewrite, serving, storage
+from reelhouse.sources import lake, releases, rewrite, serving
 from reelhouse.sources.raw import read_dump
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
@@ -180,13 +180,6 @@ def write_clustered(spark: SparkSession, serving_titles: DataFrame, path: str) -
     return lake.with_empty_types(layout)
 
 
-def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose ``cols`` are in ``keys``, a list of a table's partitions."""
-    renamed = keys.select(*[F.col(c).alias(f"__k_{c}") for c in cols])
-    cond = [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in cols]
-    return df.join(F.broadcast(renamed), cond, "left_semi")
-
-
 def stage_rating_upsert(spark: SparkSession, lake_dir: str, latest: DataFrame) -> DataFrame:
     """Writes down what ``upsert_lake_ratings`` will exchange; returns the partitions."""
     path, parts = f"{lake_dir.rstrip('/')}/titles", list(schemas.TITLES_PARTITIONS)
@@ -218,13 +211,15 @@ def refresh_partitions(
     after: DataFrame,
     candidates: DataFrame | None = None,
     within: Column | None = None,
+    unmoved: DataFrame | None = None,
 ) -> DataFrame:
     """Bring the partitioned table at ``path`` to ``after``, rewriting only partitions
     whose rows change.
 
     A partition changes when its multiset of rows differs; ``candidates`` (ids whose
     rows may differ) limits the comparison to those ids.  ``within``, a condition on partition columns,
-    says which partitions ``after`` covers; others aren't read.  Partitions left with no
+    says which partitions ``after`` covers; others aren't read.  ``unmoved`` are further rows of
+    ``after`` that stay where they are in the table.  Partitions left with no
     rows are emptied.  Returns one row per changed partition with counts before and
     after.  Running it again with the same ``after`` changes nothing.
     """
@@ -234,11 +229,10 @@ def refresh_partitions(
     if within is not None:
         before = before.where(within)
     # compared, counted and stored below, but made only once
-    made = storage.fresh_dir(spark, "after")
-    lake.write_side_table(after, made)
-    after = lake.read_side_table(spark, made, after.schema)
+    made = rewrite.store(after, parts, unmoved)
+    after = lake.read_table(spark, made, schema)
     changed = revisions.changed_partitions(before, after, parts, candidates).checkpoint(eager=True)
-    rewrite.stage(_null_safe_semi(after, changed, parts), path, parts, changed)
+    rewrite.stage_stored(made, schema, path, parts, changed)
     rewrite.finish(spark, path, schema, parts)
     return changed
 

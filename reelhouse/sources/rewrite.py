@@ -10,16 +10,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import schemas
 from reelhouse.sources import lake
 from reelhouse.sources.storage import fresh_dir, path_exists
 
-#: Where the new rows are, the values that name each partition to be emptied, and whether rows say which file is theirs.
-NOTE = "staged string, emptied array<array<string>>, dealt boolean"
+#: Where the new rows are, the values that name each partition to be emptied, whether rows say which file is theirs,
+#: and the values that name each partition to be filled.
+NOTE = "staged string, emptied array<array<string>>, dealt boolean, filled array<array<string>>"
 #: A column of staged rows that have a file each within their partition.
 FILE = "__file"
 
@@ -40,20 +43,51 @@ def _note_of(path: str) -> str:
     return f"{path.rstrip('/')}/_exchange"
 
 
-def stage(rows: DataFrame, path: str, partitions: Sequence[str], touched: DataFrame) -> None:
+def store(rows: DataFrame, partitions: Sequence[str], unmoved: DataFrame | None = None) -> str:
+    """Writes rows that may become content of a table, apart by partition, and returns the folder.
+
+    ``unmoved`` are further rows, read from files of one partition each, which needn't be gathered.
+    """
+    folder = fresh_dir(rows.sparkSession, "exchange")
+    write = lambda part: part.write.mode("append").option("compression", "zstd").partitionBy(*partitions).parquet(folder)
+    write(rows.hint("rebalance", *partitions))
+    if unmoved is not None:
+        with lake.small_reads(unmoved.sparkSession):
+            write(unmoved)
+    return folder
+
+
+def stage(rows: DataFrame, path: str, partitions: Sequence[str], touched: DataFrame, unmoved: DataFrame | None = None) -> None:
     """Writes ``rows`` down as the new content of the partitions ``touched``, which don't change yet.
 
     ``rows`` may come from the table itself.  A touched partition without rows will be emptied.
     Rows of a partition that have the same ``FILE``, if there is that column, go to one file.
+    For ``unmoved`` see ``store``.
     """
-    spark = rows.sparkSession
-    staged = fresh_dir(spark, "exchange")
-    rows.write.option("compression", "zstd").parquet(staged)
-    # at most as many values as the table has folders
-    filled = {tuple(row) for row in spark.read.schema(rows.schema).parquet(staged).select(*partitions).distinct().collect()}
-    emptied = {tuple(row) for row in touched.select(*partitions).distinct().collect()} - filled
-    values = [[None if value is None else str(value) for value in partition] for partition in emptied]
-    write_note(spark, _note_of(path), [(staged if filled else None, values, FILE in rows.columns)], NOTE)
+    if FILE in rows.columns:
+        staged = fresh_dir(rows.sparkSession, "exchange")
+        rows.write.option("compression", "zstd").parquet(staged)
+    else:
+        staged = store(rows, partitions, unmoved)
+    stage_stored(staged, rows.schema, path, partitions, touched)
+
+
+def _named(rows: DataFrame, partitions: Sequence[str]) -> set[tuple[str | None, ...]]:
+    """The partitions of ``rows`` as folders name them; at most as many as the table has."""
+    # an empty text is stored as NULL
+    return {tuple(None if value is None or value == "" else str(value) for value in row) for row in rows.select(*partitions).distinct().collect()}
+
+
+def stage_stored(staged: str, schema: T.StructType, path: str, partitions: Sequence[str], touched: DataFrame) -> None:
+    """As ``stage``, with rows that are in the folder ``staged`` already; those of other partitions stay out."""
+    spark = touched.sparkSession
+    places = _named(touched, partitions)
+    filled = places & _named(spark.read.schema(schema).parquet(staged), partitions)
+    write_note(spark, _note_of(path), [(staged if filled else None, _listed(places - filled), FILE in schema.names, _listed(filled))], NOTE)
+
+
+def _listed(places: set[tuple[str | None, ...]]) -> list[list[str | None]]:
+    return sorted(map(list, places), key=str)
 
 
 def finish(spark: SparkSession, path: str, schema: T.StructType, partitions: Sequence[str]) -> None:
@@ -61,7 +95,9 @@ def finish(spark: SparkSession, path: str, schema: T.StructType, partitions: Seq
     for note in read_note(spark, _note_of(path), NOTE):
         if note.staged:
             staged = T.StructType([*schema.fields, T.StructField(FILE, T.IntegerType())]) if note.dealt else schema
-            lake.write_partitioned(lake.read_table(spark, note.staged, staged), path, partitions, **({"file_column": FILE, "max_records_per_file": 0} if note.dealt else {}))
+            one = lambda values: reduce(Column.__and__, (F.col(p).cast("string").eqNullSafe(F.lit(v)) for p, v in zip(partitions, values, strict=True)))
+            rows = lake.read_table(spark, note.staged, staged).where(reduce(Column.__or__, map(one, note.filled)))
+            lake.write_partitioned(rows, path, partitions, **({"file_column": FILE, "max_records_per_file": 0} if note.dealt else {"together": True}))
         empty_partitions(spark, path, schema, partitions, note.emptied)
         write_note(spark, _note_of(path), [], NOTE)
 

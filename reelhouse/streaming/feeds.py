@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from reelhouse import schemas
 from reelhouse.functions.parsing import lenient_float, lenient_int
 from reelhouse.operators.dedup import keep_one_per_key
+from reelhouse.operators.joins import split_by_match
 from reelhouse.plans.feed import LATEST_FEED_CTE
 from reelhouse.plans.batch import refresh_partitions
 from reelhouse.plans.tables import TITLES_CTES, sql_float, sql_int, type_basics, valid_basics, with_ctes
@@ -279,9 +280,10 @@ def upsert_revisions(stream: DataFrame, raw_basics: DataFrame, titles_path: str,
         places = list(schemas.TITLES_PARTITIONS)
         left = table.select("tconst", *places).join(changes.select("tconst"), "tconst", "left_semi").select(places)
         touched = in_partitions(left.union(revised.select(places)), places)
-        after = table.where(touched).join(changes.select("tconst"), "tconst", "left_anti").unionByName(revised)
+        known, others = split_by_match(table.where(touched), changes, "tconst")
+        after = known.join(changes.select("tconst"), "tconst", "left_anti").unionByName(revised)
         refresh_partitions(spark, titles_path, schemas.CLEAN_TITLES, schemas.TITLES_PARTITIONS, after,
-                           candidates=changes.select("tconst"), within=touched)
+                           candidates=changes.select("tconst"), within=touched, unmoved=others)
         changes.unpersist()
 
     run_available(last.writeStream.outputMode("update").foreachBatch(apply_batch), checkpoint)

@@ -118,3 +118,14 @@ def test_serving_load_moves_no_lake_row(spark, scratch, monkeypatch):
     lake.write_partitioned(rows, f"{scratch}/rows", ["kind"])
     serving.load_sorted(lake.read_table(spark, f"{scratch}/rows", rows.schema), spark, "rows", ["kind"], ["id"])
     assert "Exchange" not in loaded[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_staged_unmoved_fill_their_partitions(spark, scratch):
+    path, parts = f"{scratch}/titles", ["kind"]
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, "b")], "id long, kind string")
+    lake.write_partitioned(rows, path, parts)
+    stored = lake.read_table(spark, path, rows.schema)
+    new = spark.createDataFrame([(11, "a"), (13, "")], "id long, kind string")
+    rewrite.stage(new, path, parts, stored.where("id <> 4").select("kind"), unmoved=stored.where("id = 2"))
+    rewrite.finish(spark, path, rows.schema, parts)
+    assert multiset(spark_rows(stored.sparkSession.read.schema(rows.schema).parquet(path).select("id", "kind"))) == multiset([(2, "a"), (11, "a"), (13, None), (4, "b")])
