@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
+from reelhouse.operators.joins import split_by_match
 from reelhouse.plans import analytics, feed, revisions, tables
 from reelhouse.plans.tables import (
     BUILD_TITLES_CTE,
@@ -186,7 +187,8 @@ def stage_rating_upsert(spark: SparkSession, lake_dir: str, latest: DataFrame) -
     before = lake.read_titles(spark, lake_dir)
     # Only titles the feed mentions can change, and only in what it tells of them.
     touched = feed.rerated_titles(before, latest).select(*parts).distinct().checkpoint(eager=True)
-    rewrite.stage(feed.merge_latest_ratings(before.where(lake.in_partitions(touched, parts)), latest), path, parts, touched)
+    known, others = split_by_match(before.where(lake.in_partitions(touched, parts)), latest, "tconst")
+    rewrite.stage(feed.merge_latest_ratings(known, latest), path, parts, touched, unmoved=others)
     return touched
 
 
