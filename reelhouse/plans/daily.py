@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import schemas
-from reelhouse.operators.joins import spread_lookup
+from reelhouse.operators.joins import split_by_match, spread_lookup
 from reelhouse.plans import batch, feed, revisions, tables
 from reelhouse.plans.feed import LATEST_FEED_CTE
 from reelhouse.plans.revisions import APPLIED_TITLES_CTE
@@ -75,9 +75,9 @@ def exchange_rows(spark: SparkSession, path: str, schema: T.StructType, partitio
     """Puts the new rows of ``changed`` (old, new) in place of the old, rewriting only their partitions."""
     touched = touched_partitions(changed, partitions)
     gone = changed.where("old is not null").select(F.col(f"old.{key}").alias(key))
-    stay = lake.read_table(spark, path, schema).where(lake.in_partitions(touched, partitions)).join(gone, key, "left_anti")
-    rows = stay.unionByName(changed.where("new is not null").select("new.*"))
-    rewrite.stage(rows, path, partitions, touched)
+    known, others = split_by_match(lake.read_table(spark, path, schema).where(lake.in_partitions(touched, partitions)), gone, key)
+    rows = known.join(gone, key, "left_anti").unionByName(changed.where("new is not null").select("new.*"))
+    rewrite.stage(rows, path, partitions, touched, unmoved=others)
     rewrite.finish(spark, path, schema, partitions)
 
 
